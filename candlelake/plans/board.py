@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlelake.operators import quotes
+from candlelake.operators import exports, quotes, reports
 from candlelake.plans.common import newest_bar_date, table
+from candlelake.session import new_run_dir
 
 
 def latest_bar(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,3 +38,49 @@ def quote_board_as_of(spark: SparkSession, base_dir: str, as_of: dt.date | None
         newest = newest_bar_date(bars)
         as_of = newest - dt.timedelta(days=7) if newest else dt.date.min
     return quotes.quote_board_as_of(table(spark, base_dir, "instruments"), bars, as_of)
+
+
+def _exported(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exports.board_export(quote_board(spark, base_dir))
+
+
+def board_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The board in published form; also writes it as one JSON document.
+
+    The document ``{stocks: [...], count}`` goes to ``out_dir``, by default a
+    new folder below the shared folder of the session.
+    """
+    exported = _exported(spark, base_dir)
+    target = out_dir or new_run_dir(spark, "board_export")
+    exports.board_document(exported).coalesce(1).write.mode("errorifexists").text(target)
+    return exported
+
+
+def board_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header figures: newest bar date on the board and instrument count."""
+    return exports.board_summary(_exported(spark, base_dir))
+
+
+def board_sorted(spark: SparkSession, base_dir: str, sort_key: str = "price", direction: str = "desc") -> DataFrame:
+    """Board positions under a table sort, by default price descending."""
+    return reports.board_sorted(_exported(spark, base_dir), sort_key, direction)
+
+
+def board_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Display text of every board row."""
+    return reports.board_report(_exported(spark, base_dir))
+
+
+def instrument_picker(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Instrument chooser entries."""
+    return reports.instrument_picker(_exported(spark, base_dir))
+
+
+def default_instrument(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The instrument a dashboard shows first."""
+    return reports.default_instrument(quote_board(spark, base_dir))
+
+
+def top_movers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k biggest gainers and losers of the board."""
+    return reports.top_movers(quote_board(spark, base_dir), k)
