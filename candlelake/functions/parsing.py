@@ -39,46 +39,53 @@ def to_double(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
-def cents_of(x: Column) -> Column:
-    """Round the exact binary value of double ``x`` to whole cents, ties to even.
+def with_cents(df, x: str, out: str):
+    """Add column ``out``: double column ``x`` rounded on its exact binary value
+    to whole cents, exact ties to the even cent.
 
     ``p = x * 100`` may be rounded. Dekker's product error ``e`` says on which
     side of ``p`` the exact product lies, which only matters when ``p`` is a
     tie: then the exact value is not, and the nearer cent is ``p +- 1/2``.
+    Each step is its own projection so the generated code stays small.
     """
-    p = x * F.lit(100.0)
-    c = x * F.lit(_SPLITTER)
-    hi = c - (c - x)
-    lo = x - hi
-    err = (hi * F.lit(100.0) - p) + lo * F.lit(100.0)
-    nearest = F.rint(p)
-    tie = F.abs(p - nearest) == F.lit(0.5)
-    return F.when(tie & (err != 0), p + F.signum(err) * F.lit(0.5)).otherwise(nearest)
-
-
-def parse_price(text: Column) -> tuple[Column, Column]:
-    """Return ``(price, invalid)`` for trimmed vendor text.
-
-    ``price`` is DECIMAL(12,2) or NULL; ``invalid`` is true when the text is
-    present but not a finite number below 1e10 after rounding.
+    v = F.col(x)
+    df = df.withColumn(f"{out}_p", v * F.lit(100.0)).withColumn(f"{out}_c", v * F.lit(_SPLITTER))
+    df = df.withColumn(f"{out}_hi", F.col(f"{out}_c") - (F.col(f"{out}_c") - v))
+    df = df.withColumn(
+        f"{out}_e",
+        (F.col(f"{out}_hi") * F.lit(100.0) - F.col(f"{out}_p")) + (v - F.col(f"{out}_hi")) * F.lit(100.0),
+    ).withColumn(f"{out}_r", F.rint(F.col(f"{out}_p")))
+    p, e, r = F.col(f"{out}_p"), F.col(f"{out}_e"), F.col(f"{out}_r")
+    tie = F.abs(p - r) == F.lit(0.5)
+    df = df.withColumn(out, F.when(tie & (e != 0), p + F.signum(e) * F.lit(0.5)).otherwise(r))
+    return df.drop(f"{out}_p", f"{out}_c", f"{out}_hi", f"{out}_e", f"{out}_r")
+
+
+def with_price(df, text: str, out: str, invalid: str):
+    """Add DECIMAL(12,2) column ``out`` parsed from trimmed text column ``text``,
+    and boolean ``invalid``: present but not a finite number below 1e10.
     """
-    x = to_double(text)
-    finite_x = F.when(F.abs(x) < F.lit(1e15), x)
-    cents = cents_of(finite_x)
-    in_range = F.abs(cents) < F.lit(MAX_CENTS)
-    price = F.when(in_range, (cents.cast("bigint").cast("decimal(14,0)") / F.lit(100)).cast("decimal(12,2)"))
-    invalid = ~is_missing(text) & price.isNull()
-    return F.when(~is_missing(text), price), invalid
-
-
-def parse_volume(text: Column) -> tuple[Column, Column]:
-    """Return ``(volume, invalid)``: the number truncated toward zero as BIGINT."""
-    x = to_double(text)
-    vol = x.try_cast("bigint")
-    invalid = ~is_missing(text) & vol.isNull()
-    return F.when(~is_missing(text), vol), invalid
+    t = F.col(text)
+    df = df.withColumn(f"{out}_x", to_double(t))
+    df = df.withColumn(f"{out}_x", F.when(F.abs(F.col(f"{out}_x")) < F.lit(1e15), F.col(f"{out}_x")))
+    df = with_cents(df, f"{out}_x", f"{out}_cents")
+    cents = F.col(f"{out}_cents")
+    price = F.when(
+        ~is_missing(t) & (F.abs(cents) < F.lit(MAX_CENTS)),
+        (cents.cast("bigint").cast("decimal(14,0)") / F.lit(100)).cast("decimal(12,2)"),
+    )
+    df = df.withColumn(out, price)
+    df = df.withColumn(invalid, ~is_missing(t) & F.col(out).isNull())
+    return df.drop(f"{out}_x", f"{out}_cents")
+
+
+def with_volume(df, text: str, out: str, invalid: str):
+    """Add BIGINT column ``out``, the number in ``text`` truncated toward zero, and ``invalid``."""
+    t = F.col(text)
+    df = df.withColumn(out, F.when(~is_missing(t), to_double(t).try_cast("bigint")))
+    return df.withColumn(invalid, ~is_missing(t) & F.col(out).isNull())
 
 
 def parse_date(text: Column) -> Column:
     """``YYYY-MM-DD`` naming a real day, optionally with `` HH:MM:SS``; else NULL."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))

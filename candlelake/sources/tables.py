@@ -30,3 +30,25 @@ def write_new(df: DataFrame, path: str) -> str:
     """
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def table_exists(spark: SparkSession, path: str, schema) -> bool:
+    """Whether a Parquet table is present at ``path``."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.schema(schema).parquet(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def ensure_table(spark: SparkSession, path: str, schema) -> tuple[bool, int]:
+    """Create an empty table at ``path`` when absent; never touch an existing one.
+
+    Returns whether the table was present before and its row count after.
+    """
+    existed = table_exists(spark, path, schema)
+    if not existed:
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return existed, spark.read.schema(schema).parquet(path).count()
