@@ -187,3 +187,71 @@ def approx_volume_quantiles(bars: DataFrame, accuracy: int = 10000) -> DataFrame
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+# Reference SQL for DuckDB over the stored tables (default parameters).
+RESAMPLED_BARS_SQL = """
+SELECT stock_code, CAST(date_trunc('week', date) AS DATE) AS period_start,
+       first(open ORDER BY date) AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY date) AS close, sum(volume) AS volume, count(*) AS bar_count,
+       min(date) AS first_date, max(date) AS last_date
+FROM price_bars GROUP BY ALL
+"""
+
+CANDLE_DIRECTION_SQL = """
+SELECT stock_code, date,
+       CASE WHEN close > open THEN 'up' WHEN close < open THEN 'down' WHEN close = open THEN 'flat' END AS direction
+FROM price_bars
+"""
+
+RANGE_HIGH_LOW_SQL = """
+WITH t AS (
+  SELECT stock_code, date, nullif(high, 0) AS high, nullif(low, 0) AS low FROM price_bars
+  WHERE date BETWEEN (SELECT max(date) FROM price_bars) - INTERVAL 365 DAY AND (SELECT max(date) FROM price_bars)
+),
+a AS (SELECT stock_code, count(*) AS bar_count, max(high) AS period_high, min(low) AS period_low FROM t GROUP BY stock_code)
+SELECT a.stock_code, a.bar_count, a.period_high,
+       (SELECT min(date) FROM t WHERE t.stock_code = a.stock_code AND t.high = a.period_high) AS high_date,
+       a.period_low,
+       (SELECT min(date) FROM t WHERE t.stock_code = a.stock_code AND t.low = a.period_low) AS low_date
+FROM a
+"""
+
+TRADING_CALENDAR_SQL = """
+SELECT date, count(*) AS instrument_count, count(*) FILTER (WHERE open = 0 AND high = 0 AND low = 0) AS halted_count,
+       CAST(sum(volume) AS BIGINT) AS total_volume
+FROM price_bars GROUP BY date
+"""
+
+FEED_COVERAGE_SQL = """
+WITH cal AS (SELECT DISTINCT date FROM price_bars),
+s AS (SELECT stock_code, min(date) AS first_date, max(date) AS last_date, count(*) AS bar_count
+      FROM price_bars GROUP BY stock_code)
+SELECT i.code, s.first_date, s.last_date, coalesce(s.bar_count, 0) AS bar_count,
+       coalesce((SELECT count(*) FROM cal WHERE cal.date BETWEEN s.first_date AND s.last_date) - s.bar_count, 0)
+       AS missing_days
+FROM instruments i LEFT JOIN s ON s.stock_code = i.code
+"""
+
+STALE_INSTRUMENTS_SQL = """
+WITH n AS (SELECT stock_code, max(date) AS latest_date FROM price_bars GROUP BY stock_code)
+SELECT i.code, i.name, i.type, n.latest_date,
+       CAST((SELECT max(date) FROM price_bars) - n.latest_date AS INTEGER) AS age_days
+FROM instruments i LEFT JOIN n ON n.stock_code = i.code
+WHERE n.latest_date IS NULL OR n.latest_date < (SELECT max(date) FROM price_bars) - INTERVAL 7 DAY
+"""
+
+DENSE_DAILY_CLOSES_SQL = """
+WITH cal AS (SELECT DISTINCT date FROM price_bars),
+f AS (SELECT stock_code, min(date) AS first_close FROM price_bars WHERE close IS NOT NULL GROUP BY stock_code),
+grid AS (SELECT f.stock_code, cal.date FROM f JOIN cal ON cal.date >= f.first_close),
+g AS (
+  SELECT grid.stock_code, grid.date, b.close AS bar_close
+  FROM grid LEFT JOIN price_bars b ON b.stock_code = grid.stock_code AND b.date = grid.date
+)
+SELECT stock_code, date,
+       last_value(bar_close IGNORE NULLS) OVER (PARTITION BY stock_code ORDER BY date
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS close,
+       bar_close IS NULL AS filled
+FROM g
+"""

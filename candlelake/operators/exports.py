@@ -131,3 +131,52 @@ def chart_series(exported: DataFrame) -> DataFrame:
         field("close").alias("closes"),
         *[series_or_null(n).alias(n) for n in sma_fields],
     )
+
+
+def _reference_sql():
+    from candlelake.operators.history import PRICE_HISTORY_SQL
+    from candlelake.operators.quotes import QUOTE_BOARD_SQL
+
+    def pub(c: str) -> str:
+        return f"CAST(nullif({c}, 0) AS DOUBLE)"
+
+    export = f"""
+SELECT code, name, type, strftime(latest_date, '%Y-%m-%d') AS latest_date, {pub('latest_close')} AS latest_close,
+       nullif(latest_volume, 0) AS latest_volume, {pub('prev_close')} AS prev_close,
+       {pub('change_amount')} AS change_amount, {pub('change_percent')} AS change_percent, board_rank
+FROM ({QUOTE_BOARD_SQL})
+"""
+    summary = f"""
+SELECT coalesce(max(latest_date), 'No data') AS last_updated, count(*) AS instrument_count FROM ({export})
+"""
+    bar = (
+        "{'date': strftime(h.date, '%Y-%m-%d'), "
+        + ", ".join(f"'{c}': {pub('h.' + c)}" for c in ["open", "high", "low", "close"])
+        + ", 'volume': nullif(h.volume, 0), "
+        + ", ".join(f"'{c}': {pub('h.' + c)}" for c in ["sma_5", "sma_20", "sma_60"])
+        + "}"
+    )
+    history_doc = f"""
+SELECT i.code, i.name, i.type, CAST(count(h.date) AS INTEGER) AS bar_count,
+       coalesce(list({bar} ORDER BY h.date) FILTER (WHERE h.date IS NOT NULL), []) AS data
+FROM instruments i LEFT JOIN ({PRICE_HISTORY_SQL}) h ON h.stock_code = i.code
+GROUP BY i.code, i.name, i.type
+"""
+
+    def arr(f: str) -> str:
+        return f"list_transform(data, lambda x: x.{f})"
+
+    def series(f: str) -> str:
+        return f"CASE WHEN list_count({arr(f)}) > 0 THEN {arr(f)} END AS {f}"
+
+    chart = f"""
+SELECT code, coalesce(name, code) || ' (' || regexp_replace(code, '^(.*?)\\.KS', '\\1') || ')' AS title,
+       {arr('date')} AS dates, {arr('open')} AS opens, {arr('high')} AS highs, {arr('low')} AS lows,
+       {arr('close')} AS closes, {series('sma_5')}, {series('sma_20')}, {series('sma_60')}
+FROM ({history_doc})
+"""
+    return export, summary, history_doc, chart
+
+
+# Reference SQL for DuckDB over the stored tables (default parameters).
+BOARD_EXPORT_SQL, BOARD_SUMMARY_SQL, HISTORY_EXPORT_SQL, CHART_SERIES_SQL = _reference_sql()

@@ -106,3 +106,88 @@ def feed_dedup(accepted: DataFrame) -> DataFrame:
         *[F.max_by(m, "seq").alias(m) for m in MEASURES],
         F.max("seq").alias("seq"),
     )
+
+
+def _price_sql(col: str) -> str:
+    """DuckDB: cents of the exact binary value of the parsed double, ties to even."""
+    t = f"trim({col})"
+    x = f"CASE WHEN regexp_full_match({t}, '{_NUMBER_RE}') THEN TRY_CAST({t} AS DOUBLE) END"
+    d = f"(CAST(CASE WHEN abs({x}) < 1e15 THEN {x} END AS DECIMAL(38,20)) * 100)"
+    fl = f"floor({d})"
+    cents = (
+        f"(CASE WHEN {d} - {fl} > 0.5 THEN {fl} + 1 WHEN {d} - {fl} < 0.5 THEN {fl} "
+        f"WHEN {fl} % 2 = 0 THEN {fl} ELSE {fl} + 1 END)"
+    )
+    return f"CASE WHEN abs({cents}) < 1e12 THEN CAST(CAST({cents} AS DECIMAL(38,0)) / 100 AS DECIMAL(12,2)) END"
+
+
+def _missing_sql(col: str) -> str:
+    return f"({col} IS NULL OR trim({col}) = '' OR lower(trim({col})) = 'nan')"
+
+
+_NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_DATE_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+
+
+def _normalize_sql() -> str:
+    cols, bad = [], []
+    for src, dst in PRICE_FIELDS:
+        cols.append(f"CASE WHEN NOT {_missing_sql(src)} THEN {_price_sql(src)} END AS {dst}")
+        bad.append(f"(NOT {_missing_sql(src)} AND {_price_sql(src)} IS NULL)")
+    vx = f"CASE WHEN regexp_full_match(trim(Volume), '{_NUMBER_RE}') THEN TRY_CAST(trim(Volume) AS DOUBLE) END"
+    vol = f"CASE WHEN abs({vx}) < 9.2e18 THEN CAST(trunc({vx}) AS BIGINT) END"
+    cols.append(f"CASE WHEN NOT {_missing_sql('Volume')} THEN {vol} END AS volume")
+    bad.append(f"(NOT {_missing_sql('Volume')} AND ({vol}) IS NULL)")
+    date = f"CASE WHEN regexp_full_match(trim(Date), '{_DATE_RE}') THEN TRY_CAST(substr(trim(Date), 1, 10) AS DATE) END"
+    return (
+        f"SELECT delivery_id, code, seq, {date} AS date, {', '.join(cols)}, "
+        f"(({date}) IS NULL OR {' OR '.join(bad)}) AS bad FROM feed_rows"
+    )
+
+
+# Reference SQL for DuckDB over the landed feed and lists.
+FEED_NORMALIZE_SQL = _normalize_sql()
+
+FEED_SCAN_SQL = "SELECT * FROM feed_rows WHERE code IN (SELECT code FROM watchlist)"
+
+FEED_LOOKBACK_SQL = f"""
+SELECT n.*, d.run_date FROM ({FEED_NORMALIZE_SQL}) n JOIN deliveries d USING (delivery_id)
+WHERE n.date IS NULL OR n.date BETWEEN d.run_date - d.lookback_days * INTERVAL 1 DAY AND d.run_date
+"""
+
+FLAGGED_SQL = f"""
+SELECT *, bool_or(bad) OVER (PARTITION BY delivery_id, code) AS rejected
+FROM ({FEED_LOOKBACK_SQL}) WHERE code IN (SELECT code FROM watchlist)
+"""
+
+LOAD_QUARANTINE_SQL = f"""
+SELECT delivery_id, code, CASE WHEN bool_or(rejected) THEN 'rejected' ELSE 'accepted' END AS status,
+       count(*) AS row_count, count(*) FILTER (WHERE bad) AS bad_rows
+FROM ({FLAGGED_SQL}) GROUP BY delivery_id, code
+"""
+
+FEED_DEDUP_SQL = f"""
+SELECT code AS stock_code, date, open, high, low, close, volume, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY code, date ORDER BY seq DESC) AS rn
+  FROM ({FLAGGED_SQL}) WHERE NOT rejected
+) WHERE rn = 1
+"""
+
+LOAD_REPORT_SQL = f"""
+WITH u AS (
+  SELECT code, CASE WHEN bool_or(list_name = 'index') THEN 'index' ELSE 'stock' END AS type
+  FROM watchlist GROUP BY code
+),
+b AS ({LOAD_QUARANTINE_SQL}),
+c AS (
+  SELECT code, count(*) AS batches, count(*) FILTER (WHERE status = 'rejected') AS rejected_batches,
+         coalesce(sum(row_count) FILTER (WHERE status = 'accepted'), 0) AS rows_processed
+  FROM b GROUP BY code
+)
+SELECT u.code, u.type,
+       CASE WHEN coalesce(c.batches, 0) = 0 THEN 'empty'
+            WHEN c.batches > c.rejected_batches THEN 'stored' ELSE 'failed' END AS status,
+       coalesce(c.batches, 0) AS batches, coalesce(c.rejected_batches, 0) AS rejected_batches,
+       CAST(coalesce(c.rows_processed, 0) AS BIGINT) AS rows_processed
+FROM u LEFT JOIN c USING (code)
+"""

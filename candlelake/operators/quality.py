@@ -188,3 +188,70 @@ def load_report(universe: DataFrame, batches: DataFrame) -> DataFrame:
 def instruments_per_type(report: DataFrame) -> DataFrame:
     """Number of configured instruments per type."""
     return report.groupBy("type").agg(F.count(F.lit(1)).alias("instruments"))
+
+
+def _violations_sql(table: str) -> str:
+    rules = TABLE_RULES[table]
+    key = rules["key"]
+    row_key = "concat_ws('|', " + ", ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in key) + ")"
+    parts = [f"SELECT {row_key} AS row_key, 'not_null' AS rule, '{c}' AS column_name FROM {table} WHERE {c} IS NULL"
+             for c in rules["not_null"]]
+    parts += [f"SELECT {row_key}, 'too_long', '{c}' FROM {table} WHERE length({c}) > {n}"
+              for c, n in rules["max_len"].items()]
+    parts.append(
+        f"SELECT {row_key}, 'duplicate_key', '{','.join(key)}' FROM {table} GROUP BY {', '.join(key)} HAVING count(*) > 1"
+    )
+    return f"SELECT '{table}' AS table_name, * FROM ({' UNION ALL '.join(parts)})"
+
+
+def _reference_sql():
+    from candlelake.operators.feed import FEED_NORMALIZE_SQL
+
+    stats = f"""
+WITH n AS ({FEED_NORMALIZE_SQL}),
+a AS (
+  SELECT delivery_id, count(*) AS row_count, count(DISTINCT code) AS code_count,
+         count(DISTINCT code) FILTER (WHERE code IN (SELECT code FROM watchlist)) AS listed_codes,
+         count(*) FILTER (WHERE bad) AS bad_rows, min(date) AS first_date, max(date) AS last_date
+  FROM n GROUP BY delivery_id
+)
+SELECT d.delivery_id, d.run_date, d.landed_at, coalesce(a.row_count, 0) AS row_count,
+       coalesce(a.code_count, 0) AS code_count, coalesce(a.listed_codes, 0) AS listed_codes,
+       coalesce(a.bad_rows, 0) AS bad_rows, a.first_date, a.last_date
+FROM deliveries d LEFT JOIN a USING (delivery_id)
+"""
+    conflicts = f"""
+SELECT code, date, count(*) AS row_count, count(DISTINCT seq) AS seq_count,
+       count(DISTINCT delivery_id) AS delivery_count,
+       count(DISTINCT (open, high, low, close, volume)) AS versions
+FROM ({FEED_NORMALIZE_SQL}) WHERE date IS NOT NULL
+GROUP BY code, date HAVING count(DISTINCT seq) >= 2
+"""
+    return stats, conflicts
+
+
+# Reference SQL for DuckDB over the lists, stored tables, manifest and feed.
+CONSTRAINT_VIOLATIONS_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
+    _violations_sql(t) for t in ["watchlist", "instruments", "price_bars"]
+) + ")"
+
+ORPHAN_PRICES_SQL = "SELECT * FROM price_bars WHERE stock_code NOT IN (SELECT code FROM instruments)"
+
+OHLC_CONSISTENCY_SQL = """
+WITH b AS (SELECT *, coalesce(open = 0 AND high = 0 AND low = 0, false) AS halted FROM price_bars)
+SELECT stock_code, date, 'high_below_low' AS rule FROM b WHERE NOT halted AND high < low
+UNION ALL SELECT stock_code, date, 'open_outside' FROM b WHERE NOT halted AND (open < low OR open > high)
+  AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+UNION ALL SELECT stock_code, date, 'close_outside' FROM b WHERE NOT halted AND (close < low OR close > high)
+  AND close IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+UNION ALL SELECT stock_code, date, 'negative' FROM b
+  WHERE coalesce(open < 0 OR high < 0 OR low < 0 OR close < 0 OR volume < 0, false)
+"""
+
+LATE_DELIVERIES_SQL = """
+SELECT d.delivery_id, d.run_date, d.landed_at, count(*) AS overtaken_by
+FROM deliveries d JOIN deliveries e ON e.run_date > d.run_date AND e.landed_at < d.landed_at
+GROUP BY d.delivery_id, d.run_date, d.landed_at
+"""
+
+DELIVERY_STATS_SQL, FEED_KEY_CONFLICTS_SQL = _reference_sql()

@@ -88,3 +88,57 @@ def top_movers(board: DataFrame, k: int = 10) -> DataFrame:
         return top.select(F.lit(name).alias("side"), rank.cast("int").alias("rank"), *moved.columns)
 
     return side("gainer", F.col("change_percent").desc()).unionByName(side("loser", F.col("change_percent").asc()))
+
+
+def _reference_sql():
+    from candlelake.operators.exports import BOARD_EXPORT_SQL
+    from candlelake.operators.quotes import QUOTE_BOARD_SQL
+
+    sorted_sql = f"""
+SELECT code, CAST(row_number() OVER (ORDER BY coalesce(latest_close, 0) DESC, board_rank) AS INTEGER) AS sort_pos
+FROM ({BOARD_EXPORT_SQL})
+"""
+    picker = f"""
+SELECT code, type AS group_name,
+       CASE WHEN type = 'stock' THEN name || ' (' || regexp_replace(code, '^(.*?)\\.KS', '\\1') || ')' ELSE name END
+       AS label,
+       CAST(row_number() OVER (ORDER BY type = 'index', board_rank) AS INTEGER) AS pick_pos
+FROM ({BOARD_EXPORT_SQL}) WHERE type IN ('stock', 'index')
+"""
+    default = f"""
+SELECT code FROM ({QUOTE_BOARD_SQL}) ORDER BY type <> 'stock', board_rank LIMIT 1
+"""
+    movers = f"""
+WITH m AS (SELECT code, name, change_percent, latest_date FROM ({QUOTE_BOARD_SQL}) WHERE change_percent IS NOT NULL),
+g AS (SELECT 'gainer' AS side, CAST(row_number() OVER (ORDER BY change_percent DESC, code) AS INTEGER) AS rank, * FROM m),
+l AS (SELECT 'loser' AS side, CAST(row_number() OVER (ORDER BY change_percent ASC, code) AS INTEGER) AS rank, * FROM m)
+SELECT * FROM g WHERE rank <= 10 UNION ALL SELECT * FROM l WHERE rank <= 10
+"""
+
+    def grouped(x: str) -> str:
+        s = f"format('{{:,.3f}}', CAST({x} AS DOUBLE))"
+        return f"coalesce(regexp_replace(regexp_replace({s}, '0+$', ''), '\\.$', ''), '-')"
+
+    def plain(x: str) -> str:
+        s = f"CAST(CAST({x} AS DECIMAL(20,2)) AS VARCHAR)"
+        return f"regexp_replace(regexp_replace({s}, '0+$', ''), '\\.$', '')"
+
+    direction = "CASE WHEN change_percent > 0 THEN 'positive' WHEN change_percent < 0 THEN 'negative' ELSE 'neutral' END"
+    plus = f"CASE WHEN {direction} = 'positive' THEN '+' ELSE '' END"
+    report = f"""
+SELECT code,
+       regexp_replace(regexp_replace(code, '^(.*?)\\.KS', '\\1'), '^(.*?)\\.KQ', '\\1') AS display_code,
+       CASE WHEN type = 'index' THEN 'index' ELSE 'stock' END AS badge,
+       {direction} AS direction,
+       {grouped('latest_close')} AS price_text,
+       CASE WHEN change_amount IS NULL THEN '-' ELSE {plus} || {grouped('change_amount')} END AS change_text,
+       CASE WHEN change_percent IS NULL THEN '-' ELSE {plus} || {plain('change_percent')} || '%' END AS percent_text,
+       {grouped('latest_volume')} AS volume_text,
+       coalesce(latest_date, '-') AS date_text
+FROM ({BOARD_EXPORT_SQL})
+"""
+    return sorted_sql, picker, default, movers, report
+
+
+# Reference SQL for DuckDB over the stored tables (default parameters).
+BOARD_SORTED_SQL, INSTRUMENT_PICKER_SQL, DEFAULT_INSTRUMENT_SQL, TOP_MOVERS_SQL, BOARD_REPORT_SQL = _reference_sql()

@@ -170,3 +170,133 @@ def cumulative_returns(history: DataFrame) -> DataFrame:
         F.col("close").cast("double") / F.col("base").cast("double") - F.lit(1.0),
     )
     return t.select("stock_code", "date", "close", cum.alias("cum_return"))
+
+
+def _ret_sql(close: str, prev: str) -> str:
+    return (
+        f"CASE WHEN {close} IS NOT NULL AND {prev} IS NOT NULL AND {prev} <> 0 "
+        f"THEN CAST({close} AS DOUBLE) / CAST({prev} AS DOUBLE) - 1 END"
+    )
+
+
+def _reference_sql():
+    from candlelake.operators.quotes import change_columns_sql
+
+    daily = f"""
+SELECT stock_code, date, close, prev_close, {change_columns_sql('close', 'prev_close')}
+FROM (SELECT stock_code, date, close,
+             lag(close) OVER (PARTITION BY stock_code ORDER BY date) AS prev_close
+      FROM price_bars)
+"""
+    rets = f"""
+SELECT stock_code, date, close,
+       {_ret_sql('close', 'lag(close) OVER (PARTITION BY stock_code ORDER BY date)')} AS ret
+FROM price_bars
+"""
+    return daily, rets
+
+
+# Reference SQL for DuckDB over the stored tables.
+DAILY_RETURNS_SQL, RETURNS_SQL = _reference_sql()
+
+MARKET_BREADTH_SQL = f"""
+SELECT date, count(*) FILTER (WHERE change_amount > 0) AS advancers, count(*) FILTER (WHERE change_amount < 0) AS decliners,
+       count(*) FILTER (WHERE change_amount = 0) AS unchanged, count(*) FILTER (WHERE change_amount IS NULL) AS no_change
+FROM ({DAILY_RETURNS_SQL}) GROUP BY date
+"""
+
+RETURN_RANK_DAILY_SQL = f"""
+SELECT stock_code, date, change_percent,
+       percent_rank() OVER (PARTITION BY date ORDER BY change_percent) AS pct_rank
+FROM ({DAILY_RETURNS_SQL}) WHERE change_percent IS NOT NULL
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+SELECT stock_code, date, ret,
+       stddev_samp(ret) OVER (PARTITION BY stock_code ORDER BY date
+                              ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS vol_20
+FROM ({RETURNS_SQL})
+"""
+
+RETURN_OUTLIERS_SQL = f"""
+WITH s AS (
+  SELECT stock_code, date, ret,
+         count(ret) OVER w AS n, avg(ret) OVER w AS mean, stddev_samp(ret) OVER w AS sd
+  FROM ({RETURNS_SQL})
+  WINDOW w AS (PARTITION BY stock_code ORDER BY date ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING)
+)
+SELECT stock_code, date, ret, (ret - mean) / sd AS z
+FROM s WHERE ret IS NOT NULL AND n >= 20 AND sd > 0 AND abs((ret - mean) / sd) > 4
+"""
+
+# Defaults: index MKT01, the year before the newest bar.
+INDEX_BETA_SQL = f"""
+WITH r AS (
+  SELECT * FROM ({RETURNS_SQL})
+  WHERE ret IS NOT NULL
+    AND date BETWEEN (SELECT max(date) FROM price_bars) - INTERVAL 365 DAY AND (SELECT max(date) FROM price_bars)
+),
+m AS (SELECT date, ret AS m FROM r WHERE stock_code = 'MKT01'),
+s AS (
+  SELECT r.stock_code, count(*) AS n, covar_pop(r.ret, m.m) AS cov, var_pop(m.m) AS var_m,
+         var_pop(r.ret) AS var_r, corr(r.ret, m.m) AS c
+  FROM r JOIN m USING (date) WHERE r.stock_code <> 'MKT01' GROUP BY r.stock_code
+)
+SELECT i.code, coalesce(s.n, 0) AS n_pairs,
+       CASE WHEN s.n >= 20 AND s.var_m > 0 AND s.var_r > 0 THEN s.cov / s.var_m END AS beta,
+       CASE WHEN s.n >= 20 AND s.var_m > 0 AND s.var_r > 0 THEN s.c END AS correlation
+FROM instruments i LEFT JOIN s ON s.stock_code = i.code WHERE i.code <> 'MKT01'
+"""
+
+MAX_DRAWDOWN_SQL = """
+WITH t AS (
+  SELECT stock_code, date, close,
+         max(close) OVER (PARTITION BY stock_code ORDER BY date ROWS UNBOUNDED PRECEDING) AS peak
+  FROM price_bars WHERE close IS NOT NULL AND close > 0
+),
+d AS (
+  SELECT *, 1 - CAST(close AS DOUBLE) / CAST(peak AS DOUBLE) AS dd,
+         min(date) OVER (PARTITION BY stock_code, peak) AS peak_date
+  FROM t
+),
+best AS (SELECT stock_code, max(dd) AS max_dd FROM d GROUP BY stock_code)
+SELECT d.stock_code, b.max_dd AS max_drawdown, min(d.peak_date) AS peak_date, min(d.date) AS trough_date
+FROM d JOIN best b ON b.stock_code = d.stock_code AND d.dd = b.max_dd
+GROUP BY d.stock_code, b.max_dd
+"""
+
+
+def _sma_crossovers_sql():
+    from candlelake.operators.history import MOVING_AVERAGES_SQL
+
+    return f"""
+WITH t AS (
+  SELECT stock_code, date, sma_5, sma_20, sma_5 - sma_20 AS d
+  FROM ({MOVING_AVERAGES_SQL}) WHERE sma_5 IS NOT NULL AND sma_20 IS NOT NULL
+),
+p AS (SELECT *, lag(d) OVER (PARTITION BY stock_code ORDER BY date) AS prev_d FROM t)
+SELECT stock_code, date,
+       CASE WHEN d > 0 AND prev_d <= 0 THEN 'golden' WHEN d < 0 AND prev_d >= 0 THEN 'dead' END AS kind,
+       sma_5, sma_20
+FROM p WHERE (d > 0 AND prev_d <= 0) OR (d < 0 AND prev_d >= 0)
+"""
+
+
+def _cumulative_returns_sql():
+    from candlelake.operators.history import HISTORY_RANGE_SQL
+
+    return f"""
+WITH h AS ({HISTORY_RANGE_SQL}),
+b AS (
+  SELECT stock_code, min(date) AS base_date, arg_min(close, date) AS base
+  FROM h WHERE close IS NOT NULL AND close <> 0 GROUP BY stock_code
+)
+SELECT h.stock_code, h.date, h.close,
+       CASE WHEN h.close IS NOT NULL AND b.base IS NOT NULL AND h.date >= b.base_date
+            THEN CAST(h.close AS DOUBLE) / CAST(b.base AS DOUBLE) - 1 END AS cum_return
+FROM h LEFT JOIN b USING (stock_code)
+"""
+
+
+SMA_CROSSOVERS_SQL = _sma_crossovers_sql()
+CUMULATIVE_RETURNS_SQL = _cumulative_returns_sql()

@@ -161,3 +161,10 @@ def load_market_data(
     report_path = write_new(report, f"{target}/load_report")
     write_new(quality.instruments_per_type(spark.read.parquet(report_path)), f"{target}/instruments_per_type")
     return read_parquet(spark, prices_path, schemas.PRICE_BARS)
+
+
+# Reference SQL for DuckDB: both stored tables exist in the folder of the views.
+ENSURE_TABLES_SQL = """
+SELECT 'instruments' AS table_name, true AS existed, count(*) AS row_count FROM instruments
+UNION ALL SELECT 'price_bars', true, count(*) FROM price_bars
+"""

@@ -50,6 +50,7 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every stored table as a view."""
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
+    con.sql("SET enable_progress_bar = false")
     for name in TABLE_NAMES:
         path = os.path.join(base_dir, f"{name}.parquet")
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
@@ -57,17 +58,15 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v):
-    """Make Spark and DuckDB values comparable."""
+    """Make Spark and DuckDB values comparable; floats stay floats."""
     if v is None:
         return None
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return ("dec", str(v.normalize()) if v != 0 else "0")
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -81,17 +80,37 @@ def norm(v):
     return v
 
 
+def _exact_part(v):
+    if isinstance(v, float):
+        return "float"
+    if isinstance(v, tuple):
+        return tuple(_exact_part(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sorted(rows):
+    return sorted(rows, key=lambda r: (repr(_exact_part(r)), repr(r)))
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
+    return _sorted(tuple(norm(x) for x in r) for r in df.collect())
 
 
 def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in con.sql(sql).fetchall()), key=repr)
+    return _sorted(tuple(norm(x) for x in r) for r in con.sql(sql).fetchall())
 
 
 def assert_same_rows(df, con, sql: str):
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
