@@ -26,6 +26,16 @@ def feed_scan(feed_rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     return feed_rows.join(listed_codes(watchlist), "code", "left_semi").select(*feed_rows.columns)
 
 
+def by_batch(feed_rows: DataFrame) -> DataFrame:
+    """Hash-partition raw feed rows by (delivery, code) before parsing.
+
+    Batch verdicts group by the same keys, so this is the one shuffle the
+    validation needs anyway; moving it ahead of the parse spreads the text
+    parsing over all tasks however few files the feed landed in.
+    """
+    return feed_rows.repartition("delivery_id", "code")
+
+
 def feed_normalize(feed_rows: DataFrame) -> DataFrame:
     """Typed bar values from vendor text, with ``bad`` marking invalid rows.
 

@@ -1,23 +1,26 @@
-"""Exponential moving averages as a chunked parallel scan.
+"""Exponential moving averages as a chunked parallel scan, all in Spark SQL.
 
-``ema_t = a * close_t + (1 - a) * ema_{t-1}`` is sequential, but each stretch of
-bars maps the value entering it to the value leaving it by an affine map
-``s -> A * s + B``. So the series of each instrument is cut into yearly
-chunks: a first pass summarises every chunk, a small pass per instrument
-chains the summaries (one row per chunk) into the value entering each chunk,
-and a last pass recomputes every chunk from its entering value. No group
-holds more than one year of one instrument, however long its history is.
+``ema_t = a * close_t + (1 - a) * ema_{t-1}`` is sequential, but inside a
+stretch of bars it has a closed form. With ``k_t`` the number of closes so
+far in the stretch and ``S`` the value entering it,
+
+    ema_t = (1 - a)^k_t * (S + sum_{j <= t} w_j * close_j),  w_j = a * (1 - a)^-k_j
+
+(the instrument's very first close has weight ``(1 - a)^-k_j``, so the
+average starts at that close). The history of each instrument is cut into
+calendar months: running window sums give every bar's value relative to
+the value entering its month, a fold over the monthly summaries of each
+instrument (one element per month) chains them, and a join applies the
+entering values. No window or group holds more than one month of one
+instrument, however long its history is, and the weights stay small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DEFAULT_SPANS = (12, 26)
 """EMA lengths in bars; the smoothing factor is ``2 / (n + 1)``."""
@@ -27,99 +30,59 @@ def _alpha(n: int) -> float:
     return 2.0 / (n + 1)
 
 
-def _ema(values: np.ndarray, alpha: float, start: float | None) -> np.ndarray:
-    """EMA of ``values`` (NaN = missing, repeats the previous value) from ``start``."""
-    s = pd.Series(values)
-    if start is None or np.isnan(start):
-        return s.ewm(alpha=alpha, adjust=False, ignore_na=True).mean().to_numpy()
-    seeded = pd.concat([pd.Series([start]), s], ignore_index=True)
-    return seeded.ewm(alpha=alpha, adjust=False, ignore_na=True).mean().to_numpy()[1:]
-
-
-def _summary_schema(spans: Sequence[int]) -> T.StructType:
-    fields = [T.StructField("stock_code", T.StringType()), T.StructField("chunk", T.IntegerType())]
-    fields.append(T.StructField("known", T.LongType()))
-    for n in spans:
-        fields += [T.StructField(f"a_{n}", T.DoubleType()), T.StructField(f"b_{n}", T.DoubleType())]
-        fields.append(T.StructField(f"first_{n}", T.DoubleType()))
-    return T.StructType(fields)
-
-
-def _summarise(spans):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        x = pdf["close"].to_numpy(dtype="float64")
-        known = int(np.count_nonzero(~np.isnan(x)))
-        row = {"stock_code": pdf["stock_code"].iat[0], "chunk": int(pdf["chunk"].iat[0]), "known": known}
-        for n in spans:
-            a = _alpha(n)
-            # Entering value 0 gives B; A is the weight left on the entering value.
-            from_zero = _ema(x, a, 0.0)
-            fresh = _ema(x, a, None)
-            row[f"a_{n}"] = (1.0 - a) ** known
-            row[f"b_{n}"] = float(from_zero[-1]) if known else 0.0
-            row[f"first_{n}"] = float(fresh[-1]) if known else np.nan
-        return pd.DataFrame([row])
-
-    return run
-
-
-def _chain_schema(spans: Sequence[int]) -> T.StructType:
-    fields = [T.StructField("stock_code", T.StringType()), T.StructField("chunk", T.IntegerType())]
-    fields += [T.StructField(f"enter_{n}", T.DoubleType()) for n in spans]
-    return T.StructType(fields)
-
-
-def _chain(spans):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("chunk")
-        out = {"stock_code": pdf["stock_code"].to_numpy(), "chunk": pdf["chunk"].to_numpy()}
-        for n in spans:
-            state, entering = np.nan, []
-            for known, a, b, first in zip(pdf["known"], pdf[f"a_{n}"], pdf[f"b_{n}"], pdf[f"first_{n}"]):
-                entering.append(state)
-                if known:
-                    state = first if np.isnan(state) else a * state + b
-            out[f"enter_{n}"] = entering
-        return pd.DataFrame(out)
-
-    return run
-
-
-def _recompute(spans, schema):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        x = pdf["close"].to_numpy(dtype="float64")
-        out = pdf[["stock_code", "date", "close_dec"]].rename(columns={"close_dec": "close"})
-        for n in spans:
-            ema = _ema(x, _alpha(n), float(pdf[f"enter_{n}"].iat[0]))
-            out[f"ema_{n}"] = np.where(np.isnan(ema), None, ema)
-        return out[[f.name for f in schema.fields]]
-
-    return run
-
-
 def exponential_moving_averages(bars: DataFrame, spans: Sequence[int] = DEFAULT_SPANS) -> DataFrame:
-    """``ema_<n>`` of the close for every bar, NULL before the first close."""
+    """``ema_<n>`` of the close for every bar: NULL before the first close,
+    that close on its bar, the previous value on a bar without a close."""
     spans = [int(n) for n in spans]
-    t = bars.select(
-        "stock_code",
-        "date",
-        F.col("close").alias("close_dec"),
-        F.col("close").cast("double").alias("close"),
-        F.year("date").alias("chunk"),
-    )
-    summaries = t.groupBy("stock_code", "chunk").applyInPandas(
-        _summarise(spans), _summary_schema(spans)
+    if not spans or any(n < 2 for n in spans):
+        raise ValueError(f"spans must be at least 2 bars, got {spans!r}")
+    firsts = bars.filter(F.col("close").isNotNull()).groupBy("stock_code").agg(F.min("date").alias("first_date"))
+    t = bars.select("stock_code", "date", "close", F.trunc("date", "month").alias("chunk")).join(
+        firsts, "stock_code", "left"
     )
-    entering = summaries.groupBy("stock_code").applyInPandas(_chain(spans), _chain_schema(spans))
-    out_schema = T.StructType(
-        [
-            T.StructField("stock_code", T.StringType()),
-            T.StructField("date", T.DateType()),
-            T.StructField("close", T.DecimalType(12, 2)),
-            *[T.StructField(f"ema_{n}", T.DoubleType()) for n in spans],
+    in_chunk = Window.partitionBy("stock_code", "chunk").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    t = t.withColumn("k", F.count("close").over(in_chunk))
+    x = F.col("close").cast("double")
+    summaries = []
+    for n in spans:
+        keep = 1.0 - _alpha(n)
+        weight = F.when(F.col("date") == F.col("first_date"), F.lit(1.0)).otherwise(F.lit(_alpha(n)))
+        term = F.when(F.col("close").isNotNull(), weight * F.pow(F.lit(keep), -F.col("k")) * x).otherwise(F.lit(0.0))
+        t = t.withColumn(f"s_{n}", F.sum(term).over(in_chunk))
+        summaries += [
+            F.pow(F.lit(keep), F.max("k")).alias(f"a_{n}"),
+            (F.pow(F.lit(keep), F.max("k")) * F.max_by(f"s_{n}", "date")).alias(f"b_{n}"),
         ]
+    per_chunk = t.groupBy("stock_code", "chunk").agg(*summaries)
+    # Chain the monthly maps s -> a * s + b in month order, per instrument.
+    months = per_chunk.groupBy("stock_code").agg(
+        F.array_sort(F.collect_list(F.struct("chunk", *[c for n in spans for c in (f"a_{n}", f"b_{n}")]))).alias("m")
     )
-    joined = t.join(entering, ["stock_code", "chunk"])
-    return joined.groupBy("stock_code", "chunk").applyInPandas(_recompute(spans, out_schema), out_schema)
+    entering = []
+    for n in spans:
+        start = F.struct(F.lit(0.0).alias("s"), F.array().cast(f"array<struct<chunk:date,enter:double>>").alias("out"))
+        folded = F.aggregate(
+            F.col("m"),
+            start,
+            lambda acc, e: F.struct(
+                (e[f"a_{n}"] * acc["s"] + e[f"b_{n}"]).alias("s"),
+                F.concat(acc["out"], F.array(F.struct(e["chunk"].alias("chunk"), acc["s"].alias("enter")))).alias("out"),
+            ),
+        )
+        entering.append(
+            months.select("stock_code", F.explode(folded["out"]).alias("e")).select(
+                "stock_code", F.col("e.chunk").alias("chunk"), F.col("e.enter").alias(f"enter_{n}")
+            )
+        )
+    out = t
+    for e in entering:
+        out = out.join(e, ["stock_code", "chunk"], "left")
+    started = F.col("first_date").isNotNull() & (F.col("date") >= F.col("first_date"))
+    emas = [
+        F.when(
+            started,
+            F.pow(F.lit(1.0 - _alpha(n)), F.col("k")) * (F.col(f"enter_{n}") + F.col(f"s_{n}")),
+        ).alias(f"ema_{n}")
+        for n in spans
+    ]
+    return out.select("stock_code", "date", "close", *emas)

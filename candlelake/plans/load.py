@@ -39,7 +39,11 @@ def feed_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_lookback(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalized rows inside their delivery's lookback window."""
-    return feed.feed_lookback(feed_normalize(spark, base_dir), table(spark, base_dir, "deliveries"))
+    return feed.feed_lookback(_normalized_by_batch(spark, base_dir), table(spark, base_dir, "deliveries"))
+
+
+def _normalized_by_batch(spark, base_dir):
+    return feed.feed_normalize(feed.by_batch(table(spark, base_dir, "feed_rows")))
 
 
 def _flagged(spark, base_dir):
@@ -141,7 +145,7 @@ def load_market_data(
     write_new(instruments.instrument_upsert(stored_instruments, universe, load_ts), table_path(target, "instruments"))
 
     # 2. Validate and split the feed; the written rows cut the lineage.
-    normalized = feed.feed_normalize(table(spark, base_dir, "feed_rows"))
+    normalized = feed.feed_normalize(feed.by_batch(table(spark, base_dir, "feed_rows")))
     flagged = feed.flag_batches(feed.feed_lookback(normalized, table(spark, base_dir, "deliveries")), watchlist)
     flagged_path = write_new(flagged, f"{target}/flagged_rows")
     flagged = spark.read.parquet(flagged_path)
