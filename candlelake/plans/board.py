@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlelake.operators import exports, quotes, reports
 from candlelake.plans.common import newest_bar_date, table
 from candlelake.session import new_run_dir
+from candlelake.sources.tables import write_new
 
 
 def latest_bar(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,14 +46,16 @@ def _exported(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def board_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The board in published form; also writes it as one JSON document.
+    """The board in published form; also written as one JSON document.
 
-    The document ``{stocks: [...], count}`` goes to ``out_dir``, by default a
-    new folder below the shared folder of the session.
+    Below ``out_dir`` (default: a new folder below the session's shared
+    folder) the rows go to ``rows`` as Parquet and the document
+    ``{stocks: [...], count}`` to ``document`` as one line of JSON text.
     """
-    exported = _exported(spark, base_dir)
     target = out_dir or new_run_dir(spark, "board_export")
-    exports.board_document(exported).coalesce(1).write.mode("errorifexists").text(target)
+    rows = write_new(_exported(spark, base_dir), f"{target}/rows")
+    exported = spark.read.parquet(rows)
+    exports.board_document(exported).write.mode("errorifexists").text(f"{target}/document")
     return exported
 
 

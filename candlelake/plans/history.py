@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from candlelake.operators import exports, history
 from candlelake.plans.common import newest_bar_date, table
 from candlelake.session import new_run_dir
+from candlelake.sources.tables import write_new
 
 
 def _range_args(spark, base_dir, as_of):
@@ -87,12 +88,14 @@ def history_export(
 ) -> DataFrame:
     """One history document per chosen instrument; also written as JSON lines.
 
-    Documents go to ``out_dir``, by default a new folder below the shared
-    folder of the session, one JSON object per line.
+    Below ``out_dir`` (default: a new folder below the session's shared
+    folder) the rows go to ``rows`` as Parquet and the documents, one JSON
+    object per line, to ``documents``.
     """
-    exported = _exported_history(spark, base_dir, codes, days, as_of)
     target = out_dir or new_run_dir(spark, "history_export")
-    exports.history_documents(exported).write.mode("errorifexists").text(target)
+    rows = write_new(_exported_history(spark, base_dir, codes, days, as_of), f"{target}/rows")
+    exported = spark.read.parquet(rows)
+    exports.history_documents(exported).write.mode("errorifexists").text(f"{target}/documents")
     return exported
 
 

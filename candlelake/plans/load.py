@@ -18,7 +18,7 @@ from candlelake import schemas
 from candlelake.operators import feed, instruments, merge, quality
 from candlelake.plans.common import newest_landing, table
 from candlelake.session import new_run_dir
-from candlelake.sources.tables import ensure_table, read_parquet, table_path, write_new
+from candlelake.sources.tables import ensure_table, read_parquet, table_path, write_new, write_partitioned
 
 
 def _load_ts(spark, base_dir, load_ts):
@@ -51,12 +51,11 @@ def _flagged(spark, base_dir):
 
 
 def load_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Batch verdicts; the accepted and rejected rows are written to two tables."""
-    flagged = _flagged(spark, base_dir)
+    """Batch verdicts; accepted and rejected rows are written as two tables,
+    ``<out>/checked_rows/rejected=false`` and ``rejected=true``."""
     target = out_dir or new_run_dir(spark, "load_quarantine")
-    write_new(feed.accepted_rows(flagged), f"{target}/accepted_rows")
-    write_new(feed.rejected_rows(flagged), f"{target}/quarantined_rows")
-    return feed.batch_status(flagged)
+    checked = write_partitioned(_flagged(spark, base_dir), f"{target}/checked_rows", "rejected")
+    return feed.batch_status(spark.read.parquet(checked))
 
 
 def feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,10 +87,10 @@ def price_upsert(
     """The price table after upserting the deduplicated feed; written to a new folder."""
     load_ts = _load_ts(spark, base_dir, load_ts)
     target = out_dir or new_run_dir(spark, "price_upsert")
-    accepted = write_new(feed.accepted_rows(_flagged(spark, base_dir)), f"{target}/accepted_rows")
-    incoming = feed.feed_dedup(spark.read.parquet(accepted))
-    since = incoming.agg(F.min("date")).first()[0]
-    merged = merge.price_upsert(table(spark, base_dir, "price_bars"), incoming, load_ts, since)
+    checked = write_partitioned(_flagged(spark, base_dir), f"{target}/checked_rows", "rejected")
+    accepted = spark.read.parquet(checked).filter(~F.col("rejected"))
+    since = accepted.agg(F.min("date")).first()[0]
+    merged = merge.price_upsert(table(spark, base_dir, "price_bars"), feed.feed_dedup(accepted), load_ts, since)
     path = write_new(merged, table_path(target, "price_bars"))
     return read_parquet(spark, path, schemas.PRICE_BARS)
 
@@ -111,8 +110,8 @@ def ensure_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create the stored tables under ``base_dir`` when absent; report both."""
     rows = []
     for name, schema in [("instruments", schemas.INSTRUMENTS), ("price_bars", schemas.PRICE_BARS)]:
-        existed, count = ensure_table(spark, table_path(base_dir, name), schema)
-        rows.append((name, existed, count))
+        existed = ensure_table(spark, table_path(base_dir, name), schema)
+        rows.append((name, existed, read_parquet(spark, table_path(base_dir, name), schema).count()))
     return spark.createDataFrame(rows, "table_name string, existed boolean, row_count bigint")
 
 
@@ -128,8 +127,9 @@ def load_market_data(
     Feed, lists and manifest come from ``base_dir``; the stored tables from
     ``stored_dir`` (default ``base_dir``), created empty there if absent.
     Everything is written below ``out_dir`` (default: a new folder below the
-    session's shared folder): instruments, accepted_rows, quarantined_rows,
-    batches, price_bars, load_report and instruments_per_type.
+    session's shared folder): instruments, checked_rows (accepted and
+    quarantined rows, partitioned by ``rejected``), batches, price_bars,
+    load_report and instruments_per_type.
     """
     stored_dir = stored_dir or base_dir
     load_ts = _load_ts(spark, base_dir, load_ts)
@@ -144,17 +144,18 @@ def load_market_data(
     universe = instruments.instrument_universe(watchlist)
     write_new(instruments.instrument_upsert(stored_instruments, universe, load_ts), table_path(target, "instruments"))
 
-    # 2. Validate and split the feed; the written rows cut the lineage.
+    # 2. Validate the feed and split it by batch verdict in one write:
+    #    <out>/checked_rows/rejected=false holds the accepted rows and
+    #    <out>/checked_rows/rejected=true the quarantined ones.
     normalized = feed.feed_normalize(feed.by_batch(table(spark, base_dir, "feed_rows")))
     flagged = feed.flag_batches(feed.feed_lookback(normalized, table(spark, base_dir, "deliveries")), watchlist)
-    flagged_path = write_new(flagged, f"{target}/flagged_rows")
-    flagged = spark.read.parquet(flagged_path)
-    write_new(feed.accepted_rows(flagged), f"{target}/accepted_rows")
-    write_new(feed.rejected_rows(flagged), f"{target}/quarantined_rows")
+    checked = write_partitioned(flagged, f"{target}/checked_rows", "rejected")
+    flagged = spark.read.parquet(checked)
     batches_path = write_new(feed.batch_status(flagged), f"{target}/batches")
 
-    # 3. Newest row per bar, merged into the stored prices.
-    accepted = spark.read.parquet(f"{target}/accepted_rows")
+    # 3. Newest row per bar, merged into the stored prices. Stored bars older
+    #    than the oldest accepted row cannot change and skip the join.
+    accepted = flagged.filter(~F.col("rejected"))
     incoming = feed.feed_dedup(accepted)
     since = accepted.agg(F.min("date")).first()[0]
     merged = merge.price_upsert(stored_bars, incoming, load_ts, since)

@@ -50,9 +50,8 @@ def _normalized(spark, base_dir):
 
 def delivery_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of every landed feed file."""
-    return quality.delivery_stats(
-        table(spark, base_dir, "deliveries"), _normalized(spark, base_dir), table(spark, base_dir, "watchlist")
-    )
+    normalized = feed.feed_normalize(feed.by_batch(table(spark, base_dir, "feed_rows")))
+    return quality.delivery_stats(table(spark, base_dir, "deliveries"), normalized, table(spark, base_dir, "watchlist"))
 
 
 def feed_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:

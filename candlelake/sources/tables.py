@@ -32,6 +32,12 @@ def write_new(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_partitioned(df: DataFrame, path: str, column: str) -> str:
+    """Write ``df`` to a new location, one folder per value of ``column``."""
+    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    return path
+
+
 def table_exists(spark: SparkSession, path: str, schema) -> bool:
     """Whether a Parquet table is present at ``path``."""
     from pyspark.errors import AnalysisException
@@ -43,12 +49,12 @@ def table_exists(spark: SparkSession, path: str, schema) -> bool:
         return False
 
 
-def ensure_table(spark: SparkSession, path: str, schema) -> tuple[bool, int]:
+def ensure_table(spark: SparkSession, path: str, schema) -> bool:
     """Create an empty table at ``path`` when absent; never touch an existing one.
 
-    Returns whether the table was present before and its row count after.
+    Returns whether the table was present before the call.
     """
     existed = table_exists(spark, path, schema)
     if not existed:
         spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-    return existed, spark.read.schema(schema).parquet(path).count()
+    return existed
