@@ -103,8 +103,15 @@ def direction_classifier(bars: DataFrame, holdout_days: int = 90, reg_param: flo
     return scored.join(F.broadcast(held), how="cross")
 
 
-CLUSTER_FEATURES = ["mean_ret", "vol", "skew", "kurt", "autocorr", "market_corr", "down_share"]
-"""Shape of a daily return series: moments, lag-1 autocorrelation, market correlation, share of falls."""
+CLUSTER_FEATURES = ["log_vol", "market_corr", "autocorr"]
+"""Shape of a daily return series: log volatility, correlation with the market, lag-1 autocorrelation.
+
+They share a natural scale (a unit of log volatility is a large change, as is
+a correlation change of one), so they are used unscaled: standardising would
+blow up features that barely vary across instruments into noise.
+"""
+
+PROFILE_COLUMNS = ["n_returns", "mean_ret", "vol", "skew", "kurt", "down_share"]
 
 
 def return_profile(bars: DataFrame, index_code: str = "MKT01") -> DataFrame:
@@ -125,37 +132,45 @@ def return_profile(bars: DataFrame, index_code: str = "MKT01") -> DataFrame:
         F.corr("ret", "prev_ret").alias("autocorr"),
         F.corr("ret", "m").alias("market_corr"),
         F.avg((F.col("ret") < 0).cast("double")).alias("down_share"),
-    )
+    ).withColumn("log_vol", F.when(F.col("vol") > 0, F.log("vol")))
 
 
 def instrument_clusters(bars: DataFrame, k: int = 4, min_returns: int = 20, seed: int = 7) -> DataFrame:
     """K-means clusters of codes by return shape (codes with enough returns).
 
-    Features are standardised first, so no single scale dominates. Returns
-    the code, its cluster, distance to the cluster centre and the features.
+    Returns the code, its cluster, the distance to the cluster centre, the
+    clustering features and the descriptive profile of its returns.
     """
-    prof = return_profile(bars).filter(F.col("n_returns") >= min_returns)
+    prof = return_profile(bars).filter((F.col("n_returns") >= min_returns) & (F.col("vol") > 0))
     for c in CLUSTER_FEATURES:
         prof = prof.withColumn(c, F.when(F.isnan(c), None).otherwise(F.col(c)))
     prof = prof.fillna(0.0, subset=CLUSTER_FEATURES)
     n = prof.count()
-    out_schema = "stock_code string, cluster int, distance double, " + ", ".join(f"{c} double" for c in CLUSTER_FEATURES)
+    out_schema = (
+        "stock_code string, cluster int, distance double, "
+        + ", ".join(f"{c} double" for c in CLUSTER_FEATURES)
+        + ", n_returns bigint, "
+        + ", ".join(f"{c} double" for c in PROFILE_COLUMNS[1:])
+    )
     if n == 0:
         return bars.sparkSession.createDataFrame([], out_schema)
     pipe = Pipeline(
         stages=[
-            VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+            VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="features"),
             KMeans(featuresCol="features", predictionCol="cluster", k=max(1, min(k, n)), seed=seed),
         ]
     )
     model = pipe.fit(prof)
     centers = model.stages[-1].clusterCenters()
     spark = bars.sparkSession
+    # One row per cluster centre: at most k rows.
     centre_df = spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(centers)], "cluster int, centre array<double>"
     )
     scored = model.transform(prof).withColumn("f", vector_to_array("features"))
     scored = scored.join(F.broadcast(centre_df), "cluster")
-    dist = F.sqrt(F.aggregate(F.zip_with("f", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x))
-    return scored.select("stock_code", F.col("cluster").cast("int"), dist.alias("distance"), *CLUSTER_FEATURES)
+    sq = F.zip_with("f", "centre", lambda a, b: (a - b) * (a - b))
+    dist = F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
+    return scored.select(
+        "stock_code", F.col("cluster").cast("int"), dist.alias("distance"), *CLUSTER_FEATURES, *PROFILE_COLUMNS
+    )

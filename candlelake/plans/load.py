@@ -18,7 +18,14 @@ from candlelake import schemas
 from candlelake.operators import feed, instruments, merge, quality
 from candlelake.plans.common import newest_landing, table
 from candlelake.session import new_run_dir
-from candlelake.sources.tables import ensure_table, read_parquet, table_path, write_new, write_partitioned
+from candlelake.sources.tables import (
+    ensure_table,
+    read_parquet,
+    read_partitioned_flag,
+    table_path,
+    write_new,
+    write_partitioned,
+)
 
 
 def _load_ts(spark, base_dir, load_ts):
@@ -55,7 +62,7 @@ def load_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = No
     ``<out>/checked_rows/rejected=false`` and ``rejected=true``."""
     target = out_dir or new_run_dir(spark, "load_quarantine")
     checked = write_partitioned(_flagged(spark, base_dir), f"{target}/checked_rows", "rejected")
-    return feed.batch_status(spark.read.parquet(checked))
+    return feed.batch_status(read_partitioned_flag(spark, checked, "rejected"))
 
 
 def feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,7 +95,7 @@ def price_upsert(
     load_ts = _load_ts(spark, base_dir, load_ts)
     target = out_dir or new_run_dir(spark, "price_upsert")
     checked = write_partitioned(_flagged(spark, base_dir), f"{target}/checked_rows", "rejected")
-    accepted = spark.read.parquet(checked).filter(~F.col("rejected"))
+    accepted = read_partitioned_flag(spark, checked, "rejected").filter(~F.col("rejected"))
     since = accepted.agg(F.min("date")).first()[0]
     merged = merge.price_upsert(table(spark, base_dir, "price_bars"), feed.feed_dedup(accepted), load_ts, since)
     path = write_new(merged, table_path(target, "price_bars"))
@@ -150,7 +157,7 @@ def load_market_data(
     normalized = feed.feed_normalize(feed.by_batch(table(spark, base_dir, "feed_rows")))
     flagged = feed.flag_batches(feed.feed_lookback(normalized, table(spark, base_dir, "deliveries")), watchlist)
     checked = write_partitioned(flagged, f"{target}/checked_rows", "rejected")
-    flagged = spark.read.parquet(checked)
+    flagged = read_partitioned_flag(spark, checked, "rejected")
     batches_path = write_new(feed.batch_status(flagged), f"{target}/batches")
 
     # 3. Newest row per bar, merged into the stored prices. Stored bars older
