@@ -26,14 +26,17 @@ def feed_scan(feed_rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     return feed_rows.join(listed_codes(watchlist), "code", "left_semi").select(*feed_rows.columns)
 
 
-def by_batch(feed_rows: DataFrame) -> DataFrame:
-    """Hash-partition raw feed rows by (delivery, code) before parsing.
+def spread(feed_rows: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than that.
 
-    Batch verdicts group by the same keys, so this is the one shuffle the
-    validation needs anyway; moving it ahead of the parse spreads the text
-    parsing over all tasks however few files the feed landed in.
+    Parsing is the costly step and runs where the rows are; a feed landed as
+    a few large files would otherwise parse in a few tasks. Round-robin keeps
+    every task the same size whatever the keys.
     """
-    return feed_rows.repartition("delivery_id", "code")
+    cores = feed_rows.sparkSession.sparkContext.defaultParallelism
+    if feed_rows.rdd.getNumPartitions() < cores:
+        return feed_rows.repartition(cores)
+    return feed_rows
 
 
 def feed_normalize(feed_rows: DataFrame) -> DataFrame:
@@ -71,29 +74,43 @@ def feed_lookback(normalized: DataFrame, deliveries: DataFrame) -> DataFrame:
     return t.filter(keep).select(*normalized.columns, "run_date")
 
 
-def flag_batches(lookback_rows: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Rows of listed codes with ``rejected``: their batch holds a bad row.
+def listed_rows(lookback_rows: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Rows whose code is configured, compared exactly."""
+    return lookback_rows.join(listed_codes(watchlist), "code", "left_semi")
 
-    A batch is at most one delivery's rows for one code, so the window groups
-    stay small even for an instrument fetched in many files.
-    """
-    rows = lookback_rows.join(listed_codes(watchlist), "code", "left_semi")
-    batch = Window.partitionBy("delivery_id", "code")
-    return rows.withColumn("rejected", F.bool_or("bad").over(batch))
 
+def batch_status(rows: DataFrame) -> DataFrame:
+    """One row per (delivery, code) batch: accepted or rejected, its rows and bad rows.
 
-def batch_status(flagged: DataFrame) -> DataFrame:
-    """One row per batch: accepted or rejected, its rows and bad rows."""
-    return flagged.groupBy("delivery_id", "code").agg(
-        F.when(F.bool_or("rejected"), "rejected").otherwise("accepted").alias("status"),
+    An aggregation, so Spark combines map-side: a batch as large as a third
+    of the feed still reaches the final step as one partial row per task.
+    """
+    return rows.groupBy("delivery_id", "code").agg(
+        F.when(F.count_if("bad") > 0, "rejected").otherwise("accepted").alias("status"),
         F.count(F.lit(1)).alias("row_count"),
         F.count_if("bad").alias("bad_rows"),
     )
 
 
+def flag_rows(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """Rows with ``rejected``: their batch holds a bad row.
+
+    The verdicts have one row per batch, far fewer than rows, so Spark can
+    broadcast them after checking their size.
+    """
+    verdict = batches.select("delivery_id", "code", (F.col("status") == "rejected").alias("rejected"))
+    return rows.join(verdict, ["delivery_id", "code"])
+
+
+def flag_batches(lookback_rows: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Rows of configured codes, flagged with their batch verdict."""
+    rows = listed_rows(lookback_rows, watchlist)
+    return flag_rows(rows, batch_status(rows))
+
+
 def load_quarantine(lookback_rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Batch verdicts of the feed rows inside their lookback."""
-    return batch_status(flag_batches(lookback_rows, watchlist))
+    return batch_status(listed_rows(lookback_rows, watchlist))
 
 
 def accepted_rows(flagged: DataFrame) -> DataFrame:

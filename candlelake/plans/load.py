@@ -41,16 +41,16 @@ def feed_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed values of every landed feed row."""
-    return feed.feed_normalize(table(spark, base_dir, "feed_rows"))
+    return feed.feed_normalize(feed.spread(table(spark, base_dir, "feed_rows")))
 
 
 def feed_lookback(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalized rows inside their delivery's lookback window."""
-    return feed.feed_lookback(_normalized_by_batch(spark, base_dir), table(spark, base_dir, "deliveries"))
+    return feed.feed_lookback(_normalized(spark, base_dir), table(spark, base_dir, "deliveries"))
 
 
-def _normalized_by_batch(spark, base_dir):
-    return feed.feed_normalize(feed.by_batch(table(spark, base_dir, "feed_rows")))
+def _normalized(spark, base_dir):
+    return feed.feed_normalize(feed.spread(table(spark, base_dir, "feed_rows")))
 
 
 def _flagged(spark, base_dir):
@@ -61,8 +61,8 @@ def load_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """Batch verdicts; accepted and rejected rows are written as two tables,
     ``<out>/checked_rows/rejected=false`` and ``rejected=true``."""
     target = out_dir or new_run_dir(spark, "load_quarantine")
-    checked = write_partitioned(_flagged(spark, base_dir), f"{target}/checked_rows", "rejected")
-    return feed.batch_status(read_partitioned_flag(spark, checked, "rejected"))
+    _write_checked(spark, base_dir, target)
+    return spark.read.parquet(f"{target}/batches")
 
 
 def feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def price_upsert(
     """The price table after upserting the deduplicated feed; written to a new folder."""
     load_ts = _load_ts(spark, base_dir, load_ts)
     target = out_dir or new_run_dir(spark, "price_upsert")
-    checked = write_partitioned(_flagged(spark, base_dir), f"{target}/checked_rows", "rejected")
+    checked = _write_checked(spark, base_dir, target)
     accepted = read_partitioned_flag(spark, checked, "rejected").filter(~F.col("rejected"))
     since = accepted.agg(F.min("date")).first()[0]
     merged = merge.price_upsert(table(spark, base_dir, "price_bars"), feed.feed_dedup(accepted), load_ts, since)
@@ -109,10 +109,23 @@ def bar_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored, failed or empty per configured instrument."""
-    batches = feed.batch_status(_flagged(spark, base_dir))
+    batches = feed.load_quarantine(feed_lookback(spark, base_dir), table(spark, base_dir, "watchlist"))
     return quality.load_report(instrument_universe(spark, base_dir), batches)
 
 
+def _write_checked(spark: SparkSession, base_dir: str, target: str) -> str:
+    """Parse and validate the feed once; write parsed rows, verdicts and split rows.
+
+    Returns the folder of the rows split by verdict. The parsed rows are
+    written first so the verdicts and the split read them instead of parsing
+    the feed twice.
+    """
+    listed = feed.listed_rows(feed_lookback(spark, base_dir), table(spark, base_dir, "watchlist"))
+    parsed = spark.read.parquet(write_new(listed, f"{target}/parsed_rows"))
+    batches = spark.read.parquet(write_new(feed.batch_status(parsed), f"{target}/batches"))
+    return write_partitioned(feed.flag_rows(parsed, batches), f"{target}/checked_rows", "rejected")
+
+
 def ensure_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create the stored tables under ``base_dir`` when absent; report both."""
     rows = []
@@ -151,14 +164,11 @@ def load_market_data(
     universe = instruments.instrument_universe(watchlist)
     write_new(instruments.instrument_upsert(stored_instruments, universe, load_ts), table_path(target, "instruments"))
 
-    # 2. Validate the feed and split it by batch verdict in one write:
-    #    <out>/checked_rows/rejected=false holds the accepted rows and
-    #    <out>/checked_rows/rejected=true the quarantined ones.
-    normalized = feed.feed_normalize(feed.by_batch(table(spark, base_dir, "feed_rows")))
-    flagged = feed.flag_batches(feed.feed_lookback(normalized, table(spark, base_dir, "deliveries")), watchlist)
-    checked = write_partitioned(flagged, f"{target}/checked_rows", "rejected")
+    # 2. Validate the feed: parsed rows, batch verdicts, then the rows split by
+    #    verdict (<out>/checked_rows/rejected=false and rejected=true).
+    checked = _write_checked(spark, base_dir, target)
     flagged = read_partitioned_flag(spark, checked, "rejected")
-    batches_path = write_new(feed.batch_status(flagged), f"{target}/batches")
+    batches_path = f"{target}/batches"
 
     # 3. Newest row per bar, merged into the stored prices. Stored bars older
     #    than the oldest accepted row cannot change and skip the join.

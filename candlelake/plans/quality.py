@@ -45,12 +45,12 @@ def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _normalized(spark, base_dir):
-    return feed.feed_normalize(table(spark, base_dir, "feed_rows"))
+    return feed.feed_normalize(feed.spread(table(spark, base_dir, "feed_rows")))
 
 
 def delivery_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of every landed feed file."""
-    normalized = feed.feed_normalize(feed.by_batch(table(spark, base_dir, "feed_rows")))
+    normalized = feed.feed_normalize(feed.spread(table(spark, base_dir, "feed_rows")))
     return quality.delivery_stats(table(spark, base_dir, "deliveries"), normalized, table(spark, base_dir, "watchlist"))
 
 
