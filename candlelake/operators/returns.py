@@ -300,3 +300,67 @@ FROM h LEFT JOIN b USING (stock_code)
 
 SMA_CROSSOVERS_SQL = _sma_crossovers_sql()
 CUMULATIVE_RETURNS_SQL = _cumulative_returns_sql()
+
+
+def volume_spikes(bars: DataFrame, multiple: float = 3.0, lookback: int = 20, min_count: int = 5) -> DataFrame:
+    """Bars whose volume is over ``multiple`` times the code's trailing mean volume.
+
+    The mean is over the non-NULL volumes of the ``lookback`` stored bars
+    before the row (the row itself excluded) and needs ``min_count`` of them.
+    """
+    before = by_date().rowsBetween(-lookback, -1)
+    t = bars.select(
+        "stock_code",
+        "date",
+        "volume",
+        F.avg("volume").over(before).alias("avg_volume"),
+        F.count("volume").over(before).alias("n"),
+    )
+    t = t.filter((F.col("n") >= min_count) & (F.col("avg_volume") > 0) & F.col("volume").isNotNull())
+    t = t.withColumn("ratio", F.col("volume") / F.col("avg_volume"))
+    return t.filter(F.col("ratio") > multiple).select(
+        "stock_code", "date", "volume", F.col("avg_volume").alias(f"avg_volume_{lookback}"), "ratio"
+    )
+
+
+def price_gaps(bars: DataFrame, threshold_percent: float = 5.0) -> DataFrame:
+    """Bars that opened more than ``threshold_percent`` away from the previous close.
+
+    The gap is exact decimal arithmetic rounded half away from zero to cents;
+    halted bars (open 0) and bars without a previous close are left out.
+    """
+    t = with_prev_close(bars.select("stock_code", "date", "open", "close")).filter(F.col("open") != 0)
+    gap = change_percent(F.col("open"), F.col("prev_close"))
+    t = t.select("stock_code", "date", "prev_close", "open", gap.alias("gap_percent"))
+    t = t.filter(F.abs(F.col("gap_percent")) > F.lit(threshold_percent))
+    return t.withColumn("direction", F.when(F.col("gap_percent") > 0, "up").otherwise("down"))
+
+
+# Default parameters: three times the mean of up to 20 earlier volumes (at least 5).
+VOLUME_SPIKES_SQL = """
+WITH t AS (
+  SELECT stock_code, date, volume, avg(volume) OVER w AS avg_volume, count(volume) OVER w AS n
+  FROM price_bars
+  WINDOW w AS (PARTITION BY stock_code ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+)
+SELECT stock_code, date, volume, avg_volume AS avg_volume_20, volume / avg_volume AS ratio
+FROM t WHERE n >= 5 AND avg_volume > 0 AND volume IS NOT NULL AND volume / avg_volume > 3
+"""
+
+
+def _price_gaps_sql():
+    from candlelake.operators.quotes import change_columns_sql
+
+    return f"""
+WITH t AS (
+  SELECT stock_code, date, open, lag(close) OVER (PARTITION BY stock_code ORDER BY date) AS prev_close
+  FROM price_bars
+),
+g AS (SELECT stock_code, date, prev_close, open, {change_columns_sql('open', 'prev_close')} FROM t WHERE open <> 0)
+SELECT stock_code, date, prev_close, open, change_percent AS gap_percent,
+       CASE WHEN change_percent > 0 THEN 'up' ELSE 'down' END AS direction
+FROM g WHERE abs(change_percent) > 5
+"""
+
+
+PRICE_GAPS_SQL = _price_gaps_sql()

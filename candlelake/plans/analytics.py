@@ -131,3 +131,13 @@ def dense_daily_closes(
 def approx_volume_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate volume percentiles per code."""
     return barops.approx_volume_quantiles(_bars(spark, base_dir))
+
+
+def volume_spikes(spark: SparkSession, base_dir: str, multiple: float = 3.0) -> DataFrame:
+    """Bars trading over ``multiple`` times their trailing 20-bar mean volume."""
+    return returns.volume_spikes(_bars(spark, base_dir), multiple)
+
+
+def price_gaps(spark: SparkSession, base_dir: str, threshold_percent: float = 5.0) -> DataFrame:
+    """Bars opening more than ``threshold_percent`` away from the previous close."""
+    return returns.price_gaps(_bars(spark, base_dir), threshold_percent)

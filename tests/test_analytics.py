@@ -135,3 +135,13 @@ def test_max_drawdown_dates(spark):
     assert math.isclose(got["A"].max_drawdown, 0.5)
     assert ((got["A"].peak_date - D0).days, (got["A"].trough_date - D0).days) == (1, 4)
     assert (got["B"].max_drawdown, got["B"].peak_date, got["B"].trough_date) == (0.0, D0, D0)
+
+
+def test_volume_spikes_and_price_gaps_small_case(spark):
+    rows = [("A", D0 + dt.timedelta(days=i), Decimal(o), None, None, Decimal(c), v, None)
+            for i, (o, c, v) in enumerate([("10", "10", 100)] * 6 + [("11", "10", 500), ("0", "10", 100), ("9", "9", None)])]
+    bars = spark.createDataFrame(rows, schemas.PRICE_BARS)
+    spikes = [(r.date - D0).days for r in returns.volume_spikes(bars).collect()]
+    assert spikes == [6]
+    gaps = {(r.date - D0).days: (str(r.gap_percent), r.direction) for r in returns.price_gaps(bars).collect()}
+    assert gaps == {6: ("10.00", "up"), 8: ("-10.00", "down")}
