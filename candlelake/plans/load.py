@@ -107,10 +107,19 @@ def bar_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge.bar_changes(table(spark, base_dir, "price_bars"), feed_dedup(spark, base_dir))
 
 
-def load_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored, failed or empty per configured instrument."""
+def load_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored, failed or empty per configured instrument.
+
+    The report and the number of instruments per type are also written below
+    ``out_dir`` (default: a new folder below the session's shared folder) as
+    ``load_report`` and ``instruments_per_type``.
+    """
     batches = feed.load_quarantine(feed_lookback(spark, base_dir), table(spark, base_dir, "watchlist"))
-    return quality.load_report(instrument_universe(spark, base_dir), batches)
+    report = quality.load_report(instrument_universe(spark, base_dir), batches)
+    target = out_dir or new_run_dir(spark, "load_report")
+    written = spark.read.parquet(write_new(report, f"{target}/load_report"))
+    write_new(quality.instruments_per_type(written), f"{target}/instruments_per_type")
+    return written
 
 
 def _write_checked(spark: SparkSession, base_dir: str, target: str) -> str:

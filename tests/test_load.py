@@ -38,7 +38,11 @@ def test_load_writes_every_output(spark, odd, tmp_path):
 
 def test_result_does_not_depend_on_row_order(spark, sf01, tmp_path):
     base = load.load_market_data(spark, sf01, TS, out_dir=str(tmp_path / "a"))
-    again = load.load_market_data(spark, sf01, TS, out_dir=str(tmp_path / "b"))
+    shuffled = str(tmp_path / "shuffled")
+    for name in schemas.TABLES:
+        t = spark.read.schema(schemas.TABLES[name]).parquet(table_path(sf01, name))
+        t.orderBy(F.rand(seed=17)).repartition(5).write.parquet(table_path(shuffled, name))
+    again = load.load_market_data(spark, shuffled, TS, out_dir=str(tmp_path / "b"))
     assert rows_of_spark(base) == rows_of_spark(again)
 
 
