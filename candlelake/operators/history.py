@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelake.operators import trailing
 from candlelake.schemas import MEASURES, PRICE
 
 DEFAULT_LENGTHS = (5, 20, 60)
@@ -45,18 +46,30 @@ def sma(close: Column, length: int, partition: str = "stock_code") -> Column:
     return F.round(F.avg(close).over(frame), 2).cast(PRICE)
 
 
-def with_moving_averages(bars: DataFrame, lengths: Sequence[int] = DEFAULT_LENGTHS) -> DataFrame:
-    """Add ``sma_<n>`` for each length; all share one window specification."""
+def with_moving_averages(
+    bars: DataFrame, lengths: Sequence[int] = DEFAULT_LENGTHS, block_rows: int | None = None
+) -> DataFrame:
+    """Add ``sma_<n>`` for each length; all share one window specification.
+
+    The windows run per block of an instrument's history (see
+    :mod:`candlelake.operators.trailing`), so an instrument with a very long
+    history is split over many tasks.
+    """
     lengths = [int(n) for n in lengths]
     if not lengths or any(n < 1 for n in lengths):
         raise ValueError(f"lengths must be positive bar counts, got {lengths!r}")
-    return bars.select("*", *[sma(F.col("close"), n).alias(f"sma_{n}") for n in lengths])
+    t = trailing.with_blocks(bars, max(lengths) - 1, block_rows=block_rows)
+    w = trailing.block_window()
+    avgs = [
+        F.round(F.avg("close").over(w.rowsBetween(-(n - 1), Window.currentRow)), 2).cast(PRICE).alias(f"sma_{n}")
+        for n in lengths
+    ]
+    return trailing.drop_context(t.select("*", *avgs))
 
 
 def moving_averages(bars: DataFrame, lengths: Sequence[int] = DEFAULT_LENGTHS) -> DataFrame:
     """Averages of every bar of every code over its whole stored history."""
-    out = with_moving_averages(bars.select("stock_code", "date", "close"), lengths)
-    return out
+    return with_moving_averages(bars.select("stock_code", "date", "close"), lengths)
 
 
 def instrument_lookup(instruments: DataFrame, requested: DataFrame | Sequence[str]) -> DataFrame:

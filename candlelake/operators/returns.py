@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.functions.changes import change_amount, change_percent, simple_return
+from candlelake.operators import trailing
 from candlelake.operators.history import by_date
 
 
 def with_prev_close(bars: DataFrame) -> DataFrame:
-    """Add ``prev_close``: the close of the code's previous stored bar, NULL kept."""
-    return bars.withColumn("prev_close", F.lag("close").over(by_date()))
+    """Add ``prev_close``: the close of the code's previous stored bar, NULL kept.
+
+    Computed per block of each instrument's history with one bar of context,
+    so no task holds a whole instrument.
+    """
+    t = trailing.with_blocks(bars, 1)
+    return trailing.drop_context(t.withColumn("prev_close", F.lag("close").over(trailing.block_window())))
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:
@@ -52,17 +58,26 @@ def return_rank_daily(returns: DataFrame) -> DataFrame:
     return moved.select("stock_code", "date", "change_percent", F.percent_rank().over(w).alias("pct_rank"))
 
 
+def _ret(w) -> F.Column:
+    return simple_return(F.col("close"), F.lag("close").over(w))
+
+
 def with_return(bars: DataFrame) -> DataFrame:
     """Add ``ret``: close over the previous stored close, minus 1, in DOUBLE."""
-    prev = F.lag("close").over(by_date())
-    return bars.withColumn("ret", simple_return(F.col("close"), prev))
+    t = trailing.with_blocks(bars, 1)
+    return trailing.drop_context(t.withColumn("ret", _ret(trailing.block_window())))
 
 
 def rolling_volatility(bars: DataFrame, length: int = 20) -> DataFrame:
-    """Sample standard deviation of the returns of this and the previous bars."""
-    t = with_return(bars.select("stock_code", "date", "close"))
-    frame = by_date().rowsBetween(-(length - 1), Window.currentRow)
-    return t.select("stock_code", "date", "ret", F.stddev_samp("ret").over(frame).alias(f"vol_{length}"))
+    """Sample standard deviation of the returns of this and the previous bars.
+
+    The earliest return of a frame needs the close before it, so each block
+    carries ``length`` bars of context.
+    """
+    w = trailing.block_window()
+    t = trailing.with_blocks(bars.select("stock_code", "date", "close"), length).withColumn("ret", _ret(w))
+    vol = F.stddev_samp("ret").over(w.rowsBetween(-(length - 1), Window.currentRow))
+    return trailing.drop_context(t.select("stock_code", "date", "ret", vol.alias(f"vol_{length}"), "_pos", "_block", "_context"))
 
 
 def return_outliers(bars: DataFrame, lookback: int = 60, min_count: int = 20, threshold: float = 4.0) -> DataFrame:
@@ -71,8 +86,9 @@ def return_outliers(bars: DataFrame, lookback: int = 60, min_count: int = 20, th
     The trailing statistics use the ``lookback`` bars before the row, not the
     row itself, and need at least ``min_count`` returns.
     """
-    t = with_return(bars.select("stock_code", "date", "close"))
-    before = by_date().rowsBetween(-lookback, -1)
+    w = trailing.block_window()
+    t = trailing.with_blocks(bars.select("stock_code", "date", "close"), lookback + 1).withColumn("ret", _ret(w))
+    before = w.rowsBetween(-lookback, -1)
     t = t.select(
         "stock_code",
         "date",
@@ -80,7 +96,11 @@ def return_outliers(bars: DataFrame, lookback: int = 60, min_count: int = 20, th
         F.count("ret").over(before).alias("n"),
         F.avg("ret").over(before).alias("mean"),
         F.stddev_samp("ret").over(before).alias("sd"),
+        "_pos",
+        "_block",
+        "_context",
     )
+    t = trailing.drop_context(t)
     t = t.filter(F.col("ret").isNotNull() & (F.col("n") >= min_count) & (F.col("sd") > 0))
     t = t.withColumn("z", (F.col("ret") - F.col("mean")) / F.col("sd"))
     return t.filter(F.abs("z") > threshold).select("stock_code", "date", "ret", "z")
@@ -150,7 +170,8 @@ def sma_crossovers(averages: DataFrame) -> DataFrame:
     """Dates where the 5-bar average crosses the 20-bar average."""
     t = averages.filter(F.col("sma_5").isNotNull() & F.col("sma_20").isNotNull())
     t = t.withColumn("d", F.col("sma_5") - F.col("sma_20"))
-    t = t.withColumn("prev_d", F.lag("d").over(by_date()))
+    t = trailing.with_blocks(t, 1)
+    t = trailing.drop_context(t.withColumn("prev_d", F.lag("d").over(trailing.block_window())))
     kind = F.when((F.col("d") > 0) & (F.col("prev_d") <= 0), "golden").when(
         (F.col("d") < 0) & (F.col("prev_d") >= 0), "dead"
     )
@@ -158,13 +179,16 @@ def sma_crossovers(averages: DataFrame) -> DataFrame:
 
 
 def cumulative_returns(history: DataFrame) -> DataFrame:
-    """Return since the first usable close of the range, per bar."""
+    """Return since the first usable close of the range, per bar.
+
+    The base of each code is an aggregate (one row per code) joined back, so
+    no window holds a whole instrument.
+    """
     usable = F.col("close").isNotNull() & (F.col("close") != 0)
-    per_code = Window.partitionBy("stock_code")
-    t = history.select("stock_code", "date", "close").withColumn(
-        "base_date", F.min(F.when(usable, F.col("date"))).over(per_code)
+    bases = history.filter(usable).groupBy("stock_code").agg(
+        F.min("date").alias("base_date"), F.min_by("close", "date").alias("base")
     )
-    t = t.withColumn("base", F.min_by(F.when(usable, F.col("close")), F.when(usable, F.col("date"))).over(per_code))
+    t = history.select("stock_code", "date", "close").join(bases, "stock_code", "left")
     cum = F.when(
         F.col("close").isNotNull() & F.col("base").isNotNull() & (F.col("date") >= F.col("base_date")),
         F.col("close").cast("double") / F.col("base").cast("double") - F.lit(1.0),
@@ -308,14 +332,19 @@ def volume_spikes(bars: DataFrame, multiple: float = 3.0, lookback: int = 20, mi
     The mean is over the non-NULL volumes of the ``lookback`` stored bars
     before the row (the row itself excluded) and needs ``min_count`` of them.
     """
-    before = by_date().rowsBetween(-lookback, -1)
-    t = bars.select(
+    t = trailing.with_blocks(bars.select("stock_code", "date", "volume"), lookback)
+    before = trailing.block_window().rowsBetween(-lookback, -1)
+    t = t.select(
         "stock_code",
         "date",
         "volume",
         F.avg("volume").over(before).alias("avg_volume"),
         F.count("volume").over(before).alias("n"),
+        "_pos",
+        "_block",
+        "_context",
     )
+    t = trailing.drop_context(t)
     t = t.filter((F.col("n") >= min_count) & (F.col("avg_volume") > 0) & F.col("volume").isNotNull())
     t = t.withColumn("ratio", F.col("volume") / F.col("avg_volume"))
     return t.filter(F.col("ratio") > multiple).select(
