@@ -156,9 +156,8 @@ def load_market_data(
     Feed, lists and manifest come from ``base_dir``; the stored tables from
     ``stored_dir`` (default ``base_dir``), created empty there if absent.
     Everything is written below ``out_dir`` (default: a new folder below the
-    session's shared folder): instruments, checked_rows (accepted and
-    quarantined rows, partitioned by ``rejected``), batches, price_bars,
-    load_report and instruments_per_type.
+    session's shared folder): instruments, parsed_rows, batches,
+    quarantined_rows, price_bars, load_report and instruments_per_type.
     """
     stored_dir = stored_dir or base_dir
     load_ts = _load_ts(spark, base_dir, load_ts)
@@ -173,11 +172,14 @@ def load_market_data(
     universe = instruments.instrument_universe(watchlist)
     write_new(instruments.instrument_upsert(stored_instruments, universe, load_ts), table_path(target, "instruments"))
 
-    # 2. Validate the feed: parsed rows, batch verdicts, then the rows split by
-    #    verdict (<out>/checked_rows/rejected=false and rejected=true).
-    checked = _write_checked(spark, base_dir, target)
-    flagged = read_partitioned_flag(spark, checked, "rejected")
-    batches_path = f"{target}/batches"
+    # 2. Validate the feed: parse it once into <out>/parsed_rows, judge each
+    #    (delivery, code) batch into <out>/batches and keep the rows of
+    #    rejected batches in <out>/quarantined_rows.
+    listed = feed.listed_rows(feed_lookback(spark, base_dir), watchlist)
+    parsed = spark.read.parquet(write_new(listed, f"{target}/parsed_rows"))
+    batches_path = write_new(feed.batch_status(parsed), f"{target}/batches")
+    flagged = feed.flag_rows(parsed, spark.read.parquet(batches_path))
+    write_new(feed.rejected_rows(flagged), f"{target}/quarantined_rows")
 
     # 3. Newest row per bar, merged into the stored prices. Stored bars older
     #    than the oldest accepted row cannot change and skip the join.

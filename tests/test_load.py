@@ -28,10 +28,11 @@ def test_loading_the_same_feed_again_changes_nothing(spark, sf01, tmp_path):
 def test_load_writes_every_output(spark, odd, tmp_path):
     out = str(tmp_path / "run")
     prices = load.load_market_data(spark, odd, TS, out_dir=out)
-    for name in ["instruments.parquet", "checked_rows", "batches", "price_bars.parquet", "load_report", "instruments_per_type"]:
+    for name in ["instruments.parquet", "parsed_rows", "batches", "quarantined_rows", "price_bars.parquet", "load_report",
+                 "instruments_per_type"]:
         assert spark.read.parquet(f"{out}/{name}").count() >= 0
     assert prices.groupBy("stock_code", "date").count().filter("count > 1").count() == 0
-    rejected = spark.read.parquet(f"{out}/checked_rows").filter("rejected = true")
+    rejected = spark.read.parquet(f"{out}/quarantined_rows")
     report = spark.read.parquet(f"{out}/batches")
     assert rejected.select("delivery_id", "code").distinct().count() == report.filter("status = 'rejected'").count()
 
