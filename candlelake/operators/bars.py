@@ -135,7 +135,8 @@ def dense_daily_closes(bars: DataFrame, from_date: dt.date, to_date: dt.date) ->
 
     The grid is built per code from its first usable trading date by
     exploding a range of calendar positions and an equi-join on the position,
-    so no code-by-date product is formed beyond the rows returned.
+    so no code-by-date product is formed beyond the rows returned. Carrying
+    runs per month of an instrument, so no window holds a whole history.
     """
     cal = calendar_index(bars, from_date, to_date)
     n_dates = cal.agg(F.max("idx")).first()[0] or 0
@@ -161,9 +162,20 @@ def dense_daily_closes(bars: DataFrame, from_date: dt.date, to_date: dt.date) ->
     in_range = bars.filter(F.col("date").between(F.lit(from_date), F.lit(to_date))).select(
         "stock_code", "date", F.col("close").alias("bar_close")
     )
-    t = grid.join(in_range, ["stock_code", "date"], "left").join(prior, "stock_code", "left")
-    running = Window.partitionBy("stock_code").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    carried = F.coalesce(F.last("bar_close", ignorenulls=True).over(running), F.col("carried_in"))
+    t = grid.join(in_range, ["stock_code", "date"], "left").withColumn("_chunk", F.trunc("date", "month"))
+    # Carry per month of an instrument, plus the last close entering the month
+    # (from the monthly summaries, one row per month), plus the close carried
+    # into the range.
+    monthly = t.groupBy("stock_code", "_chunk").agg(
+        F.max_by("bar_close", F.when(F.col("bar_close").isNotNull(), F.col("date"))).alias("_last")
+    )
+    earlier = Window.partitionBy("stock_code").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    entering = monthly.select("stock_code", "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_enter"))
+    t = t.join(entering, ["stock_code", "_chunk"]).join(prior, "stock_code", "left")
+    in_month = Window.partitionBy("stock_code", "_chunk").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    carried = F.coalesce(
+        F.last("bar_close", ignorenulls=True).over(in_month), F.col("_enter"), F.col("carried_in")
+    )
     return t.select(
         "stock_code",
         "date",

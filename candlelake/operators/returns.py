@@ -148,14 +148,29 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     """Largest fall from a running peak of the close, with peak and trough dates.
 
     Bars without a positive close are skipped. Ties go to the earliest dates.
+    The running peak is built per month of an instrument (a window over one
+    month) plus the peak entering that month (a prefix maximum over the
+    monthly maxima, one row per month), so no group holds a whole history.
+    The peak's date is where its close first occurred, found by an
+    aggregation per (code, close) and an equi-join.
     """
-    t = bars.filter(F.col("close").isNotNull() & (F.col("close") > 0)).select("stock_code", "date", "close")
-    running = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    t = t.withColumn("peak", F.max("close").over(running))
+    t = bars.filter(F.col("close").isNotNull() & (F.col("close") > 0)).select(
+        "stock_code", "date", "close", F.trunc("date", "month").alias("_chunk")
+    )
+    monthly = t.groupBy("stock_code", "_chunk").agg(F.max("close").alias("_m"))
+    earlier = Window.partitionBy("stock_code").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    entering = monthly.select("stock_code", "_chunk", F.max("_m").over(earlier).alias("_enter"))
+    in_month = Window.partitionBy("stock_code", "_chunk").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    t = t.join(entering, ["stock_code", "_chunk"]).withColumn(
+        "peak", F.greatest(F.max("close").over(in_month), F.coalesce(F.col("_enter"), F.col("close")))
+    )
     t = t.withColumn("dd", F.lit(1.0) - F.col("close").cast("double") / F.col("peak").cast("double"))
-    # The running peak only grows, so the first date it holds a value is when
-    # the close first reached it.
-    t = t.withColumn("peak_date", F.min("date").over(Window.partitionBy("stock_code", "peak")))
+    # The running peak at a bar is a close seen on or before it, so its first
+    # occurrence is the peak's date.
+    firsts = bars.filter(F.col("close") > 0).groupBy("stock_code", F.col("close").alias("peak")).agg(
+        F.min("date").alias("peak_date")
+    )
+    t = t.join(firsts, ["stock_code", "peak"])
     best = F.max(F.struct(F.col("dd"), (-F.unix_date("date")).alias("neg_day"), F.col("peak_date")))
     agg = t.groupBy("stock_code").agg(best.alias("b"))
     return agg.select(
