@@ -17,25 +17,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.functions.changes import simple_return
-from candlelake.operators.history import by_date, sma
+from candlelake.operators import trailing
+from candlelake.schemas import PRICE
 
 DIRECTION_FEATURES = ["gap_5", "gap_20", "gap_60", "trend_5_20", "ret", "vol_20"]
 """Close against its 5, 20 and 60-bar averages, the 5-20 spread, the return and its volatility."""
 
 
 def direction_features(bars: DataFrame) -> DataFrame:
-    """Per bar: moving-average features and ``label`` (1 when the next close is higher)."""
-    w = by_date()
-    t = bars.select("stock_code", "date", "close")
+    """Per bar: moving-average features and ``label`` (1 when the next close is higher).
+
+    Computed per block of each instrument's history with 60 bars of context
+    before and one after, so no window holds a whole instrument.
+    """
+    t = trailing.with_blocks(bars.select("stock_code", "date", "close"), 60, lookahead=1)
+    w = trailing.block_window()
+
+    def avg_of(n):
+        return F.round(F.avg("close").over(w.rowsBetween(-(n - 1), Window.currentRow)), 2).cast(PRICE)
+
     t = t.select(
         "*",
-        sma(F.col("close"), 5).alias("sma_5"),
-        sma(F.col("close"), 20).alias("sma_20"),
-        sma(F.col("close"), 60).alias("sma_60"),
+        avg_of(5).alias("sma_5"),
+        avg_of(20).alias("sma_20"),
+        avg_of(60).alias("sma_60"),
         simple_return(F.col("close"), F.lag("close").over(w)).alias("ret"),
         F.lead("close").over(w).alias("next_close"),
     )
     t = t.withColumn("vol_20", F.stddev_samp("ret").over(w.rowsBetween(-19, 0)))
+    t = trailing.drop_context(t)
 
     def gap(a, b):
         return F.when(F.col(b) != 0, F.col(a).cast("double") / F.col(b).cast("double") - 1.0)
@@ -116,11 +126,10 @@ PROFILE_COLUMNS = ["n_returns", "mean_ret", "vol", "skew", "kurt", "down_share"]
 
 def return_profile(bars: DataFrame, index_code: str = "MKT01") -> DataFrame:
     """One row per code with the shape features of its daily return series."""
-    w = by_date()
-    t = bars.select("stock_code", "date", "close").withColumn(
-        "ret", simple_return(F.col("close"), F.lag("close").over(w))
-    )
-    t = t.withColumn("prev_ret", F.lag("ret").over(w)).filter(F.col("ret").isNotNull())
+    t = trailing.with_blocks(bars.select("stock_code", "date", "close"), 2)
+    w = trailing.block_window()
+    t = t.withColumn("ret", simple_return(F.col("close"), F.lag("close").over(w)))
+    t = trailing.drop_context(t.withColumn("prev_ret", F.lag("ret").over(w))).filter(F.col("ret").isNotNull())
     market = t.filter(F.col("stock_code") == index_code).select("date", F.col("ret").alias("m"))
     t = t.join(market, "date", "left")
     return t.groupBy("stock_code").agg(

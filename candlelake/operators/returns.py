@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.changes import change_amount, change_percent, simple_return
 from candlelake.operators import trailing
-from candlelake.operators.history import by_date
 
 
 def with_prev_close(bars: DataFrame) -> DataFrame:

@@ -31,21 +31,32 @@ def with_positions(bars: DataFrame, key: str = "stock_code") -> DataFrame:
     return t.withColumn("_pos", F.col("_off") + F.col("_rn") - 1).drop("_chunk", "_rn", "_off")
 
 
-def with_blocks(bars: DataFrame, lookback: int, key: str = "stock_code", block_rows: int | None = None) -> DataFrame:
-    """Positions, blocks and context copies for frames of up to ``lookback`` earlier rows.
+def with_blocks(
+    bars: DataFrame, lookback: int, key: str = "stock_code", block_rows: int | None = None, lookahead: int = 0
+) -> DataFrame:
+    """Positions, blocks and context copies for frames of up to ``lookback``
+    earlier and ``lookahead`` later rows.
 
     Adds ``_pos``, ``_block`` and ``_context`` (true for a copy that only
-    serves as context for the next block; drop those rows after the window).
+    serves as context for a neighbouring block; drop those rows after the
+    window).
     """
     block_rows = block_rows or BLOCK_ROWS
-    if not 0 <= lookback < block_rows:
-        raise ValueError(f"lookback must be below {block_rows} rows, got {lookback}")
+    if not 0 <= lookback < block_rows or not 0 <= lookahead < block_rows:
+        raise ValueError(f"lookback and lookahead must be below {block_rows} rows, got {lookback}, {lookahead}")
     t = with_positions(bars, key)
     own = F.floor(F.col("_pos") / block_rows)
-    needed = (F.col("_pos") % block_rows) >= block_rows - lookback
-    copies = F.when(needed, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    t = t.withColumn("_context", F.explode(copies))
-    return t.withColumn("_block", (own + F.col("_context").cast("int")).cast("bigint"))
+    offset = F.col("_pos") % block_rows
+    shifts = F.array_compact(
+        F.array(
+            F.lit(0),
+            F.when(offset >= block_rows - lookback, F.lit(1)),
+            F.when((offset < lookahead) & (own > 0), F.lit(-1)),
+        )
+    )
+    t = t.withColumn("_shift", F.explode(shifts))
+    t = t.withColumn("_context", F.col("_shift") != 0)
+    return t.withColumn("_block", (own + F.col("_shift")).cast("bigint")).drop("_shift")
 
 
 def block_window(key: str = "stock_code") -> Window:

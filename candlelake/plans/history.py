@@ -6,7 +6,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlelake.operators import exports, history
 from candlelake.plans.common import newest_bar_date, table

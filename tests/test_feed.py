@@ -203,3 +203,15 @@ def test_scan_matches_codes_exactly(spark):
 
 def test_test_data_dir_is_given():
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_landed_csv_and_json_files_keep_codes_as_text(spark, tmp_path):
+    from candlelake.sources.feed import read_landed
+
+    rows = [(7, "005930", 1, "2024-01-02", "1", "2", "0.5", "1.5", "100")]
+    df = spark.createDataFrame(rows, schemas.FEED_ROWS)
+    df.write.option("header", "true").csv(str(tmp_path / "csv"))
+    df.write.json(str(tmp_path / "json"))
+    for fmt in ["csv", "json"]:
+        got = read_landed(spark, str(tmp_path / fmt), fmt).collect()
+        assert [tuple(r) for r in got] == rows

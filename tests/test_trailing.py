@@ -19,12 +19,13 @@ def test_positions_number_each_instruments_bars(spark, odd):
 
 def test_small_blocks_give_the_same_averages(spark, sf01):
     bars = table(spark, sf01, "price_bars")
-    plain = bars.select(
-        "stock_code",
-        "date",
-        "close",
-        *[history.sma(F.col("close"), n).alias(f"sma_{n}") for n in (5, 20, 60)],
-    )
+    by_date = Window.partitionBy("stock_code").orderBy("date")
+
+    def plain_sma(n):
+        frame = by_date.rowsBetween(-(n - 1), 0)
+        return F.round(F.avg("close").over(frame), 2).cast("decimal(12,2)").alias(f"sma_{n}")
+
+    plain = bars.select("stock_code", "date", "close", *[plain_sma(n) for n in (5, 20, 60)])
     blocked = history.with_moving_averages(bars.select("stock_code", "date", "close"), block_rows=64)
     assert rows_of_spark(blocked) == rows_of_spark(plain)
 
@@ -54,3 +55,20 @@ def test_return_analytics_with_small_blocks_match_reference_sql(spark, sf01, mon
         (history_jobs.moving_averages, history.MOVING_AVERAGES_SQL),
     ]:
         assert_same_rows(job(spark, sf01), con, sql)
+
+
+def test_lookahead_context_gives_the_same_next_close(spark, sf01):
+    bars = table(spark, sf01, "price_bars").select("stock_code", "date", "close")
+    plain = bars.select("stock_code", "date", F.lead("close").over(Window.partitionBy("stock_code").orderBy("date")).alias("n"))
+    t = trailing.with_blocks(bars, 3, block_rows=50, lookahead=1)
+    blocked = trailing.drop_context(t.withColumn("n", F.lead("close").over(trailing.block_window()))).select("stock_code", "date", "n")
+    assert rows_of_spark(blocked) == rows_of_spark(plain)
+
+
+def test_learning_features_do_not_depend_on_blocks(spark, sf01, monkeypatch):
+    from candlelake.operators import learning
+
+    bars = table(spark, sf01, "price_bars")
+    wide = rows_of_spark(learning.direction_features(bars))
+    monkeypatch.setattr(trailing, "BLOCK_ROWS", 97)
+    assert rows_of_spark(learning.direction_features(bars)) == wide
