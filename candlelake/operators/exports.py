@@ -43,19 +43,26 @@ def board_export(board: DataFrame) -> DataFrame:
 
 
 def board_document(exported: DataFrame) -> DataFrame:
-    """One row holding the JSON document ``{stocks: [rows by board_rank], count}``.
+    """Lines of the JSON document ``{stocks: [rows by board_rank], count}``.
 
-    The board has one row per instrument, so the document is as large as the
-    instrument table, not the price history.
+    One line per board row, plus an opening and a closing line, in column
+    ``value`` and ordered by ``line``. Written with :func:`write_document`,
+    the part files concatenated in name order are the document; no task or
+    group ever holds the whole board.
     """
-    row = F.struct(*[F.col(c) for c in exported.columns])
-    doc = exported.agg(
-        F.array_sort(
-            F.collect_list(row), lambda a, b: (a["board_rank"] - b["board_rank"]).cast("int")
-        ).alias("stocks"),
-        F.count(F.lit(1)).alias("count"),
-    )
-    return doc.select(F.to_json(F.struct("stocks", "count"), JSON_OPTIONS).alias("value"))
+    count = exported.agg(F.count(F.lit(1))).first()[0]
+    row = F.to_json(F.struct(*[F.col(c) for c in exported.columns]), JSON_OPTIONS)
+    sep = F.when(F.col("board_rank") < F.lit(count), F.lit(",")).otherwise(F.lit(""))
+    body = exported.select(F.col("board_rank").cast("bigint").alias("line"), F.concat(row, sep).alias("value"))
+    spark = exported.sparkSession
+    ends = spark.createDataFrame([(0, '{"stocks":['), (count + 1, f'],"count":{count}}}')], "line bigint, value string")
+    return body.unionByName(ends)
+
+
+def write_document(lines: DataFrame, path: str) -> str:
+    """Write document lines in order; the part files in name order form the document."""
+    lines.orderBy("line").select("value").write.mode("errorifexists").text(path)
+    return path
 
 
 def board_summary(exported: DataFrame) -> DataFrame:

@@ -50,12 +50,13 @@ def board_export(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
     Below ``out_dir`` (default: a new folder below the session's shared
     folder) the rows go to ``rows`` as Parquet and the document
-    ``{stocks: [...], count}`` to ``document`` as one line of JSON text.
+    ``{stocks: [...], count}`` to ``document`` as text, one board row per line;
+    its part files concatenated in name order are the document.
     """
     target = out_dir or new_run_dir(spark, "board_export")
     rows = write_new(_exported(spark, base_dir), f"{target}/rows")
     exported = spark.read.parquet(rows)
-    exports.board_document(exported).write.mode("errorifexists").text(f"{target}/document")
+    exports.write_document(exports.board_document(exported), f"{target}/document")
     return exported
 
 
