@@ -2,8 +2,8 @@
 
 A load reads the stored tables and the feed from ``base_dir`` (or the stored
 tables from ``stored_dir``) and writes every output to a new folder: the
-instrument table first, then the accepted and quarantined feed rows, the
-price table and the load report. Inputs are never overwritten, so a failed
+instrument table first, then the parsed feed rows, the batch verdicts and
+the quarantined rows, the price table and the load report. Inputs are never overwritten, so a failed
 load leaves the previous tables intact and a rerun starts over cleanly.
 """
 
