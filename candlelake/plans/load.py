@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from candlelake import schemas
 from candlelake.operators import feed, instruments, merge, quality
 from candlelake.plans.common import newest_landing, table
-from candlelake.session import new_run_dir
+from candlelake.session import ensure_checkpoint_dir, new_run_dir
 from candlelake.sources.tables import (
     ensure_table,
     read_parquet,
@@ -54,7 +54,14 @@ def _normalized(spark, base_dir):
 
 
 def _flagged(spark, base_dir):
-    return feed.flag_batches(feed_lookback(spark, base_dir), table(spark, base_dir, "watchlist"))
+    """Configured feed rows with their batch verdict, parsing the feed once.
+
+    The verdicts and the rows both read the parsed rows, so those are
+    checkpointed to the shared folder first instead of being parsed twice.
+    """
+    ensure_checkpoint_dir(spark)
+    listed = feed.listed_rows(feed_lookback(spark, base_dir), table(spark, base_dir, "watchlist")).checkpoint()
+    return feed.flag_rows(listed, feed.batch_status(listed))
 
 
 def load_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
