@@ -82,7 +82,9 @@ def with_price(df, text: str, out: str, invalid: str):
 def with_volume(df, text: str, out: str, invalid: str):
     """Add BIGINT column ``out``, the number in ``text`` truncated toward zero, and ``invalid``."""
     t = F.col(text)
-    df = df.withColumn(out, F.when(~is_missing(t), to_double(t).try_cast("bigint")))
+    x = to_double(t)
+    in_range = (x >= F.lit(-(2.0**63))) & (x < F.lit(2.0**63))
+    df = df.withColumn(out, F.when(~is_missing(t) & in_range, x.try_cast("bigint")))
     return df.withColumn(invalid, ~is_missing(t) & F.col(out).isNull())
 
 

@@ -162,7 +162,7 @@ def _normalize_sql() -> str:
         cols.append(f"CASE WHEN NOT {_missing_sql(src)} THEN {_price_sql(src)} END AS {dst}")
         bad.append(f"(NOT {_missing_sql(src)} AND {_price_sql(src)} IS NULL)")
     vx = f"CASE WHEN regexp_full_match(trim(Volume), '{_NUMBER_RE}') THEN TRY_CAST(trim(Volume) AS DOUBLE) END"
-    vol = f"CASE WHEN abs({vx}) < 9.2e18 THEN CAST(trunc({vx}) AS BIGINT) END"
+    vol = f"CASE WHEN {vx} >= -9223372036854775808.0 AND {vx} < 9223372036854775808.0 THEN CAST(trunc({vx}) AS BIGINT) END"
     cols.append(f"CASE WHEN NOT {_missing_sql('Volume')} THEN {vol} END AS volume")
     bad.append(f"(NOT {_missing_sql('Volume')} AND ({vol}) IS NULL)")
     date = f"CASE WHEN regexp_full_match(trim(Date), '{_DATE_RE}') THEN TRY_CAST(substr(trim(Date), 1, 10) AS DATE) END"

@@ -123,9 +123,14 @@ def test_dates(spark, text, expected):
 
 def test_volume_truncates_toward_zero(spark):
     rows = feed.feed_normalize(
-        _feed(spark, [("2024-01-02", None, None, None, None, v) for v in ["12.9", "-12.9", "71400.0", "1e19", "inf"]])
+        _feed(
+            spark,
+            [("2024-01-02", None, None, None, None, v) for v in ["12.9", "-12.9", "71400.0", "1e19", "inf", "9223372036854775808"]],
+        )
     ).orderBy("seq").collect()
-    assert [(r.volume, r.bad) for r in rows] == [(12, False), (-12, False), (71400, False), (None, True), (None, True)]
+    assert [(r.volume, r.bad) for r in rows] == [
+        (12, False), (-12, False), (71400, False), (None, True), (None, True), (None, True)
+    ]
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
