@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm import decontamination, exact_dedup, language, line_dedup, near_dedup, packing, token_store
+from candlelake.llm import decontamination, exact_dedup, language, line_dedup, lm_scoring, near_dedup, packing, token_store, toxicity
 from candlelake.session import new_run_dir
 from candlelake.sources.tables import table_path
 
@@ -34,6 +34,21 @@ def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return line_dedup.dedup_lines(_table(spark, base_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, base_dir: str, held_out: int = 0) -> DataFrame:
+    """The toxicity of every document, learned from labels without the fifth of documents that is held out."""
+    docs = _table(spark, base_dir, "documents")
+    labels = _table(spark, base_dir, "labels").select("doc_id", "toxic").where(_fold(5) != held_out)
+    found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs.join(labels, "doc_id")))
+    return found.select("doc_id", (_fold(5) == held_out).alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much closer every document is to those labelled as good than to the whole corpus."""
+    docs = _table(spark, base_dir, "documents")
+    good = _table(spark, base_dir, "labels").where("quality = 1")
+    return lm_scoring.score_documents(docs, lm_scoring.fit_models(docs, good))
+
+
 def document_languages(spark: SparkSession, base_dir: str, held_out: int = 2) -> DataFrame:
     """The language of every document, learned without the quarter of documents that is held out."""
     docs = _table(spark, base_dir, "documents").withColumn("_held_out", _fold(4) == held_out)

@@ -7,11 +7,11 @@ sets are one item however often they occur.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.llm.components import connected_components
@@ -19,6 +19,7 @@ from candlelake.llm.words import mix
 from candlelake.session import new_run_dir
 
 _CHUNK = 1 << 16
+_BLOCK = 1024
 
 
 def hash_functions(count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,63 +59,136 @@ def band_keys(minima: np.ndarray, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _shared_buckets(banded: DataFrame) -> DataFrame:
-    """``key`` and ``id`` of the items in band buckets that hold at least two different items."""
-    rows = banded.select(F.explode("keys").alias("key"), "id")
-    shared = rows.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least <> most")
-    return rows.join(shared.select("key"), "key").distinct()
+class SetTest:
+    """Whether two sets are similar: by their signatures first, if there are any, then exactly.
 
+    ``to_set`` makes the sorted distinct elements of an item's stored facts. Sets
+    are similar when 100 times the intersection is at least ``percent`` times the
+    union. Signatures may fall short of that share by ``margin``.
+    """
 
-def _pairs_to_test(members: DataFrame, pivots_each: int) -> tuple[DataFrame, DataFrame]:
-    """Pivots of every bucket with several components, and their pairs with the bucket's other components.
+    def __init__(self, to_set: Callable[[bytes], np.ndarray], percent: int, margin: float | None):
+        self.to_set, self.percent = to_set, percent
+        self.least_share = None if margin is None else percent / 100 - margin
 
-    Pivots come from the components with the fewest members in the bucket.
-    """
-    parts = members.groupBy("key", "component").agg(F.count("*").alias("n"), F.min("id").alias("pivot"))
-    mixed = parts.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    order = Window.partitionBy("key").orderBy("n", "pivot")
-    ranked = parts.join(mixed.select("key"), "key").withColumn("rank", F.row_number().over(order))
-    pivots = ranked.where(F.col("rank") <= pivots_each).select("key", "pivot", F.col("component").alias("of"))
-    pairs = members.join(pivots, "key").where("component <> of")
-    return pivots, pairs.select(F.greatest("id", "pivot").alias("u"), F.least("id", "pivot").alias("v")).distinct()
+    def maybe(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Which of the ``others``' signatures agree with ``signature`` in enough places."""
+        if self.least_share is None:
+            return np.ones(len(others), dtype=bool)
+        return (others == signature).mean(axis=1) >= self.least_share
 
+    def similar(self, a: np.ndarray, b: np.ndarray) -> bool:
+        """The exact test."""
+        if 100 * min(len(a), len(b)) < self.percent * max(len(a), len(b)):
+            return False
+        shared = len(np.intersect1d(a, b, assume_unique=True))
+        return 100 * shared >= self.percent * (len(a) + len(b) - shared)
 
-def _alike_signatures(least_share: float) -> Callable:
-    """Whether two signatures of 16-bit minima agree in ``least_share`` of their places."""
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype="<u2") for c in ("u_facts", "v_facts"))
-                near = (a == b).reshape(len(batch), -1).mean(axis=1) >= least_share
-                yield batch.select(["u", "v"]).filter(pa.array(near))
+def _shared_buckets(banded: DataFrame) -> DataFrame:
+    """``key`` and ``id`` of the items in band buckets that hold at least two different items."""
+    rows = banded.select(F.explode("keys").alias("key"), "id")
+    shared = rows.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least <> most")
+    return rows.join(shared.select("key"), "key").distinct()
+
 
-    return alike
+def _central_pairs(members: DataFrame) -> DataFrame:
+    """Every member of a bucket with the bucket's most central item, the one that meets most others over all buckets."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"))
+    met = members.join(sizes, "key").groupBy("id").agg(F.sum("n").alias("met"))
+    centres = members.join(met, "id").groupBy("key").agg(F.max(F.struct("met", "id"))["id"].alias("centre"))
+    pairs = members.join(centres, "key").where("id <> centre")
+    return pairs.select(F.greatest("id", "centre").alias("u"), F.least("id", "centre").alias("v")).distinct()
 
 
-def _alike_sets(to_set: Callable[[bytes], np.ndarray], percent: int) -> Callable:
-    """Whether 100 times the intersection of two sets is at least ``percent`` times their union."""
+def _similar_pairs(pairs: DataFrame, items: DataFrame, test: SetTest) -> DataFrame:
+    """The pairs whose items pass the test."""
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = []
-            for a, b in zip(batch.column("u_facts"), batch.column("v_facts")):
-                a, b = to_set(a.as_py()), to_set(b.as_py())
-                shared = 0
-                if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
-                    shared = len(np.intersect1d(a, b, assume_unique=True))
-                near.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            columns = [batch.column(name).to_pylist() for name in ("a_signature", "b_signature", "a_facts", "b_facts")]
+            for a, b, a_facts, b_facts in zip(*columns):
+                alike = test.maybe(np.frombuffer(a, dtype="<u2"), np.frombuffer(b, dtype="<u2")[None])[0]
+                near.append(bool(alike) and test.similar(test.to_set(a_facts), test.to_set(b_facts)))
             if near:
                 yield batch.select(["u", "v"]).filter(pa.array(near))
 
-    return alike
+    for node, side in (("u", "a"), ("v", "b")):
+        own = items.select(F.col("id").alias(node), F.col("signature").alias(f"{side}_signature"), F.col("facts").alias(f"{side}_facts"))
+        pairs = pairs.join(own, node)
+    return pairs.mapInArrow(check, "u long, v long")
 
 
-def _keep_alike(pairs: DataFrame, facts: DataFrame, alike: Callable) -> DataFrame:
-    """The pairs whose items' facts are alike."""
-    both = pairs.join(facts.select(F.col("id").alias("u"), F.col("facts").alias("u_facts")), "u")
-    both = both.join(facts.select(F.col("id").alias("v"), F.col("facts").alias("v_facts")), "v")
-    return both.select("u", "v", "u_facts", "v_facts").mapInArrow(alike, "u long, v long")
+def _blocks_to_test(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of buckets that still hold several components, as blocks that have to be compared.
+
+    Every member outside its bucket's largest component asks (``asks``) all others. Both
+    sides are cut into blocks of about a thousand, and each row goes to every block
+    it has to meet: ``key``, ``block``, ``id``, ``component``, ``asks``, ``outside``.
+    """
+    members = members.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("key").agg(
+        F.sum("n").alias("n"), F.max("n").alias("most"), F.max(F.struct("n", "component"))["component"].alias("largest")
+    )
+    # A bucket of two has had its one pair tested already.
+    mixed = largest.where("n > most AND n > 2").select(
+        "key", "largest", F.ceil(F.col("n") / _BLOCK).alias("rows"), F.ceil((F.col("n") - F.col("most")) / _BLOCK).alias("columns")
+    )
+    members = members.join(mixed, "key").withColumn("outside", F.col("component") != F.col("largest"))
+    place = F.pmod(F.xxhash64("id"), F.col("rows"))
+    asked = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda c: F.struct(place.alias("r"), c.alias("c"), F.lit(False).alias("asks")))
+    column = F.pmod(F.xxhash64("id"), F.col("columns"))
+    asking = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: F.struct(r.alias("r"), column.alias("c"), F.lit(True).alias("asks")))
+    where = F.explode(F.when(F.col("outside"), F.concat(asked, asking)).otherwise(asked))
+    rows = members.select("key", "id", "component", "outside", where.alias("at"))
+    return rows.select("key", F.struct("at.r", "at.c").alias("block"), "id", "component", "outside", "at.asks")
+
+
+def _links_in_blocks(blocks: DataFrame, items: DataFrame, test: SetTest) -> DataFrame:
+    """Links between different components within each block, no more than connect them."""
+
+    def check(rows: list[dict]) -> Iterator[tuple[int, int]]:
+        """Test one block. A pair that met in an earlier band is left to that band's bucket."""
+        asking, others = [x for x in rows if x["asks"]], [x for x in rows if not x["asks"]]
+        if not asking or not others:
+            return
+        joined = {x["component"]: x["component"] for x in rows}
+
+        def top(c: int) -> int:
+            while joined[c] != c:
+                c = joined[c]
+            return c
+
+        keys = np.array([x["keys"] for x in others])
+        signatures = np.stack([np.frombuffer(x["signature"], dtype="<u2") for x in others])
+        sets: dict[int, np.ndarray] = {}
+        for x in asking:
+            band = x["keys"].index(x["key"])
+            near = test.maybe(np.frombuffer(x["signature"], dtype="<u2"), signatures)
+            near &= ~(keys[:, :band] == np.array(x["keys"][:band])).any(axis=1)
+            for k in np.flatnonzero(near).tolist():
+                y = others[k]
+                a, b = top(x["component"]), top(y["component"])
+                if a == b or y["outside"] and y["id"] < x["id"]:  # the other one asks, too
+                    continue
+                for z in (x, y):
+                    if z["id"] not in sets:
+                        sets[z["id"]] = test.to_set(z["facts"])
+                if test.similar(sets[x["id"]], sets[y["id"]]):
+                    joined[a] = b
+                    yield max(x["id"], y["id"]), min(x["id"], y["id"])
+
+    def check_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for at in range(0, len(batch), 500) for row in batch.slice(at, 500).to_pylist())
+        for _, block in groupby(rows, key=lambda x: (x["key"], x["block"]["r"], x["block"]["c"])):
+            links = list(check(list(block)))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["u", "v"])
+
+    dealt = blocks.join(items, "id").repartition("key", "block").sortWithinPartitions("key", "block")
+    return dealt.mapInArrow(check_all, "u long, v long")
 
 
 def similar_groups(
@@ -128,15 +202,15 @@ def similar_groups(
 
     ``banded`` has ``id``, its band ``keys`` and, if ``signature_margin`` is given, its
     ``signature`` of 16-bit minima; it must be a stored table, as it is read
-    several times. ``contents`` returns ``id`` and ``facts`` (binary) of the ids asked for
+    several times. Repeated items may have empty keys. ``contents`` returns ``id`` and ``facts`` (binary) of the ids asked for
     and ``to_set`` makes the sorted set of those facts. Returns ``id`` and
     ``component`` of every item that is linked to a smaller one.
 
-    Every pair of items that share a bucket is either tested or already
-    connected. First each bucket's least item is tested against all others. In buckets that then
-    still hold several components, items of the smallest components are tested
-    against the rest, more of them in each round, until none is left. A large
-    group of near copies therefore costs about one test per item.
+    Any two items that share a bucket are either tested or connected otherwise. First, every
+    item is tested against the most central item of its buckets, which settles most of a
+    large group of near copies at one test per item. Where a bucket then still holds several
+    components, the items outside the largest are compared with the others in blocks, and only
+    links that join components leave a task.
     """
     spark = banded.sparkSession
     base = new_run_dir(spark, "similarity")
@@ -145,33 +219,16 @@ def similar_groups(
         frame.write.parquet(f"{base}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{base}/{name}")
 
+    test = SetTest(to_set, percent, signature_margin)
     members = stored(_shared_buckets(banded), "members")
     wanted = stored(members.select("id").distinct(), "wanted")
-    facts = stored(contents(wanted).dropDuplicates(["id"]), "facts")
-    signatures = None
-    if signature_margin is not None:
-        known = banded.join(wanted, "id", "left_semi").select("id", F.col("signature").alias("facts"))
-        signatures = stored(known.dropDuplicates(["id"]), "signatures")
-    members = members.withColumn("component", F.col("id"))
-    links: list[DataFrame] = []
-    found, number = None, 0
-    while True:
-        pivots, pairs = _pairs_to_test(members, 4**number)
-        pivots, pairs = stored(pivots, f"pivots-{number}"), stored(pairs, f"pairs-{number}")
-        if pairs.isEmpty():
-            break
-        if signatures is not None:
-            pairs = _keep_alike(pairs, signatures, _alike_signatures(percent / 100 - signature_margin))
-        links.append(stored(_keep_alike(pairs, facts, _alike_sets(to_set, percent)), f"links-{number}"))
-        if not links[-1].isEmpty():
-            found = connected_components(reduce(DataFrame.unionByName, links))
-        members = members.select("key", "id").join(pivots, ["key"], "left_semi")  # other buckets are done
-        members = members.join(pivots.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti")
-        if found is not None:
-            members = members.join(found, "id", "left")
-            members = members.select("key", "id", F.coalesce("component", "id").alias("component"))
-        else:
-            members = members.withColumn("component", F.col("id"))
-        number += 1
-        members = stored(members, f"members-{number}")
-    return found if found is not None else spark.createDataFrame([], "id long, component long")
+    signature = F.lit(b"") if signature_margin is None else F.col("signature")
+    known = banded.where("size(keys) > 0").join(wanted, "id", "left_semi").select("id", "keys", signature.alias("signature"))
+    items = stored(known.dropDuplicates(["id"]).join(contents(wanted).dropDuplicates(["id"]), "id"), "items")
+
+    links = stored(_similar_pairs(_central_pairs(members), items, test), "central-links")
+    found = connected_components(links)
+    more = stored(_links_in_blocks(_blocks_to_test(members, found), items, test), "block-links")
+    if more.isEmpty():
+        return found
+    return connected_components(found.select(F.col("id").alias("u"), F.col("component").alias("v")).unionByName(more))
