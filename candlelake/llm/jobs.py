@@ -46,7 +46,7 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much closer every document is to those labelled as good than to the whole corpus."""
     docs = _table(spark, base_dir, "documents")
     good = _table(spark, base_dir, "labels").where("quality = 1")
-    return lm_scoring.score_documents(docs, lm_scoring.fit_models(docs, good))
+    return lm_scoring.score_documents(docs, good)
 
 
 def document_languages(spark: SparkSession, base_dir: str, held_out: int = 2) -> DataFrame:

@@ -19,6 +19,7 @@ from candlelake.llm.words import VISIBLE, find_words, mix
 from candlelake.session import new_run_dir
 
 _START = np.uint64(0x5EED)
+_STRENGTH = 10.0
 _COUNTS = "gram int, bucket long, background long, target long"
 
 
@@ -39,20 +40,28 @@ class ModelPair:
     words: np.ndarray
     bigrams: np.ndarray
 
-    def losses(self, hashes: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Per word, its loss under the background and the target model.
+    def mean_losses(self, hashes: np.ndarray, in_target: bool) -> np.ndarray:
+        """Mean loss per word of one text under the background and the target model.
 
-        A word's probability is its share of all words with one added to every bucket;
-        the bigram's share among the words after its first word is mixed in by how often that word came.
+        The text's own counts are taken off first, so no text is scored by a model that has seen it. The
+        background's counts are scaled to the target's size, so both models are smoothed to the same degree.
+        A word's probability is its share of all words with one added to every bucket; the bigram's
+        share among the words after its first one is mixed in by how often that word came.
         """
-        word, bigram = _buckets(hashes, limits, self.bits)
-        size = 1 << self.bits
-        alone = (self.words[word] + 1.0) / (self.words.sum(axis=0) + size)
-        context = np.zeros_like(alone)
-        context[1:] = self.words[word[:-1]]
-        context[limits[:-1][limits[:-1] < limits[1:]]] = 0
-        strength = 10.0
-        return -np.log((np.minimum(self.bigrams[bigram], context) + strength * alone) / (context + strength))
+        word, bigram = _buckets(hashes, np.array([0, len(hashes)]), self.bits)
+        own = np.array([1.0, float(in_target)])
+        total = np.maximum(self.words_total - len(word) * own, 1.0)
+        scale = np.array([total[1] / total[0], 1.0])
+        counts = []
+        for table, bucket in ((self.words, word), (self.bigrams, bigram)):
+            _, places, repeats = np.unique(bucket, return_inverse=True, return_counts=True)
+            counts.append(np.maximum(table[bucket] - repeats[places][:, None] * own, 0) * scale)
+        before = np.vstack([np.zeros((1, 2)), counts[0][:-1]])
+        alone = (counts[0] + 1.0) / (total * scale + (1 << self.bits))
+        return -np.log((np.minimum(counts[1], before) + _STRENGTH * alone) / (before + _STRENGTH)).mean(axis=0)
+
+    def __post_init__(self):
+        self.words_total = self.words.sum(axis=0, dtype=np.float64)
 
 
 def _count_grams(texts: DataFrame, bits: int) -> DataFrame:
@@ -78,15 +87,20 @@ def _count_grams(texts: DataFrame, bits: int) -> DataFrame:
     return counts.groupBy("gram", "bucket").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
 
 
+def _with_target(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and whether the document belongs to ``target``."""
+    chosen = target.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(chosen, "doc_id", "left")
+    return texts.withColumn("target", F.coalesce("target", F.lit(False)))
+
+
 def fit_models(docs: DataFrame, target: DataFrame, bits: int = 20) -> ModelPair:
     """Count the words and bigrams of all documents, and of those whose ``doc_id`` is in ``target``.
 
     Every text counts whole. A model has 2^``bits`` buckets for words and as many for
     bigrams, so what the driver receives and broadcasts has a fixed size: 32 MB at 20 bits.
     """
-    chosen = target.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(chosen, "doc_id", "left")
-    counts = _count_grams(texts.select("text", F.coalesce("target", F.lit(False)).alias("target")), bits)
+    counts = _count_grams(_with_target(docs, target).select("text", "target"), bits)
     path = new_run_dir(docs.sparkSession, "ngram-counts")
     counts.write.parquet(path)
     tables = np.zeros((2, 1 << bits, 2))
@@ -97,30 +111,30 @@ def fit_models(docs: DataFrame, target: DataFrame, bits: int = 20) -> ModelPair:
     return ModelPair(bits, tables[0].astype(np.float32), tables[1].astype(np.float32))
 
 
-def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
-    """How much better the target model predicts each whole document than the background model does.
+def score_documents(docs: DataFrame, target: DataFrame, bits: int = 20) -> DataFrame:
+    """How much better a model of the ``target`` documents predicts each document than a model of all does.
 
-    Needs ``doc_id`` and ``text``; other columns are ignored. Returns one row per
-    input row: ``doc_id``, ``n_words``, ``target_loss`` and ``background_loss`` (mean nats per word)
-    and ``score``, the background's loss minus the target's: the higher, the closer to the
-    target. A NULL text or one without words has NULL losses and score 0.
+    Needs ``doc_id`` and ``text`` of ``docs`` and ``doc_id`` of ``target``; other columns are
+    ignored. Returns one row per input row: ``doc_id``, ``n_words``, ``target_loss`` and
+    ``background_loss`` (mean nats per word) and ``score``, the background's loss minus the
+    target's: the higher, the closer to the target. A NULL text or one without words has NULL losses and score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = docs.sparkSession.sparkContext.broadcast(fit_models(docs, target, bits))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = shared.value
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
                 words = find_words(batch.column(1), VISIBLE)
-                sums = np.zeros((len(words.hashes) + 1, 2))
-                if len(words.hashes):
-                    np.cumsum(shared.value.losses(words.hashes, words.limits), axis=0, out=sums[1:])
-                sizes = np.diff(words.limits)
-                means = (sums[words.limits[1:]] - sums[words.limits[:-1]]) / np.maximum(sizes, 1)[:, None]
-                empty = sizes == 0
+                sizes, losses = np.diff(words.limits), np.zeros((len(batch), 2))
+                for k, in_target in enumerate(batch.column(2).to_pylist()):
+                    if sizes[k]:
+                        losses[k] = models.mean_losses(words.hashes[words.limits[k] : words.limits[k + 1]], in_target)
                 columns = [batch.column(0), pa.array(sizes, pa.int64())]
-                columns += [pa.array(means[:, 1], mask=empty), pa.array(means[:, 0], mask=empty), pa.array(means[:, 0] - means[:, 1])]
+                columns += [pa.array(losses[:, k], mask=sizes == 0) for k in (1, 0)]
+                columns.append(pa.array(losses[:, 0] - losses[:, 1]))
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
     kinds = "doc_id long, n_words long, target_loss double, background_loss double, score double"
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, kinds)
+    return _with_target(docs, target).mapInArrow(score, kinds)

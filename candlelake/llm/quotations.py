@@ -20,33 +20,29 @@ def _content_hash(text: Column) -> Column:
     return F.sha2(F.regexp_replace(F.lower(text), r"\s+", ""), 256)
 
 
-def _levels(text: Column) -> Column:
-    """The text of every quote level from 0 on, quotation marks removed."""
-    lines = F.transform(
+def _lines(text: Column) -> Column:
+    """The lines of a text with their quote ``level`` (0: own text), quotation marks removed."""
+    level = lambda line: F.length(F.regexp_replace(F.regexp_substr(line, F.lit(_MARKS)), "[^>]", ""))
+    return F.transform(
         F.split(text, "\r?\n", -1),
         lambda line: F.struct(
-            F.length(F.regexp_replace(F.regexp_substr(line, F.lit(_MARKS)), "[^>]", "")).alias("level"),
-            F.regexp_replace(line, _MARKS + "[ \t]?", "").alias("text"),
-        ),
-    )
-    lines = F.transform(lines, lambda x: F.struct(F.coalesce(x["level"], F.lit(0)).alias("level"), x["text"].alias("text")))
-    deepest = F.array_max(F.transform(lines, lambda x: x["level"]))
-    return F.transform(
-        F.sequence(F.lit(0), deepest),
-        lambda level: F.trim(
-            F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["text"]), "\n")
+            F.coalesce(level(line), F.lit(0)).alias("level"), F.regexp_replace(line, _MARKS + "[ \t]?", "").alias("text")
         ),
     )
 
 
 def parse_quotations(messages: DataFrame) -> DataFrame:
-    """``message_id``, ``sent_at``, ``body`` (the own text), ``quoted`` (the text of each quote level) of all messages."""
-    levels = messages.select("message_id", "sent_at", _levels(F.coalesce("text", F.lit(""))).alias("levels"))
-    return levels.select(
+    """``message_id``, ``sent_at``, ``body`` (the own text) and ``quoted`` (the text of each quote level) of all messages."""
+    lines = messages.select("message_id", "sent_at", _lines(F.coalesce("text", F.lit(""))).alias("lines"))
+    deepest = F.array_max(F.transform("lines", lambda x: x["level"]))
+    of_level = lambda level: F.transform(F.filter("lines", lambda x: x["level"] == level), lambda x: x["text"])
+    return lines.select(
         "message_id",
         "sent_at",
-        F.get("levels", F.lit(0)).alias("body"),
-        F.slice("levels", 2, F.greatest(F.size("levels") - 1, F.lit(0))).alias("quoted"),
+        F.trim(F.array_join(of_level(F.lit(0)), "\n")).alias("body"),
+        F.when(deepest > 0, F.transform(F.sequence(F.lit(1), deepest), lambda k: F.trim(F.array_join(of_level(k), "\n"))))
+        .otherwise(F.array().cast("array<string>"))
+        .alias("quoted"),
     )
 
 

@@ -8,14 +8,19 @@ the most likely spelling under a character language model. The restored words ar
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.session import new_run_dir
+
+T = TypeVar("T")
+
 #: Letters that a digit or sign can stand for.
 LOOKALIKES = {
     "0": "o",
@@ -39,8 +44,6 @@ LOOKALIKES = {
 }
 _SIGNS = re.escape("".join(LOOKALIKES))
 _LETTER = r"[^\W\d_]"
-_SPACED = re.compile(rf"(?<!\S)(?:(?:{_LETTER}|[{_SIGNS}])[ ._\-]){{2,}}(?:{_LETTER}|[{_SIGNS}])(?!\S)")
-_TOKEN = re.compile(r"\S+")
 _PLAIN = re.compile(rf"{_LETTER}+")
 _DISGUISED = re.compile(rf"(?=.*{_LETTER})(?:.*{_LETTER}[._\-]?[{_SIGNS}]|.*[{_SIGNS}]{_LETTER}|.*({_LETTER})\1\1|(?:{_LETTER}[._\-]){{2}})")
 _EDGES = ".,;:?!\"'()[]{}<>|-_*"
@@ -97,25 +100,48 @@ class SpellingModel:
         return restored
 
 
-def restored_words(text: str | None, spelling: SpellingModel) -> set[str]:
-    """The distinct lower-case words of a text; disguised ones count as they stand and as restored."""
-    text = (text or "").lower()
-    found = set()
-    for token in set(text.split()):
-        word = token.strip(_EDGES)
-        if word:
-            found.add(word)
-        if not _PLAIN.fullmatch(word) and _DISGUISED.match(token) or _DISGUISED.match(word):
-            found.add(spelling.restore(token.strip(".,;:?\"'")).strip())
-    for match in _SPACED.finditer(text):
-        found.add(spelling.restore(re.sub(r"[ ._\-]", "", match[0])))
-    found.discard("")
-    return found
+def token_words(token: str, spelling: SpellingModel) -> set[str]:
+    """The words that a lower-case token can be read as: as it stands and, if disguised, restored."""
+    word = token.strip(_EDGES)
+    words = {word}
+    if not _PLAIN.fullmatch(word) and _DISGUISED.match(token) or _DISGUISED.match(word):
+        words.add(spelling.restore(token.strip(".,;:?\"'")).strip())
+    return words - {""}
+
+
+def spaced_words(tokens: list[str]) -> Iterator[str]:
+    """What runs of three or more single characters spell."""
+    single = [k for k, token in enumerate(tokens) if len(token) == 1]
+    start = 0
+    for k in range(1, len(single) + 1):
+        if k == len(single) or single[k] != single[k - 1] + 1:
+            if k - start >= 3:
+                yield "".join(tokens[single[start] : single[k - 1] + 1])
+            start = k
+
+
+class FeatureReader:
+    """The features of texts: words and their beginnings of four to six letters (written ``abcd*``).
+
+    What a token yields is remembered for a bounded number of tokens.
+    """
 
+    def __init__(self, spelling: SpellingModel, telling: Callable[[set[str]], T], remembered: int = 300_000):
+        self.spelling, self.telling, self.remembered = spelling, telling, remembered
+        self.known: dict[str, T] = {}
 
-def _features(words: set[str]) -> set[str]:
-    """Whole words and their beginnings of four to six letters (written ``abcd*``)."""
-    return words | {f"{w[:n]}*" for w in words for n in (4, 5, 6) if len(w) > n}
+    def read(self, text: str | None) -> Iterator[T]:
+        """``telling`` of the features of every distinct token of ``text``."""
+        tokens = (text or "").lower().split()
+        if len(self.known) > self.remembered:
+            self.known.clear()
+        for token in {*tokens, *spaced_words(tokens)}:
+            found = self.known.get(token)
+            if found is None:
+                words = token_words(token, self.spelling)
+                features = words | {f"{w[:n]}*" for w in words for n in (4, 5, 6) if len(w) > n}
+                found = self.known[token] = self.telling(features)
+            yield found
 
 
 def fit_spelling(texts: DataFrame) -> SpellingModel:
@@ -145,38 +171,38 @@ def fit_spelling(texts: DataFrame) -> SpellingModel:
 
 @dataclass
 class ToxicityModel:
-    """How likely a text is toxic given each telling word, and without any."""
+    """A decision list: the most telling feature of a text decides.
+
+    ``ranks`` orders the features by how much they tell, ``shares`` says how likely
+    a text is toxic in which a feature is the first of them; texts without any have the ``base`` score.
+    """
 
     spelling: SpellingModel
-    evidence: dict[str, float]
+    ranks: dict[str, int]
+    shares: dict[int, float]
     base: float
 
-    def score(self, text: str | None) -> float:
-        """The probability that at least one telling word means what it usually does."""
-        clean = 1 - self.base
-        for word in restored_words(text, self.spelling):
-            for feature in _features({word}):
-                clean *= 1 - self.evidence.get(feature, 0.0)
-        return 1 - clean
+    def reader(self) -> FeatureReader:
+        """Reads the rank of each token's most telling feature."""
+        none = len(self.ranks)
+        return FeatureReader(self.spelling, lambda features: min((self.ranks.get(f, none) for f in features), default=none))
 
+    def first(self, reader: FeatureReader, text: str | None) -> int:
+        """The rank of the text's most telling feature."""
+        return min(reader.read(text), default=len(self.ranks))
 
-def fit_toxicity(labelled: DataFrame, most_words: int = 100_000) -> ToxicityModel:
-    """Learn telling words from ``text`` and ``toxic`` (0 or 1) of all labelled rows.
 
-    A word or word beginning tells when it comes in toxic texts more often
-    than chance allows among all words counted, and most texts with it are toxic. The
-    ``most_words`` most frequent such words are kept, which bounds the model.
-    """
-    rows = labelled.where("toxic IS NOT NULL").select(F.col("toxic").cast("int").alias("toxic"), F.col("text").cast("string"))
-    spelling = fit_spelling(rows)
+def _count_features(rows: DataFrame, spelling: SpellingModel) -> DataFrame:
+    """In how many texts, and in how many toxic ones, each feature comes."""
     shared = rows.sparkSession.sparkContext.broadcast(spelling)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = FeatureReader(shared.value, tuple)
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 totals: dict[str, list[int]] = {}
                 for toxic, text in zip(*(column.to_pylist() for column in whole.slice(at, 1000).columns)):
-                    for feature in _features(restored_words(text, shared.value)):
+                    for feature in set().union(*reader.read(text)):
                         seen = totals.setdefault(feature, [0, 0])
                         seen[0] += 1
                         seen[1] += toxic
@@ -184,12 +210,42 @@ def fit_toxicity(labelled: DataFrame, most_words: int = 100_000) -> ToxicityMode
                 yield pa.RecordBatch.from_arrays(columns, names=["feature", "n", "n_toxic"])
 
     counts = rows.mapInArrow(count, "feature string, n long, n_toxic long").groupBy("feature")
-    counts = counts.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).persist()
+    return counts.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+
+
+def _count_firsts(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """In how many texts, and in how many toxic ones, each feature is the most telling one."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        reader = model.reader()
+        for batch in batches:
+            firsts = [model.first(reader, text.as_py()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([pa.array(firsts, pa.int64()), batch.column(0)], names=["first", "toxic"])
+
+    firsts = rows.mapInArrow(count, "first long, toxic int").groupBy("first")
+    return firsts.agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
+
+
+def fit_toxicity(labelled: DataFrame, most_features: int = 100_000) -> ToxicityModel:
+    """Learn telling words from ``text`` and ``toxic`` (0 or 1) of all labelled rows.
+
+    A word or word beginning tells when it comes in toxic texts more often
+    than chance allows among all features counted, and most texts with it are toxic. The
+    ``most_features`` that come in most toxic texts are kept, which bounds the model.
+    """
+    spark = labelled.sparkSession
+    rows = labelled.where("toxic IS NOT NULL").select(F.col("toxic").cast("int").alias("toxic"), F.col("text").cast("string"))
+    path = new_run_dir(spark, "toxicity")
+    rows.write.parquet(f"{path}/labelled")
+    rows = spark.read.schema("toxic int, text string").parquet(f"{path}/labelled")
+    spelling = fit_spelling(rows)
+    _count_features(rows, spelling).write.parquet(f"{path}/features")
+    counts = spark.read.schema("feature string, n long, n_toxic long").parquet(f"{path}/features")
     total = counts.agg(F.count("*"), F.sum("n"), F.sum("n_toxic")).first()
-    labels = rows.agg(F.count("*"), F.sum("toxic")).first()
-    if not total[2] or total[1] == total[2]:  # nothing to tell apart
-        counts.unpersist()
-        return ToxicityModel(spelling, {}, (labels[1] or 0) / labels[0] if labels[0] else 0.0)
+    if not total[2] or total[1] == total[2]:  # one kind of label only: nothing to tell apart
+        return ToxicityModel(spelling, {}, {}, 1.0 if total[2] else 0.0)
     usual = total[2] / total[1]
     share = F.col("n_toxic") / F.col("n")
     # Chernoff's bound on seeing so large a share by chance, for all features at once.
@@ -197,10 +253,15 @@ def fit_toxicity(labelled: DataFrame, most_words: int = 100_000) -> ToxicityMode
         share < 1, (F.col("n") - F.col("n_toxic")) * F.log((1 - share) / (1 - usual))
     ).otherwise(0.0)
     telling = counts.where((share > 0.5) & (surprise > float(np.log(total[0] / 0.05))))
-    chosen = telling.orderBy(F.desc("n_toxic"), "feature").limit(most_words).toPandas()
-    counts.unpersist()
-    evidence = (chosen["n_toxic"] + usual) / (chosen["n"] + 1)
-    return ToxicityModel(spelling, dict(zip(chosen["feature"], evidence)), 0.01)
+    chosen = telling.orderBy(F.desc("n_toxic"), "feature").limit(most_features).toPandas()
+    chosen["share"] = (chosen["n_toxic"] + usual) / (chosen["n"] + 1)
+    chosen = chosen.sort_values(["share", "feature"], ascending=[False, True])
+    model = ToxicityModel(spelling, {f: k for k, f in enumerate(chosen["feature"])}, {}, 0.0)
+    firsts = _count_firsts(rows, model).toPandas()
+    shares = dict(zip(firsts["first"], (firsts["n_toxic"] + usual) / (firsts["n"] + 1)))
+    model.base = float(shares.pop(len(model.ranks), usual))
+    model.shares = shares
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -212,9 +273,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        reader = model.reader()
         for batch in batches:
-            scores = np.array([shared.value.score(text.as_py()) for text in batch.column(1)])
-            columns = [batch.column(0), pa.array(scores, pa.float64()), pa.array((scores >= 0.5).astype(np.int32))]
+            firsts = [model.first(reader, text.as_py()) for text in batch.column(1)]
+            scores = np.array([model.shares.get(k, model.base) for k in firsts], dtype=float)
+            columns = [batch.column(0), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score", "predicted"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
