@@ -38,7 +38,9 @@ def toxicity_scores(spark: SparkSession, base_dir: str, held_out: int = 0) -> Da
     """The toxicity of every document, learned from labels without the fifth of documents that is held out."""
     docs = _table(spark, base_dir, "documents")
     labels = _table(spark, base_dir, "labels").select("doc_id", "toxic").where(_fold(5) != held_out)
-    found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs.join(labels, "doc_id")))
+    # A merge join is what large tables get in any case, and the filter spares the shuffle a fifth of the texts.
+    labelled = docs.where(_fold(5) != held_out).join(labels.hint("merge"), "doc_id")
+    found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(labelled.select("text", "toxic")))
     return found.select("doc_id", (_fold(5) == held_out).alias("held_out"), "score", "predicted")
 
 

@@ -90,7 +90,7 @@ def _count_grams(texts: DataFrame, bits: int) -> DataFrame:
 def _with_target(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and whether the document belongs to ``target``."""
     chosen = target.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(chosen, "doc_id", "left")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(chosen.hint("merge"), "doc_id", "left")
     return texts.withColumn("target", F.coalesce("target", F.lit(False)))
 
 
