@@ -16,6 +16,8 @@ from candlelake.llm.words import byte_table, find_words, mix
 UNDETERMINED = "und"
 _GRAM = 3
 _BUCKET_BITS = 15
+#: Documents handled at once, which bounds a task's memory.
+_SLICE = 50
 _LETTER = re.compile(r"[^\W\d_]")
 #: Letters of words: a-z after lower-casing, and every non-ASCII character.
 _LETTERS = byte_table(lambda b: 0x61 <= b <= 0x7A or b >= 0x80)
@@ -83,7 +85,7 @@ def fit_languages(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in (whole.slice(at, _SLICE) for whole in batches for at in range(0, len(whole), _SLICE)):
             buckets, begins, limits = _word_grams(batch.column(1))
             for k, lang in enumerate(batch.column(0).to_pylist()):
                 own = buckets[begins[limits[k]] : begins[limits[k + 1]]]
@@ -118,8 +120,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for whole in batches:
-            for at in range(0, len(whole), 200):
-                batch = whole.slice(at, 200)
+            for at in range(0, len(whole), _SLICE):
+                batch = whole.slice(at, _SLICE)
                 buckets, begins, limits = _word_grams(batch.column(1))
                 likely = np.zeros((len(begins) - 1, len(model.languages)))
                 for k in range(len(model.languages) if len(likely) else 0):

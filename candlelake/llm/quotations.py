@@ -60,18 +60,29 @@ def _roots(parents: DataFrame, base: str) -> DataFrame:
     ``parents`` has ``message_id`` and ``parent_id``; a parent was sent before its replies, so there are no cycles.
     """
     spark = parents.sparkSession
-    now = parents.select("message_id", F.coalesce("parent_id", "message_id").alias("up"))
-    now = now.withColumn("depth", F.when(F.col("up") == F.col("message_id"), 0).otherwise(1).cast("long"))
+    first = F.col("parent_id").isNull()
+    now = parents.select(
+        "message_id",
+        F.coalesce("parent_id", "message_id").alias("up"),
+        F.when(first, 0).otherwise(1).cast("long").alias("depth"),
+        first.alias("done"),
+    )
     number = 0
     while True:
         now.write.parquet(f"{base}/roots-{number}")
-        now = spark.read.schema("message_id long, up long, depth long").parquet(f"{base}/roots-{number}")
-        # Only messages that are not first themselves are looked up, so a popular first message attracts no rows.
-        above = now.where("depth > 0").select(F.col("message_id").alias("up"), F.col("up").alias("top"), F.col("depth").alias("more"))
-        moved = now.join(above, "up", "left")
-        if moved.where("more IS NOT NULL").isEmpty():
+        now = spark.read.schema("message_id long, up long, depth long, done boolean").parquet(f"{base}/roots-{number}")
+        open_ones = now.where("NOT done").select("message_id", "up", "depth")
+        if open_ones.isEmpty():
             return now.select("message_id", F.col("up").alias("conversation_id"), "depth")
-        now = moved.select("message_id", F.coalesce("top", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+        # First messages are not looked up, so a popular one attracts no rows.
+        above = now.where("depth > 0").select(F.col("message_id").alias("up"), F.col("up").alias("top"), F.col("depth").alias("more"))
+        moved = open_ones.join(above, "up", "left").select(
+            "message_id",
+            F.coalesce("top", "up").alias("up"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("more").isNull().alias("done"),
+        )
+        now = now.where("done").unionByName(moved)
         number += 1
 
 

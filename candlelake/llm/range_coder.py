@@ -178,7 +178,7 @@ def _decode_lanes(codes: list[np.ndarray], steps: int, distinct: int) -> np.ndar
     for step in range(steps):
         model.predict()
         unit = size >> _TOTAL_BITS
-        now = model.find(np.minimum(value // unit, _TOTAL - 1))
+        now = model.find(np.clip(value // unit, 0, _TOTAL - 1))  # a damaged code can lie outside
         start, share = model.share(now)
         value -= unit * start
         size = unit * share
