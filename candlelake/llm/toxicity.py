@@ -110,13 +110,17 @@ def token_words(token: str, spelling: SpellingModel) -> set[str]:
 
 
 def spaced_words(tokens: list[str]) -> Iterator[str]:
-    """What runs of three or more single characters spell."""
+    """What runs of three or more single characters spell.
+
+    The first or last character may be a word of its own, so each run is also read without it.
+    """
     single = [k for k, token in enumerate(tokens) if len(token) == 1]
     start = 0
     for k in range(1, len(single) + 1):
         if k == len(single) or single[k] != single[k - 1] + 1:
             if k - start >= 3:
-                yield "".join(tokens[single[start] : single[k - 1] + 1])
+                word = "".join(tokens[single[start] : single[k - 1] + 1])
+                yield from (word, word[1:], word[:-1])
             start = k
 
 
