@@ -12,10 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A calendar date, optionally followed by a time of day that is dropped.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 # Prices must stay below this many cents (1e10 won) to fit DECIMAL(12,2).
 MAX_CENTS = 1e12
@@ -82,9 +82,8 @@ def with_price(df, text: str, out: str, invalid: str):
 def with_volume(df, text: str, out: str, invalid: str):
     """Add BIGINT column ``out``, the number in ``text`` truncated toward zero, and ``invalid``."""
     t = F.col(text)
-    x = to_double(t)
-    in_range = (x >= F.lit(-(2.0**63))) & (x < F.lit(2.0**63))
-    df = df.withColumn(out, F.when(~is_missing(t) & in_range, x.try_cast("bigint")))
+    exact = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)"))
+    df = df.withColumn(out, F.when(~is_missing(t), exact.try_cast("bigint")))
     return df.withColumn(invalid, ~is_missing(t) & F.col(out).isNull())
 
 

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.operators import trailing
 from candlelake.schemas import MEASURES, PRICE
 
 DEFAULT_LENGTHS = (5, 20, 60)
@@ -31,25 +30,20 @@ def check_days(days: int) -> int:
     return days
 
 
-def with_moving_averages(
-    bars: DataFrame, lengths: Sequence[int] = DEFAULT_LENGTHS, block_rows: int | None = None
-) -> DataFrame:
+def with_moving_averages(bars: DataFrame, lengths: Sequence[int] = DEFAULT_LENGTHS) -> DataFrame:
     """Add ``sma_<n>`` for each length; all share one window specification.
 
-    The windows run per block of an instrument's history (see
-    :mod:`candlelake.operators.trailing`), so an instrument with a very long
-    history is split over many tasks.
+    The window holds one instrument's history, which has at most one bar a day.
     """
     lengths = [int(n) for n in lengths]
     if not lengths or any(n < 1 for n in lengths):
         raise ValueError(f"lengths must be positive bar counts, got {lengths!r}")
-    t = trailing.with_blocks(bars, max(lengths) - 1, block_rows=block_rows)
-    w = trailing.block_window()
+    w = Window.partitionBy("stock_code").orderBy("date")
     avgs = [
         F.round(F.avg("close").over(w.rowsBetween(-(n - 1), Window.currentRow)), 2).cast(PRICE).alias(f"sma_{n}")
         for n in lengths
     ]
-    return trailing.drop_context(t.select("*", *avgs))
+    return bars.select("*", *avgs)
 
 
 def moving_averages(bars: DataFrame, lengths: Sequence[int] = DEFAULT_LENGTHS) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.operators.feed import listed_codes
@@ -76,25 +76,21 @@ def ohlc_consistency(bars: DataFrame) -> DataFrame:
 
 
 def late_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Files that landed after files of later collector runs.
+    """Files that landed after files of later collector runs, and how many of those.
 
-    A file of a later run that landed earlier must have landed on or after its
-    own run date, so its run date lies between this file's run date and the
-    day it landed. Candidates are matched on that run date only, which keeps
-    the pairs to late files times their lateness, not all pairs of files.
+    A late file is matched with the later runs whose first file landed before
+    it (one row per run), not with their files. Those are counted once per
+    run by a running count in landing order.
     """
     d = deliveries.select("delivery_id", "run_date", "landed_at")
-    probe = d.select(
-        "delivery_id",
-        "run_date",
-        "landed_at",
-        F.explode(
-            F.sequence(F.date_add("run_date", 1), F.greatest(F.to_date("landed_at"), F.col("run_date")))
-        ).alias("later_run"),
-    ).filter(F.col("later_run") > F.col("run_date"))
-    others = d.select(F.col("delivery_id").alias("other_id"), F.col("run_date").alias("later_run"), F.col("landed_at").alias("other_landed"))
-    pairs = probe.join(others, "later_run").filter(F.col("other_landed") < F.col("landed_at"))
-    counts = pairs.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("overtaken_by"))
+    runs = d.groupBy(F.col("run_date").alias("run")).agg(F.min("landed_at").alias("first_landed"))
+    overtaken = (F.col("run") > F.col("run_date")) & (F.col("first_landed") < F.col("landed_at"))
+    late = d.join(runs, overtaken).select("run", "landed_at", "delivery_id", F.lit(0).alias("landed"))
+    files = d.select(F.col("run_date").alias("run"), "landed_at", "delivery_id", F.lit(1).alias("landed"))
+    # Late files sort before files landed at the same moment, which did not overtake them.
+    order = Window.partitionBy("run").orderBy("landed_at", "landed").rowsBetween(Window.unboundedPreceding, 0)
+    events = files.where("landed_at IS NOT NULL").unionByName(late).withColumn("before", F.sum("landed").over(order))
+    counts = events.where("landed = 0").groupBy("delivery_id").agg(F.sum("before").alias("overtaken_by"))
     return d.join(counts, "delivery_id").select("delivery_id", "run_date", "landed_at", "overtaken_by")
 
 

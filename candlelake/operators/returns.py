@@ -8,6 +8,7 @@ instrument's daily history, which the trading calendar bounds.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,10 +52,19 @@ def market_breadth(returns: DataFrame) -> DataFrame:
 
 
 def return_rank_daily(returns: DataFrame) -> DataFrame:
-    """Percentile rank of each code's change among all codes on the same date."""
-    moved = returns.filter(F.col("change_percent").isNotNull())
-    w = Window.partitionBy("date").orderBy("change_percent")
-    return moved.select("stock_code", "date", "change_percent", F.percent_rank().over(w).alias("pct_rank"))
+    """Percentile rank of each code's change among all codes on the same date.
+
+    Ranks come from the number of codes per distinct change, so no window
+    holds all instruments of a date.
+    """
+    moved = returns.filter(F.col("change_percent").isNotNull()).select("stock_code", "date", "change_percent")
+    counts = moved.groupBy("date", "change_percent").agg(F.count(F.lit(1)).alias("n"))
+    day = Window.partitionBy("date")
+    lower = day.orderBy("change_percent").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("n").over(lower), F.lit(0))
+    others = F.sum("n").over(day) - 1
+    ranks = counts.select("date", "change_percent", F.when(others > 0, below / others).otherwise(0.0).alias("pct_rank"))
+    return moved.join(ranks, ["date", "change_percent"]).select("stock_code", "date", "change_percent", "pct_rank")
 
 
 def _ret(w) -> F.Column:
@@ -184,8 +194,7 @@ def sma_crossovers(averages: DataFrame) -> DataFrame:
     """Dates where the 5-bar average crosses the 20-bar average."""
     t = averages.filter(F.col("sma_5").isNotNull() & F.col("sma_20").isNotNull())
     t = t.withColumn("d", F.col("sma_5") - F.col("sma_20"))
-    t = trailing.with_blocks(t, 1)
-    t = trailing.drop_context(t.withColumn("prev_d", F.lag("d").over(trailing.block_window())))
+    t = t.withColumn("prev_d", F.lag("d").over(Window.partitionBy("stock_code").orderBy("date")))
     kind = F.when((F.col("d") > 0) & (F.col("prev_d") <= 0), "golden").when(
         (F.col("d") < 0) & (F.col("prev_d") >= 0), "dead"
     )
@@ -369,13 +378,13 @@ def volume_spikes(bars: DataFrame, multiple: float = 3.0, lookback: int = 20, mi
 def price_gaps(bars: DataFrame, threshold_percent: float = 5.0) -> DataFrame:
     """Bars that opened more than ``threshold_percent`` away from the previous close.
 
-    The gap is exact decimal arithmetic rounded half away from zero to cents;
-    halted bars (open 0) and bars without a previous close are left out.
+    The exact gap is compared; ``gap_percent`` shows it rounded half away from zero to two decimals. Halted bars (open 0) and bars without a previous close are left out.
     """
     t = with_prev_close(bars.select("stock_code", "date", "open", "close")).filter(F.col("open") != 0)
     gap = change_percent(F.col("open"), F.col("prev_close"))
     t = t.select("stock_code", "date", "prev_close", "open", gap.alias("gap_percent"))
-    t = t.filter(F.abs(F.col("gap_percent")) > F.lit(threshold_percent))
+    moved = F.abs(F.col("open") - F.col("prev_close")) * 100
+    t = t.filter(F.col("gap_percent").isNotNull() & (moved > F.abs("prev_close") * F.lit(Decimal(str(threshold_percent)))))
     return t.withColumn("direction", F.when(F.col("gap_percent") > 0, "up").otherwise("down"))
 
 
@@ -402,7 +411,7 @@ WITH t AS (
 g AS (SELECT stock_code, date, prev_close, open, {change_columns_sql('open', 'prev_close')} FROM t WHERE open <> 0)
 SELECT stock_code, date, prev_close, open, change_percent AS gap_percent,
        CASE WHEN change_percent > 0 THEN 'up' ELSE 'down' END AS direction
-FROM g WHERE abs(change_percent) > 5
+FROM g WHERE change_percent IS NOT NULL AND abs(open - prev_close) * 100 > 5 * abs(prev_close)
 """
 
 

@@ -21,7 +21,6 @@ from candlelake.session import ensure_checkpoint_dir, new_run_dir
 from candlelake.sources.tables import (
     ensure_table,
     read_parquet,
-    read_partitioned_flag,
     table_path,
     write_new,
     write_partitioned,
@@ -101,8 +100,7 @@ def price_upsert(
     """The price table after upserting the deduplicated feed; written to a new folder."""
     load_ts = _load_ts(spark, base_dir, load_ts)
     target = out_dir or new_run_dir(spark, "price_upsert")
-    checked = _write_checked(spark, base_dir, target)
-    accepted = read_partitioned_flag(spark, checked, "rejected").filter(~F.col("rejected"))
+    accepted = feed.accepted_rows(_write_checked(spark, base_dir, target))
     since = accepted.agg(F.min("date")).first()[0]
     merged = merge.price_upsert(table(spark, base_dir, "price_bars"), feed.feed_dedup(accepted), load_ts, since)
     path = write_new(merged, table_path(target, "price_bars"))
@@ -129,17 +127,18 @@ def load_report(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return written
 
 
-def _write_checked(spark: SparkSession, base_dir: str, target: str) -> str:
+def _write_checked(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
     """Parse and validate the feed once; write parsed rows, verdicts and split rows.
 
-    Returns the folder of the rows split by verdict. The parsed rows are
+    Returns the rows split by verdict. The parsed rows are
     written first so the verdicts and the split read them instead of parsing
     the feed twice.
     """
     listed = feed.listed_rows(feed_lookback(spark, base_dir), table(spark, base_dir, "watchlist"))
     parsed = spark.read.parquet(write_new(listed, f"{target}/parsed_rows"))
     batches = spark.read.parquet(write_new(feed.batch_status(parsed), f"{target}/batches"))
-    return write_partitioned(feed.flag_rows(parsed, batches), f"{target}/checked_rows", "rejected")
+    flagged = feed.flag_rows(parsed, batches)
+    return read_parquet(spark, write_partitioned(flagged, f"{target}/checked_rows", "rejected"), flagged.schema)
 
 
 def ensure_tables(spark: SparkSession, base_dir: str) -> DataFrame:

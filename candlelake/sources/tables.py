@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlelake import schemas
 
@@ -39,11 +38,6 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> str:
     return path
 
 
-def read_partitioned_flag(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """Read a table written by :func:`write_partitioned` on a boolean column."""
-    return spark.read.parquet(path).withColumn(column, F.col(column).cast("boolean"))
-
-
 def table_exists(spark: SparkSession, path: str, schema) -> bool:
     """Whether a Parquet table is present at ``path``."""
     from pyspark.errors import AnalysisException

@@ -20,15 +20,11 @@ def test_history_pushes_the_date_filter_and_prunes_columns(spark, sf01):
     assert "created_at" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_price_history_windows_never_group_a_whole_instrument(spark, sf01):
+def test_price_history_shares_one_window_and_one_shuffle_of_bars(spark, sf01):
     plan = _plan(history_jobs.price_history(spark, sf01))
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows
-    for line in windows:
-        spec = line.split("windowspecdefinition(")[1]
-        assert "_block" in spec or "_chunk" in spec
-    # All three averages share one window node.
-    assert sum("avg(close" in line for line in windows) == 1
+    assert len(windows) == 1
+    assert plan.count("hashpartitioning(stock_code") == 1
 
 
 def test_latest_two_bars_are_limited_before_the_shuffle(spark, sf01):

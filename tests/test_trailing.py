@@ -17,19 +17,6 @@ def test_positions_number_each_instruments_bars(spark, odd):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_small_blocks_give_the_same_averages(spark, sf01):
-    bars = table(spark, sf01, "price_bars")
-    by_date = Window.partitionBy("stock_code").orderBy("date")
-
-    def plain_sma(n):
-        frame = by_date.rowsBetween(-(n - 1), 0)
-        return F.round(F.avg("close").over(frame), 2).cast("decimal(12,2)").alias(f"sma_{n}")
-
-    plain = bars.select("stock_code", "date", "close", *[plain_sma(n) for n in (5, 20, 60)])
-    blocked = history.with_moving_averages(bars.select("stock_code", "date", "close"), block_rows=64)
-    assert rows_of_spark(blocked) == rows_of_spark(plain)
-
-
 def test_lookback_must_fit_in_a_block(spark, sf01):
     import pytest
 
