@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.operators import bars as barops
-from candlelake.operators import history, returns, smoothing
+from candlelake.operators import backtest, history, returns, smoothing
 from candlelake.plans.common import newest_bar_date, table
 
 
@@ -141,3 +141,8 @@ def volume_spikes(spark: SparkSession, base_dir: str, multiple: float = 3.0) ->
 def price_gaps(spark: SparkSession, base_dir: str, threshold_percent: float = 5.0) -> DataFrame:
     """Bars opening more than ``threshold_percent`` away from the previous close."""
     return returns.price_gaps(_bars(spark, base_dir), threshold_percent)
+
+
+def momentum_backtest(spark: SparkSession, base_dir: str, lookback: int = 6, top_percent: int = 10) -> DataFrame:
+    """Monthly returns of the stocks that rose most, against all stocks."""
+    return backtest.momentum_backtest(table(spark, base_dir, "instruments"), _bars(spark, base_dir), lookback, top_percent)

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake import schemas
-from candlelake.operators import feed, instruments, merge, quality
+from candlelake.operators import feed, instruments, merge, quality, versions
 from candlelake.plans.common import newest_landing, table
 from candlelake.session import ensure_checkpoint_dir, new_run_dir
+from candlelake.sources.feed import read_landed_files
 from candlelake.sources.tables import (
     ensure_table,
     read_parquet,
@@ -112,6 +113,20 @@ def bar_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge.bar_changes(table(spark, base_dir, "price_bars"), feed_dedup(spark, base_dir))
 
 
+def bar_versions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every bar's successive values and when each was current; written as ``bar_versions``."""
+    target = out_dir or new_run_dir(spark, "bar_versions")
+    accepted = feed.accepted_rows(_write_checked(spark, base_dir, target))
+    found = versions.bar_versions(table(spark, base_dir, "price_bars"), accepted, table(spark, base_dir, "deliveries"))
+    return spark.read.parquet(write_new(found, f"{target}/bar_versions"))
+
+
+def rescaled_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The loaded price history on the scale of each instrument's newest delivery."""
+    accepted = feed.accepted_rows(_write_checked(spark, base_dir, out_dir or new_run_dir(spark, "rescaled_history")))
+    return versions.rescaled_history(table(spark, base_dir, "price_bars"), accepted)
+
+
 def load_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored, failed or empty per configured instrument.
 
@@ -156,10 +171,12 @@ def load_market_data(
     load_ts: dt.datetime | None = None,
     out_dir: str | None = None,
     stored_dir: str | None = None,
+    landed_dir: str | None = None,
 ) -> DataFrame:
     """Run the daily load and return the new price table.
 
-    Feed, lists and manifest come from ``base_dir``; the stored tables from
+    Lists and manifest come from ``base_dir``, and so does the feed unless
+    ``landed_dir`` names a folder of vendor files, CSV and JSON mixed; the stored tables come from
     ``stored_dir`` (default ``base_dir``), created empty there if absent.
     Everything is written below ``out_dir`` (default: a new folder below the
     session's shared folder): instruments, parsed_rows, batches,
@@ -181,7 +198,9 @@ def load_market_data(
     # 2. Validate the feed: parse it once into <out>/parsed_rows, judge each
     #    (delivery, code) batch into <out>/batches and keep the rows of
     #    rejected batches in <out>/quarantined_rows.
-    listed = feed.listed_rows(feed_lookback(spark, base_dir), watchlist)
+    landed = table(spark, base_dir, "feed_rows") if landed_dir is None else read_landed_files(spark, landed_dir)
+    in_lookback = feed.feed_lookback(feed.feed_normalize(feed.spread(landed)), table(spark, base_dir, "deliveries"))
+    listed = feed.listed_rows(in_lookback, watchlist)
     parsed = spark.read.parquet(write_new(listed, f"{target}/parsed_rows"))
     batches_path = write_new(feed.batch_status(parsed), f"{target}/batches")
     flagged = feed.flag_rows(parsed, spark.read.parquet(batches_path))
