@@ -2,7 +2,11 @@
 
 A document that a model of chosen target text predicts better than a model of the
 whole corpus resembles the target. Both models are interpolated bigram
-models over the same vocabulary and are counted, hashed and smoothed alike.
+models over the same vocabulary and are counted and smoothed alike.
+
+Words and bigrams are counted exactly, by 64-bit keys. Documents are handled in blocks: each block
+counts its own distinct keys, the counts of all blocks are added up by ranges of keys, and
+every block gets back the sums of the keys that it has. No task holds the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -12,80 +16,68 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.llm.words import VISIBLE, find_words, mix
+from candlelake.llm.words import VISIBLE, Words, find_words, mix
 from candlelake.session import new_run_dir
 
 _START = np.uint64(0x5EED)
 _STRENGTH = 10.0
-_COUNTS = "gram int, bucket long, background long, target long"
+_WORD = np.uint64(1)
+_BLOCKS = "block long, doc_id long, text string, target boolean, part long, grams binary, background binary, chosen binary"
+_SUMS = "block long, part long, background binary, chosen binary, n_distinct long, n_background long, n_chosen long"
+
+
+def _gram_keys(words: Words) -> np.ndarray:
+    """The keys of all words, then those of every word with the one before it; the last bit is set for words."""
+    before = np.empty_like(words.hashes)
+    before[1:] = words.hashes[:-1]
+    before[words.limits[:-1][words.limits[:-1] < words.limits[1:]]] = _START
+    return np.concatenate([words.hashes | _WORD, mix(before * np.uint64(3) + words.hashes) & ~_WORD])
+
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: first the lowest byte of each, then the next ones."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
-def _buckets(hashes: np.ndarray, limits: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vocabulary bucket of every word, and the bucket of every word with the one before it."""
-    before = np.empty_like(hashes)
-    before[1:] = hashes[:-1]
-    before[limits[:-1][limits[:-1] < limits[1:]]] = _START
-    shift = np.uint64(64 - bits)
-    return (hashes >> shift).astype(np.int64), (mix(before * np.uint64(3) + hashes) >> shift).astype(np.int64)
+
+def _unpack(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=8 * size, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<u8").ravel()
 
 
 @dataclass
-class ModelPair:
-    """Counts of word and bigram buckets in the background (column 0) and the target (column 1)."""
+class Vocabulary:
+    """The number of distinct words, and of all words in the background and in the target."""
 
-    bits: int
-    words: np.ndarray
-    bigrams: np.ndarray
+    distinct: int
+    totals: np.ndarray
 
-    def mean_losses(self, hashes: np.ndarray, in_target: bool) -> np.ndarray:
+    def mean_losses(self, grams: np.ndarray, sums: np.ndarray, in_target: bool) -> np.ndarray:
         """Mean loss per word of one text under the background and the target model.
 
+        ``grams`` has the text's words and its bigrams as rows of ``sums``, which holds their counts in both.
         The text's own counts are taken off first, so no text is scored by a model that has seen it. The
         background's counts are scaled to the target's size, so both models are smoothed to the same degree.
-        A word's probability is its share of all words with one added to every bucket; the bigram's
-        share among the words after its first one is mixed in by how often that word came.
+        A word's probability is its share of all words with one added to every word of the vocabulary; the
+        bigram's share among the words after its first one is mixed in by how often that word came.
         """
-        word, bigram = _buckets(hashes, np.array([0, len(hashes)]), self.bits)
         own = np.array([1.0, float(in_target)])
-        total = np.maximum(self.words_total - len(word) * own, 1.0)
+        total = np.maximum(self.totals - grams.shape[1] * own, 1.0)
         scale = np.array([total[1] / total[0], 1.0])
         counts = []
-        for table, bucket in ((self.words, word), (self.bigrams, bigram)):
-            _, places, repeats = np.unique(bucket, return_inverse=True, return_counts=True)
-            counts.append(np.maximum(table[bucket] - repeats[places][:, None] * own, 0) * scale)
+        for places in grams:
+            _, same, repeats = np.unique(places, return_inverse=True, return_counts=True)
+            counts.append((sums[places] - repeats[same][:, None] * own) * scale)
         before = np.vstack([np.zeros((1, 2)), counts[0][:-1]])
-        alone = (counts[0] + 1.0) / (total * scale + (1 << self.bits))
+        alone = (counts[0] + 1.0) / (total * scale + self.distinct)
         return -np.log((np.minimum(counts[1], before) + _STRENGTH * alone) / (before + _STRENGTH)).mean(axis=0)
 
-    def __post_init__(self):
-        self.words_total = self.words.sum(axis=0, dtype=np.float64)
-
-
-def _count_grams(texts: DataFrame, bits: int) -> DataFrame:
-    """Counts of all word and bigram buckets over ``text``, and over the rows that are ``target``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 2, 1 << bits), dtype=np.int64)
-        for batch in batches:
-            words = find_words(batch.column(0), VISIBLE)
-            chosen = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(bool), np.diff(words.limits))
-            for gram, buckets in enumerate(_buckets(words.hashes, words.limits, bits)):
-                totals[gram, 0] += np.bincount(buckets, minlength=1 << bits)
-                totals[gram, 1] += np.bincount(buckets[chosen], minlength=1 << bits)
-        for gram in (0, 1):
-            used = np.flatnonzero(totals[gram, 0])
-            for at in range(0, len(used), 100_000):
-                part = used[at : at + 100_000]
-                columns = [pa.array(np.full(len(part), gram, dtype=np.int32)), pa.array(part)]
-                columns += [pa.array(totals[gram, k, part]) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays(columns, names=["gram", "bucket", "background", "target"])
-
-    counts = texts.mapInArrow(count, _COUNTS)
-    return counts.groupBy("gram", "bucket").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-
 
 def _with_target(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and whether the document belongs to ``target``."""
@@ -94,47 +86,114 @@ def _with_target(docs: DataFrame, target: DataFrame) -> DataFrame:
     return texts.withColumn("target", F.coalesce("target", F.lit(False)))
 
 
-def fit_models(docs: DataFrame, target: DataFrame, bits: int = 20) -> ModelPair:
-    """Count the words and bigrams of all documents, and of those whose ``doc_id`` is in ``target``.
+def _cut_blocks(texts: DataFrame, block_bytes: int, part_bits: int) -> DataFrame:
+    """The documents with the ``block`` they belong to, and rows with the counts of each block's keys.
 
-    Every text counts whole. A model has 2^``bits`` buckets for words and as many for
-    bigrams, so what the driver receives and broadcasts has a fixed size: 32 MB at 20 bits.
+    Keys are cut into 2^``part_bits`` ranges (``part``); a block has a row for each range in which it has keys.
     """
-    counts = _count_grams(_with_target(docs, target).select("text", "target"), bits)
-    path = new_run_dir(docs.sparkSession, "ngram-counts")
-    counts.write.parquet(path)
-    tables = np.zeros((2, 1 << bits, 2))
-    for gram in (0, 1):
-        own = docs.sparkSession.read.parquet(path).where(F.col("gram") == gram).select("bucket", "background", "target").toArrow()
-        bucket = own["bucket"].to_numpy()
-        tables[gram, bucket, 0], tables[gram, bucket, 1] = own["background"].to_numpy(), own["target"].to_numpy()
-    return ModelPair(bits, tables[0].astype(np.float32), tables[1].astype(np.float32))
-
-
-def score_documents(docs: DataFrame, target: DataFrame, bits: int = 20) -> DataFrame:
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+            numbers = np.cumsum(sizes, dtype=np.int64) // block_bytes
+            begins = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(batch)]
+            for first, last in zip(begins, begins[1:]):
+                if first == last:
+                    continue
+                docs = batch.slice(first, last - first)
+                yield _filled(block=pa.array([block] * len(docs), pa.int64()), doc_id=docs[0], text=docs[1], target=docs[2])
+                yield count(block, docs)
+                block += 1
+
+    def count(block: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+        words = find_words(docs[1], VISIBLE)
+        keys, places = np.unique(_gram_keys(words), return_inverse=True)
+        chosen = np.repeat(docs[2].to_numpy(zero_copy_only=False), np.diff(words.limits))
+        background = np.bincount(places, minlength=len(keys))
+        target = np.bincount(places[np.tile(chosen, 2)], minlength=len(keys))
+        parts = (keys >> np.uint64(1) >> np.uint64(63 - part_bits)).astype(np.int64)
+        found, begins = np.unique(parts, return_index=True)
+        cut_up = lambda x: np.split(x, begins[1:])[: len(found)]
+        pieces = lambda x: pa.array([_pack(piece) for piece in cut_up(x)], pa.binary())
+        return _filled(
+            block=pa.array([block] * len(found), pa.int64()),
+            part=pa.array(found),
+            grams=pa.array([_pack(np.diff(piece, prepend=np.uint64(0))) for piece in cut_up(keys)], pa.binary()),
+            background=pieces(background),
+            chosen=pieces(target),
+        )
+
+    return texts.mapInArrow(cut, _BLOCKS)
+
+
+def _filled(**columns: pa.Array) -> pa.RecordBatch:
+    """A batch of the blocks table with NULL in all columns that are not given."""
+    kinds = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary()}
+    size = len(columns["block"])
+    fields = [field.split() for field in _BLOCKS.split(", ")]
+    return pa.RecordBatch.from_arrays(
+        [columns[name] if name in columns else pa.nulls(size, kinds[kind]) for name, kind in fields], names=[name for name, _ in fields]
+    )
+
+
+def _add_up(part: pa.Table) -> pa.Table:
+    """For each block, the counts over all blocks of its keys in one range; a row without ``block`` sums up the range's words."""
+    pieces = [np.cumsum(_unpack(x), dtype=np.uint64) for x in part["grams"].to_pylist()]
+    keys, places = np.unique(np.concatenate(pieces), return_inverse=True)
+    limits = np.cumsum([len(x) for x in pieces])[:-1]
+    is_word = (keys & _WORD) == _WORD
+    columns, totals = [], []
+    for name in ("background", "chosen"):
+        own = np.concatenate([_unpack(x) for x in part[name].to_pylist()])
+        sums = np.bincount(places, weights=own, minlength=len(keys)).astype(np.int64)
+        columns.append(pa.array([*map(_pack, np.split(sums[places], limits)), None], pa.binary()))
+        totals.append(int(sums[is_word].sum()))
+    last = lambda value: pa.array([None] * len(pieces) + [value], pa.int64())
+    numbers = [pa.array([*part[name].to_pylist(), None], pa.int64()) for name in ("block", "part")]
+    names = [field.split()[0] for field in _SUMS.split(", ")]
+    return pa.Table.from_arrays([*numbers, *columns, last(int(is_word.sum())), *map(last, totals)], names=names)
+
+
+def score_documents(docs: DataFrame, target: DataFrame, block_bytes: int = 4 << 20) -> DataFrame:
     """How much better a model of the ``target`` documents predicts each document than a model of all does.
 
     Needs ``doc_id`` and ``text`` of ``docs`` and ``doc_id`` of ``target``; other columns are
     ignored. Returns one row per input row: ``doc_id``, ``n_words``, ``target_loss`` and
     ``background_loss`` (mean nats per word) and ``score``, the background's loss minus the
     target's: the higher, the closer to the target. A NULL text or one without words has NULL losses and score 0.
+
+    A task handles about ``block_bytes`` of text, or the counts from as much text, at a time.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(fit_models(docs, target, bits))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
-        for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.slice(at, 500)
-                words = find_words(batch.column(1), VISIBLE)
-                sizes, losses = np.diff(words.limits), np.zeros((len(batch), 2))
-                for k, in_target in enumerate(batch.column(2).to_pylist()):
-                    if sizes[k]:
-                        losses[k] = models.mean_losses(words.hashes[words.limits[k] : words.limits[k + 1]], in_target)
-                columns = [batch.column(0), pa.array(sizes, pa.int64())]
-                columns += [pa.array(losses[:, k], mask=sizes == 0) for k in (1, 0)]
-                columns.append(pa.array(losses[:, 0] - losses[:, 1]))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "ngram-counts")
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    part_bits = min(40, (size // block_bytes).bit_length())
+    _cut_blocks(_with_target(docs, target), block_bytes, part_bits).write.parquet(f"{path}/blocks")
+    blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
+    counts = blocks.where("part IS NOT NULL").select("block", "part", "grams", "background", "chosen")
+    counts.groupBy("part").applyInArrow(_add_up, _SUMS).write.parquet(f"{path}/sums")
+    sums = spark.read.schema(_SUMS).parquet(f"{path}/sums")
+    distinct, *totals = sums.where("block IS NULL").agg(*(F.sum(f"n_{x}") for x in ("distinct", "background", "chosen"))).first()
+    vocabulary = Vocabulary(distinct or 0, np.array([x or 0 for x in totals], dtype=float))
+
+    def score(texts: pa.Table, parts: pa.Table) -> pa.Table:
+        words = find_words(texts["text"], VISIBLE)
+        _, places = np.unique(_gram_keys(words), return_inverse=True)
+        grams = places.reshape(2, -1)
+        parts = parts.sort_by("part")
+        counts = [[np.zeros(0), *map(_unpack, parts[x].to_pylist())] for x in ("background", "chosen")]
+        known = np.stack([np.concatenate(x) for x in counts], axis=1)
+        sizes, losses = np.diff(words.limits), np.zeros((len(texts), 2))
+        for k, in_target in enumerate(texts["target"].to_pylist()):
+            if sizes[k]:
+                losses[k] = vocabulary.mean_losses(grams[:, words.limits[k] : words.limits[k + 1]], known, in_target)
+        columns = [texts["doc_id"], pa.array(sizes, pa.int64())]
+        columns += [pa.array(losses[:, k], mask=sizes == 0) for k in (1, 0)]
+        columns.append(pa.array(losses[:, 0] - losses[:, 1]))
+        return pa.Table.from_arrays(columns, names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
     kinds = "doc_id long, n_words long, target_loss double, background_loss double, score double"
-    return _with_target(docs, target).mapInArrow(score, kinds)
+    texts = blocks.where("part IS NULL").select("block", "doc_id", "text", "target")
+    parts = sums.where("block IS NOT NULL").select("block", "part", "background", "chosen")
+    return texts.groupBy("block").cogroup(parts.groupBy("block")).applyInArrow(score, kinds)

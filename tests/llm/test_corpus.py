@@ -5,9 +5,11 @@ All texts are made up for the tests, the insults and the disguised words include
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -172,10 +174,32 @@ def test_scores_favour_text_like_the_target(spark):
     kinds = [[f"a{k}" for k in range(50)], [f"b{k}" for k in range(50)]]
     docs = _docs(spark, [(k, " ".join(draw.choice(kinds[k % 2]) for _ in range(80))) for k in range(200)] + [(900, None)])
     target = spark.createDataFrame([(k,) for k in range(0, 100, 2)], "doc_id long")
-    scores = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, target, bits=12).collect()}
+    scores = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, target).collect()}
     assert min(scores[k] for k in range(100, 200, 2)) > max(scores[k] for k in range(101, 200, 2)) and scores[900] == 0
 
 
+@pytest.mark.parametrize("block_bytes", [100, 1 << 23])
+def test_losses_come_from_exact_counts(spark, block_bytes):
+    texts = {k: _words(k % 7, 30) + _words(100 + k, 10) for k in range(40)}
+    chosen = set(range(0, 40, 3))
+    docs = _docs(spark, [(k, " ".join(words)) for k, words in texts.items()])
+    target = spark.createDataFrame([(k,) for k in chosen], "doc_id long")
+    rows = {r.doc_id: r for r in lm_scoring.score_documents(docs, target, block_bytes=block_bytes).collect()}
+    distinct = len({word for words in texts.values() for word in words})
+    for k in (0, 1, 39):
+        others = [[words for j, words in texts.items() if j != k and (j in chosen or everything)] for everything in (True, False)]
+        sizes = [sum(map(len, part)) for part in others]
+        for part, size, loss in zip(others, sizes, (rows[k].background_loss, rows[k].target_loss)):
+            scale = sizes[1] / size
+            words = Counter(word for text in part for word in text)
+            bigrams = Counter(pair for text in part for pair in zip(text, text[1:]))
+            want = 0.0
+            for before, word in zip([None, *texts[k]], texts[k]):
+                alone = (words[word] * scale + 1) / (sizes[1] + distinct)
+                want -= math.log((bigrams[before, word] * scale + 10 * alone) / (words[before] * scale + 10)) / len(texts[k])
+            assert loss == pytest.approx(want)
+
+
 def test_replies_join_the_message_they_quote(spark):
     rows = [
         (1, 1, "How are you?"),
@@ -203,6 +227,6 @@ def test_empty_tables(spark):
         packing.pack_documents(docs),
         language.identify_languages(docs, language.fit_languages(labelled)),
         toxicity.score_toxicity(docs, toxicity.fit_toxicity(labelled)),
-        lm_scoring.score_documents(docs, docs, bits=8),
+        lm_scoring.score_documents(docs, docs),
     ]
     assert all(result.count() == 0 for result in results)
