@@ -32,26 +32,50 @@ def _lines(text: Column) -> Column:
 
 
 def parse_quotations(messages: DataFrame) -> DataFrame:
-    """``message_id``, ``sent_at``, ``body`` (the own text) and ``quoted`` (the text of each quote level) of all messages."""
+    """``message_id``, ``sent_at``, ``body`` (the own text) and ``quoted`` (the text of each quote level) of all messages.
+
+    Quoted passages that other lines part are parted by blank lines.
+    """
     lines = messages.select("message_id", "sent_at", _lines(F.coalesce("text", F.lit(""))).alias("lines"))
     deepest = F.array_max(F.transform("lines", lambda x: x["level"]))
     of_level = lambda level: F.transform(F.filter("lines", lambda x: x["level"] == level), lambda x: x["text"])
+    parted = lambda level: F.array_join(F.transform("lines", lambda x: F.when(x["level"] == level, x["text"]).otherwise("")), "\n")
+    passages = lambda level: F.btrim(F.regexp_replace(parted(level), r"\n\s*\n", "\n\n"), F.lit(" \t\r\n"))
     return lines.select(
         "message_id",
         "sent_at",
         F.trim(F.array_join(of_level(F.lit(0)), "\n")).alias("body"),
-        F.when(deepest > 0, F.transform(F.sequence(F.lit(1), deepest), lambda k: F.trim(F.array_join(of_level(k), "\n"))))
+        F.when(deepest > 0, F.transform(F.sequence(F.lit(1), deepest), passages))
         .otherwise(F.array().cast("array<string>"))
         .alias("quoted"),
     )
 
 
-def _originals(parsed: DataFrame) -> DataFrame:
-    """The first message that has each own text, by content hash."""
-    named = parsed.where("message_id IS NOT NULL AND body <> ''").select(
-        _content_hash(F.col("body")).alias("hash"), F.struct("sent_at", "message_id").alias("at")
-    )
-    return named.groupBy("hash").agg(F.min("at").alias("original"))
+def _chain_hash(first: Column, size: Column) -> Column:
+    """One hash of ``size`` successive texts of ``hashes``, from place ``first`` on."""
+    return F.sha2(F.array_join(F.slice("hashes", first, size), ""), 256)
+
+
+def _whole_matches(parsed: DataFrame) -> DataFrame:
+    """The earlier message that each message quotes whole: ``message_id``, its quote ``level`` and ``parent_id``.
+
+    A text is looked up together with the levels quoted below it, as many as agree: the same
+    text can come in many conversations. By itself it stands for the first message that has it.
+    """
+    texts = F.concat(F.array("body"), "quoted")
+    chains = parsed.select("message_id", "sent_at", "body", "quoted", F.transform(texts, _content_hash).alias("hashes"))
+    own = chains.where("body <> ''").select("hashes", F.struct("sent_at", "message_id").alias("at"), F.explode(F.sequence(F.lit(1), F.size("hashes"))).alias("size"))
+    originals = own.select(_chain_hash(F.lit(1), F.col("size")).alias("hash"), "at").groupBy("hash").agg(F.min("at").alias("original"))
+
+    quoted = chains.select("message_id", "sent_at", "hashes", F.posexplode("quoted").alias("level", "passage")).where("passage <> ''")
+    rest = F.size("hashes") - F.col("level") - 1
+    # Doubling sizes keep the number of look-ups small in deep quotations.
+    sizes = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda size: size < rest)
+    quoted = quoted.withColumn("size", F.explode(F.concat(sizes, F.array(rest))))
+    quoted = quoted.select("message_id", "sent_at", "level", "size", _chain_hash(F.col("level") + 2, F.col("size")).alias("hash"))
+    found = quoted.join(originals, "hash").where(F.struct("sent_at", "message_id") > F.col("original"))
+    nearest = found.groupBy("message_id").agg(F.min(F.struct("level", -F.col("size"), "original.message_id")).alias("nearest"))
+    return nearest.select("message_id", "nearest.level", F.col("nearest.message_id").alias("parent_id"))
 
 
 def _roots(parents: DataFrame, base: str) -> DataFrame:
@@ -92,8 +116,9 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     Needs ``message_id`` (long, unique), ``sent_at`` (any ordered type) and ``text``; other
     columns are ignored. A quoted passage and an own text match when they agree but for case and white
     space. The first-level passage names the answered message; if that text is not
-    found, the next deeper level that is found does. Of several messages with the same text, the first one sent
-    is the original. A message only answers earlier ones.
+    found, the next deeper level that is found does. Of
+    several messages with the same text, the one that quotes the same deeper levels is the original, else the
+    first one sent. A message only answers earlier ones.
 
     Returns one row per message: ``message_id``, ``conversation_id`` (its first message),
     ``parent_id`` (NULL for first messages), ``depth`` (replies between it and the first
@@ -108,12 +133,9 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     parsed.write.parquet(f"{base}/parsed")
     parsed = spark.read.schema(parsed.schema).parquet(f"{base}/parsed")
 
-    quoted = parsed.select("message_id", "sent_at", F.posexplode("quoted").alias("level", "passage"))
-    quoted = quoted.where("passage <> ''").withColumn("hash", _content_hash(F.col("passage")))
-    found = quoted.join(_originals(parsed), "hash")
-    found = found.where(F.struct("sent_at", "message_id") > F.col("original"))
-    nearest = found.groupBy("message_id").agg(F.min(F.struct("level", "original.message_id")).alias("nearest"))
-    parents = nearest.select("message_id", F.col("nearest.message_id").alias("parent_id"))
+    _whole_matches(parsed).write.parquet(f"{base}/whole")
+    whole = spark.read.schema("message_id long, level int, parent_id long").parquet(f"{base}/whole")
+    parents = whole.select("message_id", "parent_id")
     linked = parsed.select("message_id").join(parents, "message_id", "left")
     linked.write.parquet(f"{base}/parents")
     linked = spark.read.schema("message_id long, parent_id long").parquet(f"{base}/parents")

@@ -215,6 +215,20 @@ def test_replies_join_the_message_they_quote(spark):
     assert links[5] == (5, None, 0, "") and links[6][:3] == (6, None, 0)
 
 
+def test_common_texts_are_told_apart_by_what_they_quote(spark):
+    rows = [
+        (1, 1, "Is the shop open?"),
+        (2, 2, "Where is the key?"),
+        (3, 3, "Thanks!\n> Is the shop open?"),
+        (4, 4, "Thanks!\n> Where is the key?"),
+        (5, 5, "Welcome.\n> Thanks!\n>> Where is the key?"),
+        (6, 6, "Sure.\n> Thanks!"),
+    ]
+    found = quotations.build_conversations(spark.createDataFrame(rows, "message_id long, sent_at long, text string")).collect()
+    links = {r.message_id: (r.conversation_id, r.parent_id) for r in found}
+    assert links[5] == (2, 4) and links[6] == (1, 3)
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, [])
     bench = spark.createDataFrame([], "item_id long, text string")
