@@ -78,6 +78,23 @@ def _whole_matches(parsed: DataFrame) -> DataFrame:
     return nearest.select("message_id", "nearest.level", F.col("nearest.message_id").alias("parent_id"))
 
 
+def _pieces(text: Column) -> Column:
+    """The distinct lines and paragraphs of a text: ``hash`` and ``size`` without white space."""
+    pieces = F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n"))
+    solid = F.transform(pieces, lambda x: F.regexp_replace(F.lower(x), r"\s+", ""))
+    return F.transform(F.array_distinct(F.filter(solid, lambda x: x != "")), lambda x: F.struct(F.sha2(x, 256).alias("hash"), F.length(x).alias("size")))
+
+
+def _partial_matches(parsed: DataFrame, replies: DataFrame) -> DataFrame:
+    """The earlier message that covers most of what each of the ``replies`` quotes at the first level: ``message_id`` and ``part_of``."""
+    wanted = replies.select("message_id", "sent_at", F.explode(_pieces(F.col("quoted")[0])).alias("piece")).select("message_id", "sent_at", "piece.*")
+    known = parsed.select(F.struct("sent_at", "message_id").alias("at"), F.explode(_pieces(F.col("body"))).alias("piece"))
+    known = known.select(F.col("piece.hash").alias("hash"), "at").groupBy("hash").agg(F.min("at").alias("original"))
+    found = wanted.join(known, "hash").where(F.struct("sent_at", "message_id") > F.col("original"))
+    covered = found.groupBy("message_id", "original").agg(F.sum("size").alias("size"))
+    return covered.groupBy("message_id").agg(F.min(F.struct(-F.col("size"), "original"))["original"]["message_id"].alias("part_of"))
+
+
 def _roots(parents: DataFrame, base: str) -> DataFrame:
     """The first message of every message's conversation and its distance, by doubling the steps up each round.
 
@@ -115,8 +132,8 @@ def build_conversations(messages: DataFrame) -> DataFrame:
 
     Needs ``message_id`` (long, unique), ``sent_at`` (any ordered type) and ``text``; other
     columns are ignored. A quoted passage and an own text match when they agree but for case and white
-    space. The first-level passage names the answered message; if that text is not
-    found, the next deeper level that is found does. Of
+    space. The first-level passage names the answered message; if no message has that whole text, the one
+    that covers most of its lines and paragraphs does, and if there is none, the next deeper level that is found. Of
     several messages with the same text, the one that quotes the same deeper levels is the original, else the
     first one sent. A message only answers earlier ones.
 
@@ -136,6 +153,11 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     _whole_matches(parsed).write.parquet(f"{base}/whole")
     whole = spark.read.schema("message_id long, level int, parent_id long").parquet(f"{base}/whole")
     parents = whole.select("message_id", "parent_id")
+    replies = parsed.where("size(quoted) > 0").where(F.get("quoted", F.lit(0)) != "")
+    replies = replies.join(whole.where("level = 0"), "message_id", "left_anti")
+    if not replies.isEmpty():
+        both = parents.join(_partial_matches(parsed, replies), "message_id", "full")
+        parents = both.select("message_id", F.coalesce("part_of", "parent_id").alias("parent_id"))
     linked = parsed.select("message_id").join(parents, "message_id", "left")
     linked.write.parquet(f"{base}/parents")
     linked = spark.read.schema("message_id long, parent_id long").parquet(f"{base}/parents")

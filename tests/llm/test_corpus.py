@@ -215,6 +215,17 @@ def test_replies_join_the_message_they_quote(spark):
     assert links[5] == (5, None, 0, "") and links[6][:3] == (6, None, 0)
 
 
+def test_partial_quotations_join_the_message_that_covers_most(spark):
+    rows = [
+        (1, 1, "The train leaves at nine.\n\nBring the blue folder."),
+        (2, 2, "Lunch is at noon.\nThe room is upstairs."),
+        (3, 3, "> Bring the\n> blue folder.\nWhich one?"),
+        (4, 4, "> Lunch is at noon.\nGood.\n> The room is upstairs.\nFine.\n> Bring the blue folder.\nYes."),
+    ]
+    found = quotations.build_conversations(spark.createDataFrame(rows, "message_id long, sent_at long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: None, 3: 1, 4: 2}
+
+
 def test_common_texts_are_told_apart_by_what_they_quote(spark):
     rows = [
         (1, 1, "Is the shop open?"),
