@@ -62,12 +62,13 @@ def band_keys(minima: np.ndarray, rows: int) -> np.ndarray:
 class SetTest:
     """Whether two sets are similar: by their signatures first, if there are any, then exactly.
 
-    ``to_set`` makes the sorted distinct elements of an item's stored facts. Sets
+    ``to_set`` makes the sorted distinct elements of an item's stored facts, or a list of such sets: items are
+    then similar if the first sets of both are, or the second ones, and so on. Sets
     are similar when 100 times the intersection is at least ``percent`` times the
     union. Signatures may fall short of that share by ``margin``.
     """
 
-    def __init__(self, to_set: Callable[[bytes], np.ndarray], percent: int, margin: float | None):
+    def __init__(self, to_set: Callable[[bytes], np.ndarray | list[np.ndarray]], percent: int, margin: float | None):
         self.to_set, self.percent = to_set, percent
         self.least_share = None if margin is None else percent / 100 - margin
 
@@ -77,8 +78,10 @@ class SetTest:
             return np.ones(len(others), dtype=bool)
         return (others == signature).mean(axis=1) >= self.least_share
 
-    def similar(self, a: np.ndarray, b: np.ndarray) -> bool:
+    def similar(self, a: np.ndarray | list[np.ndarray], b: np.ndarray | list[np.ndarray]) -> bool:
         """The exact test."""
+        if isinstance(a, list):
+            return any(self.similar(x, y) for x, y in zip(a, b))
         if 100 * min(len(a), len(b)) < self.percent * max(len(a), len(b)):
             return False
         shared = len(np.intersect1d(a, b, assume_unique=True))
@@ -161,7 +164,8 @@ def _links_in_blocks(blocks: DataFrame, items: DataFrame, test: SetTest) -> Data
                 c = joined[c]
             return c
 
-        keys = np.array([x["keys"] for x in others])
+        least = min(len(x["keys"]) for x in others)  # items can have more bands than others, but all have this bucket's
+        keys = np.array([x["keys"][:least] for x in others])
         signatures = np.stack([np.frombuffer(x["signature"], dtype="<u2") for x in others])
         sets: dict[int, np.ndarray] = {}
         for x in asking:
@@ -194,7 +198,7 @@ def _links_in_blocks(blocks: DataFrame, items: DataFrame, test: SetTest) -> Data
 def similar_groups(
     banded: DataFrame,
     contents: Callable[[DataFrame], DataFrame],
-    to_set: Callable[[bytes], np.ndarray],
+    to_set: Callable[[bytes], np.ndarray | list[np.ndarray]],
     percent: int = 80,
     signature_margin: float | None = None,
 ) -> DataFrame:
@@ -203,7 +207,7 @@ def similar_groups(
     ``banded`` has ``id``, its band ``keys`` and, if ``signature_margin`` is given, its
     ``signature`` of 16-bit minima; it must be a stored table, as it is read
     several times. Repeated items may have empty keys. ``contents`` returns ``id`` and ``facts`` (binary) of the ids asked for
-    and ``to_set`` makes the sorted set of those facts. Returns ``id`` and
+    and ``to_set`` makes the sorted set of those facts, or several (see ``SetTest``). Returns ``id`` and
     ``component`` of every item that is linked to a smaller one.
 
     Any two items that share a bucket are either tested or connected otherwise. First, every

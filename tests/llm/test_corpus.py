@@ -102,6 +102,14 @@ def test_lines_are_dropped_after_their_first_occurrence(spark):
     assert rows[2].n_dropped == 2 and rows[3].text is None and rows[4].text == ""
 
 
+def test_short_lines_with_an_inner_change_are_near_copies(spark):
+    lines = ["subscribe to our weekly newsletter for more updates", "read the full story on page seven", "all rights reserved by the authors of this site"]
+    changed = [line[:20] + "#" + line[21:] for line in lines]
+    docs = _docs(spark, [(1, "\n".join(lines)), (2, "\n".join([*changed, "subscribe to the paper or leave"]))])
+    rows = {r.doc_id: r for r in line_dedup.dedup_lines(docs).collect()}
+    assert rows[1].n_dropped == 0 and rows[2].text == "subscribe to the paper or leave"
+
+
 @pytest.mark.parametrize("size", [0, 1, 700, 20_000])
 def test_range_coder_round_trip_and_damage(size):
     ids = np.random.default_rng(size).zipf(1.3, size).clip(0, 50_000).astype("<u4")
