@@ -14,7 +14,7 @@ from candlelake.llm.similarity import band_keys, hash_minima, similar_groups
 from candlelake.llm.words import mix
 from candlelake.session import new_run_dir
 
-_BANDS, _ROWS = 10, 3
+_BANDS, _ROWS = 20, 3
 _WIDTH = 8
 #: Lines of up to so many bytes are also compared by shorter shingles, as one changed letter touches
 #: too many of the long ones. In longer lines, unrelated texts would share most short shingles.
@@ -136,7 +136,7 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     stays NULL and has no lines; documents without ``doc_id`` are returned
     whole. If a ``doc_id`` comes with several texts, a line number is dropped from all of them, so ids should be unique.
 
-    10 bands of 3 minima miss a pair at similarity 0.8 with a probability below 0.001, and the 40 bands
+    20 bands of 3 minima miss a pair at similarity 0.8 with a probability below one in a million, and the 40 bands
     of 5 for short lines one with a single changed letter with a probability below 0.0001.
     """
     spark = docs.sparkSession

@@ -28,6 +28,7 @@ from candlelake.llm import (
 )
 from candlelake.llm.components import connected_components
 from candlelake.llm.range_coder import compress, decompress
+from candlelake.llm.similarity import band_keys, hash_minima
 from candlelake.llm.tokens import TextEncoder, read_tokenizer
 
 SCHEMA = "doc_id long, text string, id string, component long"
@@ -110,6 +111,15 @@ def test_short_lines_with_an_inner_change_are_near_copies(spark):
     assert rows[1].n_dropped == 0 and rows[2].text == "subscribe to the paper or leave"
 
 
+def test_similar_lines_share_a_bucket():
+    pairs, shared, own = 20_000, 32, 4  # 32 of 40 elements in common: similarity 0.8
+    draw = np.random.default_rng(8).integers(0, 1 << 32, (pairs, shared + 2 * own), dtype=np.uint32)
+    limits = np.arange(pairs + 1) * (shared + own)
+    sides = [draw[:, : shared + own], np.hstack([draw[:, :shared], draw[:, shared + own :]])]
+    a, b = (band_keys(hash_minima(x.ravel(), limits, line_dedup._BANDS * line_dedup._ROWS), line_dedup._ROWS) for x in sides)
+    assert (a == b).any(axis=1).all()
+
+
 @pytest.mark.parametrize("size", [0, 1, 700, 20_000])
 def test_range_coder_round_trip_and_damage(size):
     ids = np.random.default_rng(size).zipf(1.3, size).clip(0, 50_000).astype("<u4")
