@@ -146,7 +146,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents in which a language was found, with all their columns."""
+    """The documents in which a language was found, with all their columns.
+
+    A model without languages cannot tell, so all documents with a letter stay.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     lost = identify_languages(docs, model).where(F.col("lang_pred") == UNDETERMINED)
     lost = lost.select(F.col("doc_id").alias("_lost_id"))
     return docs.join(lost, docs["doc_id"] == lost["_lost_id"], "left_anti")

@@ -172,6 +172,12 @@ def test_language_mixtures(spark):
     assert set(rows[3].languages) == {"en", "de"} and 0.6 < rows[3].score < 0.9
 
 
+def test_documents_stay_when_none_has_a_language_label(spark):
+    docs = _docs(spark, [(1, "some words"), (2, "12 !?"), (3, None), (4, "Wörter")]).selectExpr("*", "CAST(NULL AS string) AS lang")
+    kept = language.drop_undetermined(docs, language.fit_languages(docs)).collect()
+    assert {r.doc_id for r in kept} == {1, 4}
+
+
 def test_disguised_insults_are_restored_and_scored(spark):
     draw = random.Random(5)
     plain = ["garden", "house", "stupor", "idea", "walking", "trees", "spring", "water", "candle", "paper"]
