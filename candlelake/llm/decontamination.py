@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.llm.words import ALPHANUMERIC, Words, find_words, gram_hashes
+from candlelake.session import new_run_dir
 
-_SPANS = "doc_id long, n_words long, spans array<struct<first:long,last:long>>, items array<string>"
+_SPANS = "row long, doc_id long, n_words long, spans array<struct<first:long,last:long>>, items array<string>"
 _FILTER_BITS = 24
 
 
@@ -79,20 +81,20 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, width: int = 10, part
 
     A window is ``width`` consecutive words of an item, or all its words if it has
     fewer. Words are runs of letters and digits, lower-cased in A-Z. Returns
-    ``doc_id``, ``n_words``, ``spans`` (merged word places, ``last`` included) and
+    ``row`` (a key of the input row), ``doc_id``, ``n_words``, ``spans`` (merged word places, ``last`` included) and
     ``items`` (ids of the items found, as sorted strings) per document and part
     of the benchmark: a part holds ``part_bytes`` of text at most, which bounds what
     is broadcast, and each part scans the documents once.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = None
-    for part in _benchmark_parts(benchmark, part_bytes):
-        scanned = texts.mapInArrow(_scanner(spark.sparkContext.broadcast((part, width))), _SPANS)
-        found = scanned if found is None else found.unionByName(scanned)
-    if found is None:
-        found = texts.mapInArrow(_scanner(spark.sparkContext.broadcast(([], width))), _SPANS)
-    return found
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.monotonically_increasing_id().alias("row"))
+    parts = [spark.sparkContext.broadcast((part, width)) for part in _benchmark_parts(benchmark, part_bytes)]
+    if len(parts) > 1:  # stored, so that every scan sees the same keys
+        path = new_run_dir(spark, "keyed-texts")
+        texts.write.parquet(path)
+        texts = spark.read.schema("doc_id long, text string, row long").parquet(path)
+    scans = [texts.mapInArrow(_scanner(part), _SPANS) for part in parts or [spark.sparkContext.broadcast(([], width))]]
+    return reduce(DataFrame.unionByName, scans)
 
 
 def _scanner(windows):
@@ -102,6 +104,7 @@ def _scanner(windows):
         window_set = WindowSet(*windows.value)
         types = pa.schema(
             [
+                ("row", pa.int64()),
                 ("doc_id", pa.int64()),
                 ("n_words", pa.int64()),
                 ("spans", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
@@ -125,10 +128,11 @@ def _scanner(windows):
             rows = len(batch)
             yield pa.RecordBatch.from_arrays(
                 [
+                    batch.column(2),
                     batch.column(0),
                     pa.array(np.diff(words.limits), pa.int64()),
-                    pa.array([[{"first": a, "last": b} for a, b in spans.get(k, [])] for k in range(rows)], types.field(2).type),
-                    pa.array([sorted(items.get(k, ())) for k in range(rows)], types.field(3).type),
+                    pa.array([[{"first": a, "last": b} for a, b in spans.get(k, [])] for k in range(rows)], types.field("spans").type),
+                    pa.array([sorted(items.get(k, ())) for k in range(rows)], types.field("items").type),
                 ],
                 schema=types,
             )
@@ -143,13 +147,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, part_b
     items without id or text are ignored. Returns one row per input row:
     ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence), ``n_items``,
     ``items_sha256`` (of the sorted item ids, joined by commas) and
-    ``contaminated``. A NULL or empty text has no words. If the benchmark needs several
-    parts, rows that repeat a ``doc_id`` come out as one.
+    ``contaminated``. A NULL or empty text has no words.
     """
     sizes = benchmark.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     found = benchmark_spans(docs, benchmark, width, part_bytes)
     if sizes > part_bytes:
-        found = found.groupBy("doc_id").agg(
+        found = found.groupBy("row").agg(
+            F.max("doc_id").alias("doc_id"),
             F.max("n_words").alias("n_words"),
             F.flatten(F.collect_list("spans")).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),

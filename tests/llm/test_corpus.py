@@ -95,6 +95,14 @@ def test_contamination_counts_words_inside_windows(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()} == {2, 3}
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 24, 5])
+def test_contamination_keeps_rows_that_share_an_id(spark, part_bytes):
+    docs = _docs(spark, [(1, "a short item"), (1, "other words"), (None, "the long item here"), (None, "x")])
+    bench = spark.createDataFrame([(7, "short item"), (8, "long item")], "item_id long, text string")
+    rows = decontamination.contamination(docs, bench, part_bytes=part_bytes).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in rows) == [(0, 1, 0), (0, 4, 2), (1, 2, 0), (1, 3, 2)]
+
+
 def test_lines_are_dropped_after_their_first_occurrence(spark):
     line = "the quick brown fox jumps over the lazy dog and runs far away into the green forest"
     docs = _docs(spark, [(1, f"{line}\n\nfirst of its own"), (2, f"{line.upper()}\n{line}s\nsecond words here"), (3, None), (4, "")])
