@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm import decontamination, exact_dedup, language, line_dedup, lm_scoring, near_dedup, packing, token_store, toxicity
+from candlelake.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    line_dedup,
+    lm_scoring,
+    near_dedup,
+    packing,
+    secrets,
+    token_store,
+    toxicity,
+)
 from candlelake.session import new_run_dir
 from candlelake.sources.tables import table_path
 
@@ -73,3 +84,13 @@ def token_checksums(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     return packing.pack_documents(_table(spark, base_dir, "documents"), capacity=2048)
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds credentials or card numbers, as ``kind:start:end`` texts, with counts and a digest of the common kinds."""
+    found = secrets.find_secrets(_table(spark, base_dir, "documents"))
+    common = secrets.KINDS[:3]
+    text = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    counts = [F.size(F.filter("spans", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in common]
+    digest = F.sha2(text(F.filter("spans", lambda x: x["kind"].isin(*common))), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), text(F.col("spans")).alias("spans"))
