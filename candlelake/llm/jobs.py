@@ -91,6 +91,7 @@ def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     found = secrets.find_secrets(_table(spark, base_dir, "documents"))
     common = secrets.KINDS[:3]
     text = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in common]
+    kinds = F.transform("spans", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in common]
     digest = F.sha2(text(F.filter("spans", lambda x: x["kind"].isin(*common))), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), text(F.col("spans")).alias("spans"))
