@@ -36,3 +36,9 @@ def simple_return(close: Column, prev: Column) -> Column:
 def zero_as_null(c: Column) -> Column:
     """Published numbers show 0 as missing."""
     return F.when(c != 0, c)
+
+
+def correlation(a: str, b: str) -> Column:
+    """Aggregate: Pearson correlation of two columns; NULL where one never varies (``corr`` fails on such groups)."""
+    spread = F.stddev_pop(F.when(F.col(b).isNotNull(), F.col(a))) * F.stddev_pop(F.when(F.col(a).isNotNull(), F.col(b)))
+    return F.try_divide(F.covar_pop(a, b), spread)

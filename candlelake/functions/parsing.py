@@ -79,11 +79,24 @@ def with_price(df, text: str, out: str, invalid: str):
     return df.drop(f"{out}_x", f"{out}_cents")
 
 
+def _whole_part(number: Column) -> Column:
+    """A decimal number in text without what follows its point, as BIGINT; NULL outside that range.
+
+    The text is cut before it is converted, as a conversion of all its digits could round up. An exponent moves the point first.
+    """
+    sign, digits = F.regexp_extract(number, "^[+-]", 0), F.regexp_extract(number, "^[+-]?([0-9]*)", 1)
+    fraction, exponent = F.regexp_extract(number, r"\.([0-9]*)", 1), F.regexp_extract(number, "[eE](.*)", 1).try_cast("double")
+    # No text is longer than the least shift that leaves nothing, so wilder exponents give the same result.
+    shift = F.greatest(F.least(exponent, F.length(number) + 20), -F.length(number)).cast("int")
+    moved = F.rpad(F.concat(digits, fraction), F.greatest(F.length(digits) + shift, F.lit(0)), F.lit("0"))
+    whole = F.when(F.contains(F.lower(number), F.lit("e")), moved).otherwise(digits)
+    return F.when(F.translate(whole, "0", "") == "", F.lit(0)).otherwise(F.concat(sign, whole).try_cast("bigint"))
+
+
 def with_volume(df, text: str, out: str, invalid: str):
     """Add BIGINT column ``out``, the number in ``text`` truncated toward zero, and ``invalid``."""
     t = F.col(text)
-    exact = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)"))
-    df = df.withColumn(out, F.when(~is_missing(t), exact.try_cast("bigint")))
+    df = df.withColumn(out, F.when(~is_missing(t) & t.rlike(NUMBER_PATTERN), _whole_part(t)))
     return df.withColumn(invalid, ~is_missing(t) & F.col(out).isNull())
 
 

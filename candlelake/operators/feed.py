@@ -162,7 +162,8 @@ def _normalize_sql() -> str:
         cols.append(f"CASE WHEN NOT {_missing_sql(src)} THEN {_price_sql(src)} END AS {dst}")
         bad.append(f"(NOT {_missing_sql(src)} AND {_price_sql(src)} IS NULL)")
     vx = f"CASE WHEN regexp_full_match(trim(Volume), '{_NUMBER_RE}') THEN TRY_CAST(trim(Volume) AS DECIMAL(38,18)) END"
-    vol = f"TRY_CAST(trunc({vx}) AS BIGINT)"
+    plain = "regexp_full_match(trim(Volume), '[+-]?[0-9]+([.][0-9]*)?')"
+    vol = f"(CASE WHEN {plain} THEN TRY_CAST(split_part(trim(Volume), '.', 1) AS BIGINT) ELSE TRY_CAST(trunc({vx}) AS BIGINT) END)"
     cols.append(f"CASE WHEN NOT {_missing_sql('Volume')} THEN {vol} END AS volume")
     bad.append(f"(NOT {_missing_sql('Volume')} AND ({vol}) IS NULL)")
     date = f"CASE WHEN regexp_full_match(trim(Date), '{_DATE_RE}') THEN TRY_CAST(substr(trim(Date), 1, 10) AS DATE) END"

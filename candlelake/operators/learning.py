@@ -16,9 +16,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.functions.changes import simple_return
+from candlelake.functions.changes import correlation, simple_return
 from candlelake.operators import trailing
 from candlelake.schemas import PRICE
+from candlelake.session import stored_once
 
 DIRECTION_FEATURES = ["gap_5", "gap_20", "gap_60", "trend_5_20", "ret", "vol_20"]
 """Close against its 5, 20 and 60-bar averages, the 5-20 spread, the return and its volatility."""
@@ -28,7 +29,7 @@ def direction_features(bars: DataFrame) -> DataFrame:
     """Per bar: moving-average features and ``label`` (1 when the next close is higher).
 
     Computed per block of each instrument's history with 60 bars of context
-    before and one after, so no window holds a whole instrument.
+    before and one after, so no window holds a whole instrument. Features that a bar lacks history or prices for are NULL.
     """
     t = trailing.with_blocks(bars.select("stock_code", "date", "close"), 60, lookahead=1)
     w = trailing.block_window()
@@ -50,7 +51,7 @@ def direction_features(bars: DataFrame) -> DataFrame:
     def gap(a, b):
         return F.when(F.col(b) != 0, F.col(a).cast("double") / F.col(b).cast("double") - 1.0)
 
-    t = t.select(
+    return t.select(
         "stock_code",
         "date",
         "close",
@@ -62,10 +63,6 @@ def direction_features(bars: DataFrame) -> DataFrame:
         "vol_20",
         F.when(F.col("next_close").isNotNull() & F.col("close").isNotNull(), (F.col("next_close") > F.col("close")).cast("double")).alias("label"),
     )
-    complete = F.lit(True)
-    for c in DIRECTION_FEATURES:
-        complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
-    return t.filter(complete)
 
 
 def _direction_pipeline(reg_param: float) -> Pipeline:
@@ -84,17 +81,19 @@ def direction_classifier(bars: DataFrame, holdout_days: int = 90, reg_param: flo
     Returns every code's newest bar with ``prob_up``, ``predicted_up`` and the
     model's accuracy on the held-out days (``holdout_accuracy``) beside the
     share of rises there (``holdout_base_rate``), so a reader can tell skill
-    from the base rate.
+    from the base rate. A newest bar without all features has no score. The features
+    are computed once and written to the shared folder.
     """
-    feats = direction_features(bars)
-    newest = feats.agg(F.max("date")).first()[0]
+    feats = stored_once(direction_features(bars), "direction-features")
+    complete = F.forall(F.array(*DIRECTION_FEATURES), lambda x: x.isNotNull() & ~F.isnan(x))
+    newest = feats.filter(complete).agg(F.max("date")).first()[0]
     if newest is None:
         return bars.sparkSession.createDataFrame(
             [], "stock_code string, date date, close decimal(12,2), prob_up double, predicted_up boolean, "
             "holdout_accuracy double, holdout_base_rate double"
         )
     cutoff = F.date_sub(F.lit(newest), holdout_days)
-    labelled = feats.filter(F.col("label").isNotNull())
+    labelled = feats.filter(complete & F.col("label").isNotNull())
     model = _direction_pipeline(reg_param).fit(labelled.filter(F.col("date") < cutoff))
     held = model.transform(labelled.filter(F.col("date") >= cutoff)).agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("holdout_accuracy"),
@@ -102,13 +101,12 @@ def direction_classifier(bars: DataFrame, holdout_days: int = 90, reg_param: flo
     )
     latest = feats.withColumn("rn", F.row_number().over(Window.partitionBy("stock_code").orderBy(F.col("date").desc())))
     latest = latest.filter(F.col("rn") == 1).drop("rn")
-    scored = model.transform(latest).select(
+    scored = model.transform(latest.filter(complete)).select(
         "stock_code",
-        "date",
-        "close",
         vector_to_array("probability")[1].alias("prob_up"),
         (F.col("prediction") == 1.0).alias("predicted_up"),
     )
+    scored = latest.select("stock_code", "date", "close").join(scored, "stock_code", "left")
     # ``held`` is a single row of two metrics.
     return scored.join(F.broadcast(held), how="cross")
 
@@ -129,44 +127,44 @@ def return_profile(bars: DataFrame, index_code: str = "MKT01") -> DataFrame:
     t = trailing.with_blocks(bars.select("stock_code", "date", "close"), 2)
     w = trailing.block_window()
     t = t.withColumn("ret", simple_return(F.col("close"), F.lag("close").over(w)))
-    t = trailing.drop_context(t.withColumn("prev_ret", F.lag("ret").over(w))).filter(F.col("ret").isNotNull())
-    market = t.filter(F.col("stock_code") == index_code).select("date", F.col("ret").alias("m"))
-    t = t.join(market, "date", "left")
+    t = stored_once(trailing.drop_context(t.withColumn("prev_ret", F.lag("ret").over(w))), "returns")
+    market = t.filter((F.col("stock_code") == index_code) & F.col("ret").isNotNull()).select("date", F.col("ret").alias("m"))
+    # Written first, so that Spark sees how small the index series is and does not shuffle all returns by date.
+    t = t.join(stored_once(market, "index-returns"), "date", "left")
     return t.groupBy("stock_code").agg(
-        F.count(F.lit(1)).alias("n_returns"),
+        F.count("ret").alias("n_returns"),
         F.avg("ret").alias("mean_ret"),
         F.stddev_samp("ret").alias("vol"),
         F.skewness("ret").alias("skew"),
         F.kurtosis("ret").alias("kurt"),
-        F.corr("ret", "prev_ret").alias("autocorr"),
-        F.corr("ret", "m").alias("market_corr"),
+        correlation("ret", "prev_ret").alias("autocorr"),
+        correlation("ret", "m").alias("market_corr"),
         F.avg((F.col("ret") < 0).cast("double")).alias("down_share"),
     ).withColumn("log_vol", F.when(F.col("vol") > 0, F.log("vol")))
 
 
 def instrument_clusters(bars: DataFrame, k: int = 4, min_returns: int = 20, seed: int = 7) -> DataFrame:
-    """K-means clusters of codes by return shape (codes with enough returns).
+    """K-means clusters of codes by return shape.
 
-    Returns the code, its cluster, the distance to the cluster centre, the
+    Codes with fewer than ``min_returns`` returns, or whose price never moves, have no cluster; with
+    fewer than two others, none has.
+    Returns every code, its cluster, the distance to the cluster centre, the
     clustering features and the descriptive profile of its returns.
     """
-    prof = return_profile(bars).filter((F.col("n_returns") >= min_returns) & (F.col("vol") > 0))
+    profiles = stored_once(return_profile(bars), "return-profiles")
+    prof = profiles.filter((F.col("n_returns") >= min_returns) & (F.col("vol") > 0))
     for c in CLUSTER_FEATURES:
         prof = prof.withColumn(c, F.when(F.isnan(c), None).otherwise(F.col(c)))
     prof = prof.fillna(0.0, subset=CLUSTER_FEATURES)
     n = prof.count()
-    out_schema = (
-        "stock_code string, cluster int, distance double, "
-        + ", ".join(f"{c} double" for c in CLUSTER_FEATURES)
-        + ", n_returns bigint, "
-        + ", ".join(f"{c} double" for c in PROFILE_COLUMNS[1:])
-    )
-    if n == 0:
-        return bars.sparkSession.createDataFrame([], out_schema)
+    names = ["stock_code", "cluster", "distance", *CLUSTER_FEATURES, *PROFILE_COLUMNS]
+    left_out = profiles.withColumns({"cluster": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")}).select(*names)
+    if n < 2:
+        return left_out
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="features"),
-            KMeans(featuresCol="features", predictionCol="cluster", k=max(1, min(k, n)), seed=seed),
+            KMeans(featuresCol="features", predictionCol="cluster", k=min(k, n), seed=seed),
         ]
     )
     model = pipe.fit(prof)
@@ -180,6 +178,5 @@ def instrument_clusters(bars: DataFrame, k: int = 4, min_returns: int = 20, seed
     scored = scored.join(F.broadcast(centre_df), "cluster")
     sq = F.zip_with("f", "centre", lambda a, b: (a - b) * (a - b))
     dist = F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
-    return scored.select(
-        "stock_code", F.col("cluster").cast("int"), dist.alias("distance"), *CLUSTER_FEATURES, *PROFILE_COLUMNS
-    )
+    scored = scored.withColumn("distance", dist).withColumn("cluster", F.col("cluster").cast("int")).select(*names)
+    return scored.unionByName(left_out.join(scored.select("stock_code"), "stock_code", "left_anti"))

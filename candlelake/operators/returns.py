@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.changes import change_amount, change_percent, simple_return
 from candlelake.operators import trailing
+from candlelake.session import stored_once
 
 
 def with_prev_close(bars: DataFrame) -> DataFrame:
@@ -127,20 +128,21 @@ def index_beta(
 
     Returns are taken over the whole stored history, then paired by date
     inside ``[as_of - days, as_of]``. The index side has one row per date of
-    the window, so it stays small however many instruments there are.
+    the window and is written first, so that Spark sees how small it is and broadcasts it.
     """
     start = as_of - dt.timedelta(days=days)
     rets = with_return(bars.select("stock_code", "date", "close")).filter(
         F.col("date").between(F.lit(start), F.lit(as_of)) & F.col("ret").isNotNull()
     )
-    market = rets.filter(F.col("stock_code") == index_code).select("date", F.col("ret").alias("m"))
+    series = with_return(bars.filter(F.col("stock_code") == index_code).select("stock_code", "date", "close"))
+    series = series.filter(F.col("date").between(F.lit(start), F.lit(as_of)) & F.col("ret").isNotNull())
+    market = stored_once(series.select("date", F.col("ret").alias("m")), "index-returns")
     pairs = rets.filter(F.col("stock_code") != index_code).join(market, "date")
     stats = pairs.groupBy("stock_code").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.covar_pop("ret", "m").alias("cov"),
         F.var_pop("m").alias("var_m"),
         F.var_pop("ret").alias("var_r"),
-        F.corr("ret", "m").alias("corr"),
     )
     ok = (F.col("n_pairs") >= min_pairs) & (F.col("var_m") > 0) & (F.col("var_r") > 0)
     codes = instruments.filter(F.col("code") != index_code).select("code")
@@ -149,7 +151,7 @@ def index_beta(
         "code",
         F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"),
         F.when(ok, F.col("cov") / F.col("var_m")).alias("beta"),
-        F.when(ok, F.col("corr")).alias("correlation"),
+        F.when(ok, F.col("cov") / F.sqrt(F.col("var_m") * F.col("var_r"))).alias("correlation"),
     )
 
 

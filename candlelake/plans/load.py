@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from candlelake import schemas
 from candlelake.operators import feed, instruments, merge, quality, versions
 from candlelake.plans.common import newest_landing, table
-from candlelake.session import ensure_checkpoint_dir, new_run_dir
+from candlelake.session import new_run_dir
 from candlelake.sources.feed import read_landed_files
 from candlelake.sources.tables import (
     ensure_table,
     read_parquet,
     table_path,
     write_new,
-    write_partitioned,
 )
 
 
@@ -53,28 +52,17 @@ def _normalized(spark, base_dir):
     return feed.feed_normalize(feed.spread(table(spark, base_dir, "feed_rows")))
 
 
-def _flagged(spark, base_dir):
-    """Configured feed rows with their batch verdict, parsing the feed once.
-
-    The verdicts and the rows both read the parsed rows, so those are
-    checkpointed to the shared folder first instead of being parsed twice.
-    """
-    ensure_checkpoint_dir(spark)
-    listed = feed.listed_rows(feed_lookback(spark, base_dir), table(spark, base_dir, "watchlist")).checkpoint()
-    return feed.flag_rows(listed, feed.batch_status(listed))
-
-
 def load_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Batch verdicts; accepted and rejected rows are written as two tables,
-    ``<out>/checked_rows/rejected=false`` and ``rejected=true``."""
+    """Batch verdicts; the rows of accepted and of rejected batches are written as ``accepted_rows`` and ``rejected_rows``."""
     target = out_dir or new_run_dir(spark, "load_quarantine")
-    _write_checked(spark, base_dir, target)
+    _write_accepted(spark, base_dir, target)
     return spark.read.parquet(f"{target}/batches")
 
 
 def feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest accepted feed row of every instrument and date."""
-    return feed.feed_dedup(feed.accepted_rows(_flagged(spark, base_dir)))
+    parsed, batches = _write_parsed(spark, base_dir, new_run_dir(spark, "feed_dedup"))
+    return feed.feed_dedup(feed.accepted_rows(feed.flag_rows(parsed, batches)))
 
 
 def instrument_universe(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,7 +89,7 @@ def price_upsert(
     """The price table after upserting the deduplicated feed; written to a new folder."""
     load_ts = _load_ts(spark, base_dir, load_ts)
     target = out_dir or new_run_dir(spark, "price_upsert")
-    accepted = feed.accepted_rows(_write_checked(spark, base_dir, target))
+    accepted = _write_accepted(spark, base_dir, target)
     since = accepted.agg(F.min("date")).first()[0]
     merged = merge.price_upsert(table(spark, base_dir, "price_bars"), feed.feed_dedup(accepted), load_ts, since)
     path = write_new(merged, table_path(target, "price_bars"))
@@ -116,14 +104,14 @@ def bar_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def bar_versions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every bar's successive values and when each was current; written as ``bar_versions``."""
     target = out_dir or new_run_dir(spark, "bar_versions")
-    accepted = feed.accepted_rows(_write_checked(spark, base_dir, target))
+    accepted = _write_accepted(spark, base_dir, target)
     found = versions.bar_versions(table(spark, base_dir, "price_bars"), accepted, table(spark, base_dir, "deliveries"))
     return spark.read.parquet(write_new(found, f"{target}/bar_versions"))
 
 
 def rescaled_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The loaded price history on the scale of each instrument's newest delivery."""
-    accepted = feed.accepted_rows(_write_checked(spark, base_dir, out_dir or new_run_dir(spark, "rescaled_history")))
+    accepted = _write_accepted(spark, base_dir, out_dir or new_run_dir(spark, "rescaled_history"))
     return versions.rescaled_history(table(spark, base_dir, "price_bars"), accepted)
 
 
@@ -142,18 +130,18 @@ def load_report(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return written
 
 
-def _write_checked(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
-    """Parse and validate the feed once; write parsed rows, verdicts and split rows.
-
-    Returns the rows split by verdict. The parsed rows are
-    written first so the verdicts and the split read them instead of parsing
-    the feed twice.
-    """
+def _write_parsed(spark: SparkSession, base_dir: str, target: str) -> tuple[DataFrame, DataFrame]:
+    """The feed's listed rows and their batches' verdicts. Rows are written first, so the feed is parsed once."""
     listed = feed.listed_rows(feed_lookback(spark, base_dir), table(spark, base_dir, "watchlist"))
     parsed = spark.read.parquet(write_new(listed, f"{target}/parsed_rows"))
-    batches = spark.read.parquet(write_new(feed.batch_status(parsed), f"{target}/batches"))
-    flagged = feed.flag_rows(parsed, batches)
-    return read_parquet(spark, write_partitioned(flagged, f"{target}/checked_rows", "rejected"), flagged.schema)
+    return parsed, spark.read.parquet(write_new(feed.batch_status(parsed), f"{target}/batches"))
+
+
+def _write_accepted(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
+    """Write parsed rows, verdicts and, as two tables, accepted and rejected rows; returns the accepted ones."""
+    flagged = feed.flag_rows(*_write_parsed(spark, base_dir, target))
+    write_new(feed.rejected_rows(flagged), f"{target}/rejected_rows")
+    return spark.read.parquet(write_new(feed.accepted_rows(flagged), f"{target}/accepted_rows"))
 
 
 def ensure_tables(spark: SparkSession, base_dir: str) -> DataFrame:

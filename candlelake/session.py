@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,6 +36,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/candlelake/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back, for results that several steps use.
+
+    Spark knows the size of what it reads, so small tables are broadcast and large ones are not.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "candlelake") -> SparkSession:
     """A local session with the settings the library expects (UTC, AQE, no UI)."""
     return (

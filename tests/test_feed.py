@@ -133,6 +133,18 @@ def test_volume_truncates_toward_zero(spark):
     ]
 
 
+def test_volumes_are_cut_exactly(spark):
+    cases = {
+        "12.9999999999999999999": 12, "-0.99999999999999999999999": 0, ".9": 0, "-.5e0": 0, "+7.": 7, "1.2999999999999999999999e1": 12,
+        "9223372036854775807.9": 2**63 - 1, "-9223372036854775808.5": -(2**63), "9223372036854775808": None, "123456e-3": 123,
+        "0.00000000000000000000012345e25": 1234, "1e-99999999999": 0, "0e99999999999": 0, "1e99999999999": None, "5E2": 500, "1e18": 10**18,
+        "0000000000000000000000000000000000000000042.5": 42, "1e": None,
+    }
+    rows = feed.feed_normalize(_feed(spark, [("2024-01-02", None, None, None, None, v) for v in cases])).orderBy("seq").collect()
+    assert {text: row.volume for text, row in zip(cases, rows)} == cases
+    assert [row.bad for row in rows] == [value is None for value in cases.values()]
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_normalize_equals_plain_python_on_every_feed_row(spark, request, which):
     base = request.getfixturevalue(which)

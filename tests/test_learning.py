@@ -7,6 +7,8 @@ import math
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from candlelake import schemas
 from candlelake.operators import learning
 
@@ -55,3 +57,21 @@ def test_clusters_separate_calm_and_wild_instruments(spark):
     out = {r.stock_code: r.cluster for r in learning.instrument_clusters(_bars(spark, series), k=2).collect()}
     assert len({out["S0"], out["S1"], out["S2"]}) == 1 and len({out["S3"], out["S4"], out["S5"]}) == 1
     assert out["S0"] != out["S3"]
+
+
+def test_instruments_that_cannot_be_clustered_are_listed_without_a_cluster(spark):
+    rng = random.Random(9)
+    series = {"long": [100 + rng.random() for _ in range(60)], "wild": [100 + 50 * rng.random() for _ in range(60)], "short": [100.0, 101.0, 102.0], "flat": [50.0] * 60, "single": [7.0]}
+    out = {r.stock_code: r for r in learning.instrument_clusters(_bars(spark, series), k=2).collect()}
+    assert {code: r.cluster is None for code, r in out.items()} == {"long": False, "wild": False, "short": True, "flat": True, "single": True}
+    assert out["short"].n_returns == 2 and out["single"].n_returns == 0
+
+
+def test_an_incomplete_newest_bar_is_listed_without_a_score(spark):
+    rng = random.Random(3)
+    series = {code: [100 + rng.gauss(0, 2) for _ in range(300)] for code in ("A", "B")}
+    bars = _bars(spark, series)
+    newest = bars.groupBy().agg({"date": "max"}).first()[0]
+    bars = bars.withColumn("close", F.when((F.col("stock_code") == "A") & (F.col("date") == newest), None).otherwise(F.col("close")))
+    out = {r.stock_code: r for r in learning.direction_classifier(bars, holdout_days=60).collect()}
+    assert out["A"].date == out["B"].date == newest and out["A"].prob_up is None and 0 <= out["B"].prob_up <= 1

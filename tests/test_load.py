@@ -37,6 +37,21 @@ def test_load_writes_every_output(spark, odd, tmp_path):
     assert rejected.select("delivery_id", "code").distinct().count() == report.filter("status = 'rejected'").count()
 
 
+def test_accepted_and_rejected_rows_are_two_tables_even_if_one_is_empty(spark, odd, tmp_path):
+    good = str(tmp_path / "good")
+    for name in schemas.TABLES:
+        table = spark.read.schema(schemas.TABLES[name]).parquet(table_path(odd, name))
+        if name == "feed_rows":
+            table = table.where("Date RLIKE '^[0-9]{4}-01-0[2-9]$'").withColumns({c: F.lit("5") for c in ("Open", "High", "Low", "Close", "Volume")})
+        table.write.parquet(table_path(good, name))
+    for base, some_rejected in ((odd, True), (good, False)):
+        out = str(tmp_path / f"out-{some_rejected}")
+        counts = load.load_quarantine(spark, base, out).groupBy("status").agg(F.sum("row_count")).collect()
+        accepted, rejected = (spark.read.parquet(f"{out}/{name}").count() for name in ("accepted_rows", "rejected_rows"))
+        assert {"accepted": accepted, "rejected": rejected} == {"accepted": 0, "rejected": 0, **dict(map(tuple, counts))}
+        assert accepted + rejected > 0 and (rejected > 0) == some_rejected
+
+
 def test_result_does_not_depend_on_row_order(spark, sf01, tmp_path):
     base = load.load_market_data(spark, sf01, TS, out_dir=str(tmp_path / "a"))
     shuffled = str(tmp_path / "shuffled")
