@@ -27,7 +27,8 @@ from candlelake.session import new_run_dir
 _START = np.uint64(0x5EED)
 _STRENGTH = 10.0
 _WORD = np.uint64(1)
-_BLOCKS = "block long, doc_id long, text string, target boolean, part long, grams binary, background binary, chosen binary"
+_BLOCKS = "block long, docs binary"
+_COUNTS = "block long, part long, grams binary, background binary, chosen binary"
 _SUMS = "block long, part long, background binary, chosen binary, n_distinct long, n_background long, n_chosen long"
 
 
@@ -80,61 +81,81 @@ class Vocabulary:
 
 
 def _with_target(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and whether the document belongs to ``target``."""
+    """``doc_id``, ``text`` and whether the document belongs to ``target``.
+
+    The target can be any part of the corpus, so this is a merge join at every size.
+    """
     chosen = target.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(chosen.hint("merge"), "doc_id", "left")
     return texts.withColumn("target", F.coalesce("target", F.lit(False)))
 
 
-def _cut_blocks(texts: DataFrame, block_bytes: int, part_bits: int) -> DataFrame:
-    """The documents with the ``block`` they belong to, and rows with the counts of each block's keys.
+def _cut_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """The documents in compressed blocks of about ``block_bytes`` of text."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, parts, size = TaskContext.get().partitionId() << 32, [], 0
+
+        def close() -> pa.RecordBatch:
+            docs = pa.Table.from_batches(parts).combine_chunks()
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(docs)
+            return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "docs"])
+
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+            at = 0
+            while at < len(batch):
+                ends = size + np.cumsum(sizes[at:], dtype=np.int64)
+                end = at + int(np.searchsorted(ends, block_bytes)) + 1
+                parts.append(batch.slice(at, end - at))
+                size = int(ends[min(end, len(batch)) - at - 1])
+                at = end
+                if size >= block_bytes:
+                    yield close()
+                    number, parts, size = number + 1, [], 0
+        if parts:
+            yield close()
+
+    return texts.mapInArrow(cut, _BLOCKS)
+
+
+def _read_docs(block: bytes) -> pa.Table:
+    return pa.ipc.open_stream(block).read_all()
+
+
+def _count_blocks(blocks: DataFrame, part_bits: int) -> DataFrame:
+    """The counts of each block's keys.
 
     Keys are cut into 2^``part_bits`` ranges (``part``); a block has a row for each range in which it has keys.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
-            numbers = np.cumsum(sizes, dtype=np.int64) // block_bytes
-            begins = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(batch)]
-            for first, last in zip(begins, begins[1:]):
-                if first == last:
-                    continue
-                docs = batch.slice(first, last - first)
-                yield _filled(block=pa.array([block] * len(docs), pa.int64()), doc_id=docs[0], text=docs[1], target=docs[2])
-                yield count(block, docs)
-                block += 1
-
-    def count(block: int, docs: pa.RecordBatch) -> pa.RecordBatch:
-        words = find_words(docs[1], VISIBLE)
+            for block, docs in zip(*batch.columns):
+                yield count(block.as_py(), _read_docs(docs.as_py()))
+
+    def count(block: int, docs: pa.Table) -> pa.RecordBatch:
+        words = find_words(docs["text"], VISIBLE)
         keys, places = np.unique(_gram_keys(words), return_inverse=True)
-        chosen = np.repeat(docs[2].to_numpy(zero_copy_only=False), np.diff(words.limits))
+        chosen = np.repeat(docs["target"].to_numpy(), np.diff(words.limits))
         background = np.bincount(places, minlength=len(keys))
         target = np.bincount(places[np.tile(chosen, 2)], minlength=len(keys))
         parts = (keys >> np.uint64(1) >> np.uint64(63 - part_bits)).astype(np.int64)
         found, begins = np.unique(parts, return_index=True)
         cut_up = lambda x: np.split(x, begins[1:])[: len(found)]
         pieces = lambda x: pa.array([_pack(piece) for piece in cut_up(x)], pa.binary())
-        return _filled(
-            block=pa.array([block] * len(found), pa.int64()),
-            part=pa.array(found),
-            grams=pa.array([_pack(np.diff(piece, prepend=np.uint64(0))) for piece in cut_up(keys)], pa.binary()),
-            background=pieces(background),
-            chosen=pieces(target),
-        )
-
-    return texts.mapInArrow(cut, _BLOCKS)
-
+        columns = [
+            pa.array([block] * len(found), pa.int64()),
+            pa.array(found),
+            pa.array([_pack(np.diff(piece, prepend=np.uint64(0))) for piece in cut_up(keys)], pa.binary()),
+            pieces(background),
+            pieces(target),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=["block", "part", "grams", "background", "chosen"])
 
-def _filled(**columns: pa.Array) -> pa.RecordBatch:
-    """A batch of the blocks table with NULL in all columns that are not given."""
-    kinds = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary()}
-    size = len(columns["block"])
-    fields = [field.split() for field in _BLOCKS.split(", ")]
-    return pa.RecordBatch.from_arrays(
-        [columns[name] if name in columns else pa.nulls(size, kinds[kind]) for name, kind in fields], names=[name for name, _ in fields]
-    )
+    return blocks.mapInArrow(count_all, _COUNTS)
 
 
 def _add_up(part: pa.Table) -> pa.Table:
@@ -169,15 +190,15 @@ def score_documents(docs: DataFrame, target: DataFrame, block_bytes: int = 4 <<
     path = new_run_dir(spark, "ngram-counts")
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     part_bits = min(40, (size // block_bytes).bit_length())
-    _cut_blocks(_with_target(docs, target), block_bytes, part_bits).write.parquet(f"{path}/blocks")
+    _cut_blocks(_with_target(docs, target), block_bytes).write.parquet(f"{path}/blocks")
     blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
-    counts = blocks.where("part IS NOT NULL").select("block", "part", "grams", "background", "chosen")
-    counts.groupBy("part").applyInArrow(_add_up, _SUMS).write.parquet(f"{path}/sums")
+    _count_blocks(blocks, part_bits).groupBy("part").applyInArrow(_add_up, _SUMS).write.parquet(f"{path}/sums")
     sums = spark.read.schema(_SUMS).parquet(f"{path}/sums")
     distinct, *totals = sums.where("block IS NULL").agg(*(F.sum(f"n_{x}") for x in ("distinct", "background", "chosen"))).first()
     vocabulary = Vocabulary(distinct or 0, np.array([x or 0 for x in totals], dtype=float))
 
-    def score(texts: pa.Table, parts: pa.Table) -> pa.Table:
+    def score(block: pa.Table, parts: pa.Table) -> pa.Table:
+        texts = _read_docs(block["docs"][0].as_py())
         words = find_words(texts["text"], VISIBLE)
         _, places = np.unique(_gram_keys(words), return_inverse=True)
         grams = places.reshape(2, -1)
@@ -194,6 +215,5 @@ def score_documents(docs: DataFrame, target: DataFrame, block_bytes: int = 4 <<
         return pa.Table.from_arrays(columns, names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
     kinds = "doc_id long, n_words long, target_loss double, background_loss double, score double"
-    texts = blocks.where("part IS NULL").select("block", "doc_id", "text", "target")
     parts = sums.where("block IS NOT NULL").select("block", "part", "background", "chosen")
-    return texts.groupBy("block").cogroup(parts.groupBy("block")).applyInArrow(score, kinds)
+    return blocks.groupBy("block").cogroup(parts.groupBy("block")).applyInArrow(score, kinds)
