@@ -11,39 +11,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.llm.rows import drop_rows
 from candlelake.llm.words import ALPHANUMERIC, Words, find_words, gram_hashes
 from candlelake.session import new_run_dir
 
 _SPANS = "row long, doc_id long, n_words long, spans array<struct<first:long,last:long>>, items array<string>"
-_FILTER_BITS = 24
+_FILTER_BITS = 23
 
 
 class WindowSet:
     """The windows of a part of the benchmark, as a hash set that can be broadcast.
 
-    Holds for each window length the sorted window hashes with the windows'
-    words, which a hit is verified against, and the items they come from.
+    Holds for each window length the sorted window hashes and the windows' places in the
+    benchmark's text, which a hit is verified against: some 50 bytes for each word.
     """
 
     def __init__(self, items: list[tuple[str, str]], width: int):
-        words = find_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
-        owners: dict[int, dict[int, set[str]]] = defaultdict(lambda: defaultdict(set))
-        content: dict[int, dict[int, tuple[bytes, ...]]] = defaultdict(dict)
-        for k, (item, _) in enumerate(items):
-            first, last = int(words.limits[k]), int(words.limits[k + 1])
-            n = min(width, last - first)
-            if n:
-                for at, key in enumerate(gram_hashes(words.hashes[first:last], n).tolist(), first):
-                    owners[n][key].add(item)
-                    content[n][key] = word_texts(words, at, n)
-        self.owners = {n: dict(x) for n, x in owners.items()}
-        self.content = dict(content)
-        self.keys = {n: np.sort(np.array(list(x), dtype=np.uint64)) for n, x in owners.items()}
-        self.seen = {}
-        for n, keys in self.keys.items():  # one bit of memory rules out nearly every other window
-            self.seen[n] = np.zeros(1 << _FILTER_BITS, dtype=bool)
+        self.names = [item for item, _ in items]
+        self.words = words = find_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
+        sizes = np.minimum(np.diff(words.limits), width)
+        self.keys, self.places, self.seen, self.found = {}, {}, {}, {}
+        for n in np.unique(sizes[sizes > 0]).tolist():
+            # Windows begin wherever ``n`` words are left; shorter items have just one.
+            begins = [np.arange(words.limits[k], words.limits[k + 1] - n + 1) for k in np.flatnonzero(sizes == n)]
+            places = np.concatenate(begins)
+            keys = gram_hashes(words.hashes, n)[places]
+            order = np.argsort(keys)
+            self.keys[n], self.places[n] = keys[order], places[order]
+            self.seen[n] = np.zeros(1 << _FILTER_BITS, dtype=bool)  # rules out nearly every other window
             self.seen[n][keys >> np.uint64(64 - _FILTER_BITS)] = True
 
+    def _window(self, n: int, key: np.uint64) -> tuple[tuple[bytes, ...], set[str]]:
+        """The words of a window and the items that have it."""
+        known = self.found.get((n, key))
+        if known is None:
+            first, last = (int(np.searchsorted(self.keys[n], key, side=side)) for side in ("left", "right"))
+            places = self.places[n][first:last]
+            owners = np.unique(np.searchsorted(self.words.limits, places, side="right") - 1)
+            known = self.found[n, key] = word_texts(self.words, int(places[0]), n), {self.names[k] for k in owners.tolist()}
+        return known
+
     def hits(self, words: Words) -> Iterator[tuple[int, int, set[str]]]:
         """First word, length and items of every verified window in a batch of texts, texts' limits aside."""
         for n, keys in self.keys.items():
@@ -51,9 +58,9 @@ class WindowSet:
             maybe = np.flatnonzero(self.seen[n][grams >> np.uint64(64 - _FILTER_BITS)])
             place = np.minimum(np.searchsorted(keys, grams[maybe]), len(keys) - 1)
             for at in maybe[keys[place] == grams[maybe]].tolist():
-                key = int(grams[at])
-                if word_texts(words, at, n) == self.content[n][key]:
-                    yield at, n, self.owners[n][key]
+                text, owners = self._window(n, grams[at])
+                if word_texts(words, at, n) == text:
+                    yield at, n, owners
 
 
 def word_texts(words: Words, at: int, n: int) -> tuple[bytes, ...]:
@@ -181,9 +188,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, part_b
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """The documents that share no window with the benchmark, with all their columns."""
-    hit = contamination(docs, benchmark, width).where("contaminated").select(F.col("doc_id").alias("_hit_id"))
-    return docs.join(hit, docs["doc_id"] == hit["_hit_id"], "left_anti")
+    """The documents that share no window with the benchmark, with all their columns.
+
+    Every row is judged by its own text, whatever others have its ``doc_id``.
+    """
+    return drop_rows(docs, lambda keyed: contamination(keyed, benchmark, width).where("contaminated"))
 
 
 def remove_contaminated_spans(

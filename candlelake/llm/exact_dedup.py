@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -165,9 +166,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns.
 
-    Rows that repeat both ``doc_id`` and ``text`` stay once; rows without ``doc_id`` are
-    compared among themselves only.
+    Rows are told apart by id and text: different texts that share an id all stay, rows
+    that repeat both stay once. Of equal texts, one row without ``doc_id`` stays if none has an id.
     """
-    dropped = exact_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_dropped_id"))
-    kept = docs.join(dropped, docs["doc_id"] == dropped["_dropped_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    lower = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    digest, doc_id = F.sha2(lower, 256), F.col("doc_id").cast("long")
+    dropped = exact_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_dropped_id"), F.col("text_sha256").alias("_dropped_text"))
+    same = doc_id.eqNullSafe(F.col("_dropped_id")) & (digest == F.col("_dropped_text"))
+    kept = docs.join(dropped, same, "left_anti").withColumn("_digest", digest)
+    return kept.dropDuplicates(["doc_id", "_digest"]).drop("_digest")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.llm.rows import drop_rows
 from candlelake.llm.words import byte_table, find_words, mix
 
 UNDETERMINED = "und"
@@ -18,7 +19,7 @@ _GRAM = 3
 _BUCKET_BITS = 15
 #: Documents handled at once, which bounds a task's memory.
 _SLICE = 50
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 #: Letters of words: a-z after lower-casing, and every non-ASCII character.
 _LETTERS = byte_table(lambda b: 0x61 <= b <= 0x7A or b >= 0x80)
 
@@ -152,6 +153,4 @@ def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
-    lost = identify_languages(docs, model).where(F.col("lang_pred") == UNDETERMINED)
-    lost = lost.select(F.col("doc_id").alias("_lost_id"))
-    return docs.join(lost, docs["doc_id"] == lost["_lost_id"], "left_anti")
+    return drop_rows(docs, lambda keyed: identify_languages(keyed, model).where(F.col("lang_pred") == UNDETERMINED))

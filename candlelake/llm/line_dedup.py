@@ -14,14 +14,12 @@ from candlelake.llm.similarity import band_keys, hash_minima, similar_groups
 from candlelake.llm.words import mix
 from candlelake.session import new_run_dir
 
-_BANDS, _ROWS = 20, 3
-_WIDTH = 8
-#: Lines of up to so many bytes are also compared by shorter shingles, as one changed letter touches
-#: too many of the long ones. In longer lines, unrelated texts would share most short shingles.
-_SHORT = 160
-_SHORT_WIDTH = 3
-#: Their buckets come from shingles of four bytes, of which unrelated lines share far fewer.
-_SHORT_BANDS, _SHORT_ROWS, _SHORT_KEY_WIDTH = 40, 5, 4
+#: Lines are compared by shingles of three bytes, of which one changed letter touches few. Long unrelated
+#: texts share most of these, so half of the shingles of eight bytes must agree, too: edits that leave
+#: 80% of the short ones leave at least 54% of the long ones.
+_WIDTHS, _LONG_PERCENT = (3, 8), 50
+#: Buckets come from shingles of four bytes, of which unrelated lines share fewer.
+_BANDS, _ROWS, _KEY_WIDTH = 32, 5, 4
 _LINES = "doc_id long, line_no int, id long, keys array<long>"
 
 
@@ -43,13 +41,13 @@ def _shingles(data: bytes, width: int) -> np.ndarray:
 
 
 def _shingle_sets(data: bytes) -> list[np.ndarray]:
-    """The sets by which a line is compared: two for short lines, one for others."""
-    widths = (_WIDTH, _SHORT_WIDTH) if len(data) <= _SHORT else (_WIDTH,)
-    return [np.unique(_shingles(data, width)) for width in widths]
+    """The sets by which a line is compared."""
+    return [np.unique(_shingles(data, width)) for width in _WIDTHS]
 
 
-def _band_keys(keys: list[bytes], width: int, bands: int, rows: int) -> np.ndarray:
-    """The band keys of lines by shingles of one width, one row per line."""
+def _sign_lines(keys: list[bytes]) -> np.ndarray:
+    """The band keys of each line, one row per line."""
+    width = _KEY_WIDTH
     padded = [key.ljust(width, b"\0") for key in keys]
     begins = np.concatenate([[0], np.cumsum([len(x) for x in padded])])
     shingles = (mix(_shingles(b"".join(padded) + b"\0" * (width - 1), width)) >> np.uint64(32)).astype(np.uint32)
@@ -57,20 +55,8 @@ def _band_keys(keys: list[bytes], width: int, bands: int, rows: int) -> np.ndarr
     inside = np.ones(len(shingles), dtype=bool)
     for k in range(1, width):
         inside[begins[1:] - k] = False
-    counts = np.diff(begins) - (width - 1)
-    limits = np.concatenate([[0], np.cumsum(counts)])
-    return band_keys(hash_minima(shingles[inside], limits, bands * rows), rows)
-
-
-def _sign_lines(keys: list[bytes]) -> list[np.ndarray]:
-    """The band keys of each line; short lines have more."""
-    signed = list(_band_keys(keys, _WIDTH, _BANDS, _ROWS))
-    short = [k for k, key in enumerate(keys) if len(key) <= _SHORT]
-    if short:
-        more = _band_keys([keys[k] for k in short], _SHORT_KEY_WIDTH, _SHORT_BANDS, _SHORT_ROWS)
-        for k, own in zip(short, more):
-            signed[k] = np.concatenate([signed[k], own])
-    return signed
+    limits = np.concatenate([[0], np.cumsum(np.diff(begins) - (width - 1))])
+    return band_keys(hash_minima(shingles[inside], limits, _BANDS * _ROWS), _ROWS)
 
 
 def _split_lines(docs: DataFrame) -> DataFrame:
@@ -94,10 +80,10 @@ def _split_lines(docs: DataFrame) -> DataFrame:
                 keys = _sign_lines([key for _, key in new.values()])
                 doc_ids, numbers, ids, firsts = zip(*rows)
                 sizes = np.zeros(len(rows), dtype=np.int64)
-                sizes[[k for k, _ in new.values()]] = [len(own) for own in keys]
+                sizes[[k for k, _ in new.values()]] = _BANDS
                 limits = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
                 columns = [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(ids, pa.int64())]
-                columns.append(pa.ListArray.from_arrays(limits, pa.array(np.concatenate(keys))))
+                columns.append(pa.ListArray.from_arrays(limits, pa.array(keys.ravel())))
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line_no", "id", "keys"])
 
     return docs.mapInArrow(split, _LINES)
@@ -128,23 +114,23 @@ def _texts_of(docs: DataFrame, lines: DataFrame):
 def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Every document without the lines that repeat, exactly or nearly, an earlier line of any document.
 
-    Needs ``doc_id`` and ``text``; other columns are ignored. Lines are compared by
-    their sets of eight-byte shingles after lower-casing and collapsing white space, lines of up to 160
-    bytes also by three-byte shingles; they are linked at a Jaccard similarity of ``percent`` / 100 by either, and of each connected group
+    Needs ``doc_id`` and ``text``; other columns are ignored. Lines are compared after lower-casing and collapsing white
+    space. Two are linked if their sets of three-byte shingles have a Jaccard similarity of ``percent`` / 100 and those of
+    eight-byte shingles one of a half, whatever their length. Of each connected group
     the line with the least ``doc_id`` and line number stays. Blank lines stay.
     Returns one row per input row: ``doc_id``, ``n_lines``, ``n_dropped`` and ``text``. A NULL text
     stays NULL and has no lines; documents without ``doc_id`` are returned
     whole. If a ``doc_id`` comes with several texts, a line number is dropped from all of them, so ids should be unique.
 
-    20 bands of 3 minima miss a pair at similarity 0.8 with a probability below one in a million, and the 40 bands
-    of 5 for short lines one with a single changed letter with a probability below 0.0001.
+    32 bands of 5 minima miss a pair whose four-byte shingles have a similarity of 0.8 with a probability of 3e-6, and
+    one at the limit, with its edits spread evenly, with one of 0.0003.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "lines")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     _split_lines(texts.where("doc_id IS NOT NULL")).write.parquet(path)
     lines = spark.read.schema(_LINES).parquet(path)
-    groups = similar_groups(lines, _texts_of(texts, lines), _shingle_sets, percent)
+    groups = similar_groups(lines, _texts_of(texts, lines), _shingle_sets, [percent, _LONG_PERCENT])
     placed = lines.select("doc_id", "line_no", "id").join(groups, "id", "left")
     placed = placed.select("doc_id", "line_no", F.coalesce("component", "id").alias("component"))
     at = F.struct("doc_id", "line_no")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.llm.rows import drop_rows
 from candlelake.llm.similarity import band_keys, hash_minima, similar_groups
 from candlelake.llm.words import VISIBLE, find_words, mix, shingle_sets
 from candlelake.session import new_run_dir
@@ -111,6 +112,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    dropped = near_duplicates(docs, shingle_words, percent).where("NOT kept").select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped_id"], "left_anti")
+    """One document of each group of near duplicates, with all its columns.
+
+    Rows are told apart by id and text, so different texts that share an id, or have none, are documents of their own.
+    """
+    return drop_rows(docs, lambda keyed: near_duplicates(keyed, shingle_words, percent).where("NOT kept"))

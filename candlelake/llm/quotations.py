@@ -130,7 +130,7 @@ def _roots(parents: DataFrame, base: str) -> DataFrame:
 def build_conversations(messages: DataFrame) -> DataFrame:
     """Link every reply to the message that it quotes and give each conversation its order, without quotations.
 
-    Needs ``message_id`` (long, unique), ``sent_at`` (any ordered type) and ``text``; other
+    Needs ``message_id`` (long), ``sent_at`` (any ordered type) and ``text``; other
     columns are ignored. A quoted passage and an own text match when they agree but for case and white
     space. The first-level passage names the answered message; if no message has that whole text, the one
     that covers most of its lines and paragraphs does, and if there is none, the next deeper level that is found. Of
@@ -141,12 +141,15 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     ``parent_id`` (NULL for first messages), ``depth`` (replies between it and the first
     message), ``position`` (a sortable key: conversations in order of ``conversation_id``, then by depth, time and id), ``n_quoted`` (its quote
     levels) and ``body``. A NULL or empty text has an empty body and starts its own conversation. Rows
-    without ``message_id`` are left out, as nothing can refer to them.
+    without ``message_id`` are left out, as nothing can refer to them. Rows that share one are one message: the
+    first sent counts, and of several at that time the first by text.
     """
     spark = messages.sparkSession
     base = new_run_dir(spark, "quotations")
     messages = messages.select(F.col("message_id").cast("long"), "sent_at", F.col("text").cast("string"))
-    parsed = parse_quotations(messages.where("message_id IS NOT NULL"))
+    first = F.min(F.struct("sent_at", "text"))
+    messages = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(first.alias("first")).select("message_id", "first.*")
+    parsed = parse_quotations(messages)
     parsed.write.parquet(f"{base}/parsed")
     parsed = spark.read.schema(parsed.schema).parquet(f"{base}/parsed")
 

@@ -62,13 +62,13 @@ def band_keys(minima: np.ndarray, rows: int) -> np.ndarray:
 class SetTest:
     """Whether two sets are similar: by their signatures first, if there are any, then exactly.
 
-    ``to_set`` makes the sorted distinct elements of an item's stored facts, or a list of such sets: items are
-    then similar if the first sets of both are, or the second ones, and so on. Sets
+    ``to_set`` makes the sorted distinct elements of an item's stored facts. Sets
     are similar when 100 times the intersection is at least ``percent`` times the
-    union. Signatures may fall short of that share by ``margin``.
+    union. With several percentages, ``to_set`` makes a list of as many sets, and all of them must be similar.
+    Signatures may fall short of the share by ``margin``.
     """
 
-    def __init__(self, to_set: Callable[[bytes], np.ndarray | list[np.ndarray]], percent: int, margin: float | None):
+    def __init__(self, to_set: Callable[[bytes], np.ndarray | list[np.ndarray]], percent: int | list[int], margin: float | None):
         self.to_set, self.percent = to_set, percent
         self.least_share = None if margin is None else percent / 100 - margin
 
@@ -80,19 +80,52 @@ class SetTest:
 
     def similar(self, a: np.ndarray | list[np.ndarray], b: np.ndarray | list[np.ndarray]) -> bool:
         """The exact test."""
-        if isinstance(a, list):
-            return any(self.similar(x, y) for x, y in zip(a, b))
-        if 100 * min(len(a), len(b)) < self.percent * max(len(a), len(b)):
+        if isinstance(self.percent, list):
+            return all(self._alike(x, y, percent) for x, y, percent in zip(a, b, self.percent))
+        return self._alike(a, b, self.percent)
+
+    @staticmethod
+    def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+        if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
             return False
         shared = len(np.intersect1d(a, b, assume_unique=True))
-        return 100 * shared >= self.percent * (len(a) + len(b) - shared)
+        return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
 def _shared_buckets(banded: DataFrame) -> DataFrame:
-    """``key`` and ``id`` of the items in band buckets that hold at least two different items."""
+    """``key`` and ``id`` of the items in band buckets that hold at least two different items.
+
+    Rows are sorted over all tasks, so the members of a bucket are neighbours and each row only needs
+    a look at those beside it. A large bucket can spread over several tasks. The first and the last row of a task
+    always stay, as their neighbours are elsewhere; alone in a bucket they do no harm.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each batch waits for the next one, as its last row's fate depends on it."""
+        keys, ids, before = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), None
+
+        def shared(after: int | None) -> pa.RecordBatch:
+            same = keys[1:] == keys[:-1]
+            stays = np.append(before is None or before == keys[0], same) | np.append(same, after is None or after == keys[-1])
+            return pa.RecordBatch.from_arrays([pa.array(keys[stays]), pa.array(ids[stays])], names=["key", "id"])
+
+        for batch in batches:
+            new_keys, new_ids = (column.to_numpy() for column in batch.columns)
+            new = np.append(True, (np.diff(new_keys) != 0) | (np.diff(new_ids) != 0))[: len(new_keys)]
+            if len(keys) and len(new_keys):
+                new[0] = new_keys[0] != keys[-1] or new_ids[0] != ids[-1]
+            new_keys, new_ids = new_keys[new], new_ids[new]
+            if not len(new_keys):
+                continue
+            if len(keys):
+                yield shared(int(new_keys[0]))
+                before = int(keys[-1])
+            keys, ids = new_keys, new_ids
+        if len(keys):
+            yield shared(None)
+
     rows = banded.select(F.explode("keys").alias("key"), "id")
-    shared = rows.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least <> most")
-    return rows.join(shared.select("key"), "key").distinct()
+    return rows.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(pick, "key long, id long")
 
 
 def _central_pairs(members: DataFrame) -> DataFrame:
@@ -164,8 +197,7 @@ def _links_in_blocks(blocks: DataFrame, items: DataFrame, test: SetTest) -> Data
                 c = joined[c]
             return c
 
-        least = min(len(x["keys"]) for x in others)  # items can have more bands than others, but all have this bucket's
-        keys = np.array([x["keys"][:least] for x in others])
+        keys = np.array([x["keys"] for x in others])
         signatures = np.stack([np.frombuffer(x["signature"], dtype="<u2") for x in others])
         sets: dict[int, np.ndarray] = {}
         for x in asking:
@@ -199,7 +231,7 @@ def similar_groups(
     banded: DataFrame,
     contents: Callable[[DataFrame], DataFrame],
     to_set: Callable[[bytes], np.ndarray | list[np.ndarray]],
-    percent: int = 80,
+    percent: int | list[int] = 80,
     signature_margin: float | None = None,
 ) -> DataFrame:
     """Connected components of the items whose Jaccard similarity is ``percent`` / 100 or more.
@@ -207,7 +239,7 @@ def similar_groups(
     ``banded`` has ``id``, its band ``keys`` and, if ``signature_margin`` is given, its
     ``signature`` of 16-bit minima; it must be a stored table, as it is read
     several times. Repeated items may have empty keys. ``contents`` returns ``id`` and ``facts`` (binary) of the ids asked for
-    and ``to_set`` makes the sorted set of those facts, or several (see ``SetTest``). Returns ``id`` and
+    and ``to_set`` makes the sorted set of those facts, or several for as many percentages (see ``SetTest``). Returns ``id`` and
     ``component`` of every item that is linked to a smaller one.
 
     Any two items that share a bucket are either tested or connected otherwise. First, every
