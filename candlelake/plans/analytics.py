@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.operators import bars as barops
-from candlelake.operators import backtest, history, returns, smoothing
+from candlelake.operators import backtest, factors, history, patterns, regimes, returns, smoothing
 from candlelake.plans.common import newest_bar_date, table
+from candlelake.session import new_run_dir
+from candlelake.sources.tables import write_new
 
 
 def _bars(spark, base_dir):
@@ -146,3 +148,23 @@ def price_gaps(spark: SparkSession, base_dir: str, threshold_percent: float = 5.
 def momentum_backtest(spark: SparkSession, base_dir: str, lookback: int = 6, top_percent: int = 10) -> DataFrame:
     """Monthly returns of the stocks that rose most, against all stocks."""
     return backtest.momentum_backtest(table(spark, base_dir, "instruments"), _bars(spark, base_dir), lookback, top_percent)
+
+
+def bar_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classic candlestick patterns in every instrument's stored bars."""
+    return patterns.bar_patterns(_bars(spark, base_dir))
+
+
+def regime_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods of lastingly larger or smaller daily price swings, per instrument."""
+    return regimes.regime_changes(_bars(spark, base_dir))
+
+
+def return_factors(
+    spark: SparkSession, base_dir: str, as_of: dt.date | None = None, days: int = 365, k: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """How closely each instrument follows the few common movements of all; the movements are written as ``factor_values``."""
+    bars = _bars(spark, base_dir)
+    loadings, values = factors.return_factors(bars, _as_of(bars, as_of), days, k)
+    write_new(values, f"{out_dir or new_run_dir(spark, 'return_factors')}/factor_values")
+    return loadings

@@ -115,6 +115,30 @@ def rescaled_history(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return versions.rescaled_history(table(spark, base_dir, "price_bars"), accepted)
 
 
+def correction_reach(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How old bars are when the vendor corrects them, to judge how far back deliveries must reach."""
+    accepted = _write_accepted(spark, base_dir, out_dir or new_run_dir(spark, "correction_reach"))
+    return versions.correction_reach(table(spark, base_dir, "price_bars"), accepted)
+
+
+def withdraw_run(
+    spark: SparkSession, base_dir: str, run_date: dt.date | None = None, load_ts: dt.datetime | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Take the deliveries of one collector run (default: the newest) back out of the loaded prices.
+
+    Returns the bars that change. The price table without the run is written to a new folder as ``price_bars``.
+    """
+    deliveries, stored = table(spark, base_dir, "deliveries"), table(spark, base_dir, "price_bars")
+    run_date = run_date or deliveries.agg(F.max("run_date")).first()[0]
+    target = out_dir or new_run_dir(spark, "withdraw_run")
+    accepted = _write_accepted(spark, base_dir, target)
+    others = accepted.where(F.col("run_date") != F.lit(run_date))
+    since = others.agg(F.min("date")).first()[0]
+    kept = merge.price_upsert(stored, feed.feed_dedup(others), _load_ts(spark, base_dir, load_ts), since)
+    write_new(kept, table_path(target, "price_bars"))
+    return versions.withdrawn_bars(stored, accepted, run_date)
+
+
 def load_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored, failed or empty per configured instrument.
 
