@@ -8,7 +8,7 @@ the most likely spelling under a character language model. The restored words ar
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import TypeVar
 
@@ -50,7 +50,17 @@ _EDGES = ".,;:?!\"'()[]{}<>|-_*"
 _NOISE = "._-"
 _ALPHABET = " abcdefghijklmnopqrstuvwxyz"
 _PLACE = {c: k for k, c in enumerate(_ALPHABET)}
-_SUBSTITUTED, _REPEATED = -1.0, -0.5
+_SUBSTITUTED, _REPEATED, _JOINED = -1.0, -0.5, -1.0
+#: One letter for all characters that can stand for each other, and nothing for separating signs.
+_SHAPES = str.maketrans({**{c: x[0] for c, x in LOOKALIKES.items() if c != "*"}, "l": "i", **dict.fromkeys(_NOISE + _EDGES.replace("|", "").replace("!", "").replace("(", ""))})
+_AGAIN = re.compile(r"(.)\1+")
+#: Words that are written in pieces have pieces of so many letters at most.
+_PIECE = 4
+
+
+def shape(token: str) -> str:
+    """What all disguises of a word have in common, as far as single characters go."""
+    return _AGAIN.sub(r"\1", token.strip(_EDGES).translate(_SHAPES))
 
 
 def _code(letter: str) -> int:
@@ -70,7 +80,7 @@ class SpellingModel:
 
         The lattice has one column per character. A character stands for
         itself, for a letter it looks like, or for nothing when it repeats the letter before it or
-        is a separating sign. A state is the pair of last letters.
+        is a separating sign. A space ends a word or stands for nothing. A state is the pair of last letters.
         """
         if token in self.known:
             return self.known[token]
@@ -87,6 +97,10 @@ class SpellingModel:
                 if c in _NOISE:
                     reach((a, b), score, text)
                     continue
+                if c == " ":
+                    reach((" ", " "), score + float(self.scores[_code(a), _code(b), 0]), text + " ")
+                    reach((a, b), score + _JOINED, text)
+                    continue
                 for letter, cost in options:
                     step = float(self.scores[_code(a), _code(b), _code(letter)])
                     reach((b, letter), score + cost + step, text + letter)
@@ -127,25 +141,57 @@ def spaced_words(tokens: list[str]) -> Iterator[str]:
 class FeatureReader:
     """The features of texts: words and their beginnings of four to six letters (written ``abcd*``).
 
-    What a token yields is remembered for a bounded number of tokens.
+    What a token yields is remembered for a bounded number of tokens. Tokens and runs of short ones that have the shape of
+    one of the ``wanted`` words are always decoded, others only if they look disguised.
     """
 
-    def __init__(self, spelling: SpellingModel, telling: Callable[[set[str]], T], remembered: int = 300_000):
+    def __init__(self, spelling: SpellingModel, telling: Callable[[set[str]], T], wanted: Iterable[str] = (), remembered: int = 300_000):
         self.spelling, self.telling, self.remembered = spelling, telling, remembered
         self.known: dict[str, T] = {}
+        self.shapes: dict[str, str] = {}
+        self.wanted = {shape(word) for word in wanted} - {""}
+        self.beginnings = {word[:n] for word in self.wanted for n in range(1, len(word))}
+
+    def _features(self, words: set[str]) -> T:
+        return self.telling(words | {f"{w[:n]}*" for w in words for n in (4, 5, 6) if len(w) > n})
+
+    def _in_pieces(self, tokens: list[str]) -> Iterator[T]:
+        """What runs of short tokens yield that together have the shape of a wanted word."""
+        known = self.shapes
+        for token in tokens:
+            if token not in known:
+                known[token] = shape(token) if len(token) <= 2 * _PIECE else "-"
+        shapes = [known[token] for token in tokens]
+        for first in [k for k, x in enumerate(shapes) if x in self.beginnings and len(x) <= _PIECE]:
+            joined = shapes[first]
+            for last in range(first + 1, len(shapes)):
+                if not shapes[last] or len(shapes[last]) > _PIECE:
+                    break
+                joined = _AGAIN.sub(r"\1", joined + shapes[last])
+                if joined in self.wanted:
+                    run = " ".join(tokens[first : last + 1])
+                    if run not in self.known:
+                        self.known[run] = self._features(set(self.spelling.restore(run).split()))
+                    yield self.known[run]
+                if joined not in self.beginnings:
+                    break
 
     def read(self, text: str | None) -> Iterator[T]:
         """``telling`` of the features of every distinct token of ``text``."""
         tokens = (text or "").lower().split()
         if len(self.known) > self.remembered:
             self.known.clear()
+            self.shapes.clear()
         for token in {*tokens, *spaced_words(tokens)}:
             found = self.known.get(token)
             if found is None:
                 words = token_words(token, self.spelling)
-                features = words | {f"{w[:n]}*" for w in words for n in (4, 5, 6) if len(w) > n}
-                found = self.known[token] = self.telling(features)
+                if self.wanted and shape(token) in self.wanted:
+                    words.add(self.spelling.restore(token.strip(".,;:?\"'")))
+                found = self.known[token] = self._features(words)
             yield found
+        if self.wanted:
+            yield from self._in_pieces(tokens)
 
 
 def fit_spelling(texts: DataFrame) -> SpellingModel:
@@ -188,8 +234,8 @@ class ToxicityModel:
 
     def reader(self) -> FeatureReader:
         """Reads the rank of each token's most telling feature."""
-        none = len(self.ranks)
-        return FeatureReader(self.spelling, lambda features: min((self.ranks.get(f, none) for f in features), default=none))
+        none, words = len(self.ranks), [feature for feature in self.ranks if not feature.endswith("*")]
+        return FeatureReader(self.spelling, lambda features: min((self.ranks.get(f, none) for f in features), default=none), words)
 
     def first(self, reader: FeatureReader, text: str | None) -> int:
         """The rank of the text's most telling feature."""
@@ -232,12 +278,12 @@ def _count_firsts(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     return firsts.agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
 
 
-def fit_toxicity(labelled: DataFrame, most_features: int = 100_000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn telling words from ``text`` and ``toxic`` (0 or 1) of all labelled rows.
 
     A word or word beginning tells when it comes in toxic texts more often
-    than chance allows among all features counted, and most texts with it are toxic. The
-    ``most_features`` that come in most toxic texts are kept, which bounds the model.
+    than chance allows among all features counted, and most texts with it are toxic. Only these
+    leave the tasks; a language has few of them, however many texts there are.
     """
     spark = labelled.sparkSession
     rows = labelled.where("toxic IS NOT NULL").select(F.col("toxic").cast("int").alias("toxic"), F.col("text").cast("string"))
@@ -257,7 +303,7 @@ def fit_toxicity(labelled: DataFrame, most_features: int = 100_000) -> ToxicityM
         share < 1, (F.col("n") - F.col("n_toxic")) * F.log((1 - share) / (1 - usual))
     ).otherwise(0.0)
     telling = counts.where((share > 0.5) & (surprise > float(np.log(total[0] / 0.05))))
-    chosen = telling.orderBy(F.desc("n_toxic"), "feature").limit(most_features).toPandas()
+    chosen = telling.toPandas()
     chosen["share"] = (chosen["n_toxic"] + usual) / (chosen["n"] + 1)
     chosen = chosen.sort_values(["share", "feature"], ascending=[False, True])
     model = ToxicityModel(spelling, {f: k for k, f in enumerate(chosen["feature"])}, {}, 0.0)

@@ -180,6 +180,62 @@ def test_language_mixtures(spark):
     assert set(rows[3].languages) == {"en", "de"} and 0.6 < rows[3].score < 0.9
 
 
+def test_numerals_are_no_letters(spark):
+    model = language.fit_languages(spark.createDataFrame([("de", "das Haus " * 9)], "lang string, text string"))
+    rows = language.identify_languages(_docs(spark, enumerate(["²", "½ ③", "Ⅷ", "ß"])), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in rows] == ["und", "und", "und", "de"]
+
+
+def test_filters_judge_rows_and_not_ids(spark):
+    unique, copy = " ".join(_words(11, 40)), " ".join(_words(12, 40))
+    docs = _docs(spark, [(1, copy), (1, unique), (2, copy), (None, "12 !?"), (None, "words without an id"), (1, "34")])
+    texts = lambda kept: sorted(r.text for r in kept.collect())
+    assert texts(exact_dedup.drop_exact_duplicates(docs)) == sorted([copy, unique, "12 !?", "words without an id", "34"])
+    changed = _docs(spark, [(1, copy), (1, unique), (2, copy + " more"), (None, copy + " other")])
+    left = texts(near_dedup.drop_near_duplicates(changed))
+    assert len(left) == 2 and unique in left
+    bench = spark.createDataFrame([(1, copy)], "item_id long, text string")
+    assert texts(decontamination.drop_contaminated(docs, bench)) == sorted([unique, "12 !?", "words without an id", "34"])
+    model = language.fit_languages(spark.createDataFrame([("en", unique)], "lang string, text string"))
+    assert texts(language.drop_undetermined(docs, model)) == sorted([copy, copy, unique, "words without an id"])
+
+
+def test_lines_of_any_length_are_compared_alike(spark):
+    draw = random.Random(8)
+    pairs = []
+    for size in (60, 150, 159, 160, 161, 170, 400, 3000):
+        line = "".join(draw.choice("abcdefghijklmnopqrst ") for _ in range(size)).strip()
+        near = list(line)
+        for k in range(size // 40):
+            near[20 + 40 * k] = "#"
+        pairs.append((line, "".join(near)))
+    docs = _docs(spark, [(1, "\n".join(a for a, _ in pairs)), (2, "\n".join(b for _, b in pairs))])
+    rows = {r.doc_id: r for r in line_dedup.dedup_lines(docs).collect()}
+    assert (rows[1].n_dropped, rows[2].n_dropped) == (0, len(pairs))
+
+
+def test_line_groups_equal_a_comparison_of_all_pairs(spark):
+    draw = random.Random(9)
+    lines = []
+    for _ in range(25):
+        line = "".join(draw.choice("abcdefgh  ") for _ in range(draw.randrange(20, 220)))
+        for _ in range(4):
+            lines.append(line)
+            at = draw.randrange(len(line))
+            line = line[:at] + draw.choice("xyz") + line[at + draw.randrange(6) :]
+    grams = lambda line, n: {line[k : k + n] for k in range(max(1, len(line) - n + 1))}
+    alike = lambda a, b, n, least: 100 * len(grams(a, n) & grams(b, n)) >= least * len(grams(a, n) | grams(b, n))
+    solid = [" ".join(line.split()) for line in lines]
+    group = list(range(len(lines)))
+    for k, a in enumerate(solid):
+        for j in range(k):
+            if alike(a, solid[j], 3, 80) and alike(a, solid[j], 8, 50):
+                group = [group[j] if x == group[k] else x for x in group]
+    kept = [k for k in range(len(lines)) if group.index(group[k]) == k]
+    rows = line_dedup.dedup_lines(_docs(spark, enumerate(lines))).collect()
+    assert sorted(r.doc_id for r in rows if not r.n_dropped) == kept
+
+
 def test_documents_stay_when_none_has_a_language_label(spark):
     docs = _docs(spark, [(1, "some words"), (2, "12 !?"), (3, None), (4, "Wörter")]).selectExpr("*", "CAST(NULL AS string) AS lang")
     kept = language.drop_undetermined(docs, language.fit_languages(docs)).collect()
@@ -193,12 +249,16 @@ def test_disguised_insults_are_restored_and_scored(spark):
     for k in range(400):
         words = [draw.choice(plain) for _ in range(12)]
         if k % 4 == 0:
-            words[3] = "stupid"
+            words[3] = ("stupid", "idiot")[k % 8 // 4]
         rows.append((int(k % 4 == 0), " ".join(words)))
     model = toxicity.fit_toxicity(spark.createDataFrame(rows, "toxic int, text string"))
     texts = ["a stupid house", "a 5tup1d house", "a s t u p i d house", "a stuuuupid house", "a house in spring", None, ""]
     scores = {r.doc_id: r.predicted for r in toxicity.score_toxicity(_docs(spark, enumerate(texts)), model).collect()}
     assert [scores[k] for k in range(7)] == [1, 1, 1, 1, 0, 0, 0]
+    disguised = ["stuupid", "idiiot", "st.up.id", "stu pid", "y o u i d i o t", "1d!0t", "S-T-U-P-I-D!", "paper " * 50_000 + "id iot"]
+    clean = ["a stupor of ideas", "it is a stump in id", "i did it so to speak", "st. upper idle"]
+    rows = toxicity.score_toxicity(_docs(spark, enumerate(disguised + clean)), model).orderBy("doc_id").collect()
+    assert [r.predicted for r in rows] == [1] * len(disguised) + [0] * len(clean)
 
 
 def test_scores_favour_text_like_the_target(spark):
@@ -247,6 +307,14 @@ def test_replies_join_the_message_they_quote(spark):
     assert links[5] == (5, None, 0, "") and links[6][:3] == (6, None, 0)
 
 
+def test_repeated_messages_are_one(spark):
+    rows = [(1, 1, "Hello there"), (2, 2, "Hi\n> Hello there"), (2, 2, "Hi\n> Hello there"), (2, 3, "other"), (3, 3, "> Hi\nBye"), (None, 4, "x")]
+    messages = spark.createDataFrame([(*row, "x", 1) for row in rows], "message_id long, sent_at long, text string, hash string, level int")
+    found = quotations.build_conversations(messages).collect()
+    assert sorted((r.message_id, r.parent_id or 0, r.conversation_id) for r in found) == [(1, 0, 1), (2, 1, 1), (3, 2, 1)]
+    assert quotations.build_conversations(messages.where("false")).count() == 0
+
+
 def test_partial_quotations_join_the_message_that_covers_most(spark):
     rows = [
         (1, 1, "The train leaves at nine.\n\nBring the blue folder."),
