@@ -138,6 +138,17 @@ def spaced_words(tokens: list[str]) -> Iterator[str]:
             start = k
 
 
+class _Pieces(dict):
+    """Whether a wanted word's shape begins with that of a short token, worked out once a token."""
+
+    def __init__(self, beginnings: set[str]):
+        self.beginnings = beginnings
+
+    def __missing__(self, token: str) -> bool:
+        self[token] = found = shape(token) in self.beginnings
+        return found
+
+
 class FeatureReader:
     """The features of texts: words and their beginnings of four to six letters (written ``abcd*``).
 
@@ -148,26 +159,22 @@ class FeatureReader:
     def __init__(self, spelling: SpellingModel, telling: Callable[[set[str]], T], wanted: Iterable[str] = (), remembered: int = 300_000):
         self.spelling, self.telling, self.remembered = spelling, telling, remembered
         self.known: dict[str, T] = {}
-        self.shapes: dict[str, str] = {}
         self.wanted = {shape(word) for word in wanted} - {""}
         self.beginnings = {word[:n] for word in self.wanted for n in range(1, len(word))}
+        self.pieces = _Pieces(self.beginnings)
 
     def _features(self, words: set[str]) -> T:
         return self.telling(words | {f"{w[:n]}*" for w in words for n in (4, 5, 6) if len(w) > n})
 
     def _in_pieces(self, tokens: list[str]) -> Iterator[T]:
         """What runs of short tokens yield that together have the shape of a wanted word."""
-        known = self.shapes
-        for token in tokens:
-            if token not in known:
-                known[token] = shape(token) if len(token) <= 2 * _PIECE else "-"
-        shapes = [known[token] for token in tokens]
-        for first in [k for k, x in enumerate(shapes) if x in self.beginnings and len(x) <= _PIECE]:
-            joined = shapes[first]
-            for last in range(first + 1, len(shapes)):
-                if not shapes[last] or len(shapes[last]) > _PIECE:
+        begins = self.pieces
+        for first in [k for k, token in enumerate(tokens) if len(token) <= _PIECE and begins[token]]:
+            joined = shape(tokens[first])
+            for last in range(first + 1, len(tokens)):
+                if len(tokens[last]) > _PIECE:
                     break
-                joined = _AGAIN.sub(r"\1", joined + shapes[last])
+                joined = _AGAIN.sub(r"\1", joined + shape(tokens[last]))
                 if joined in self.wanted:
                     run = " ".join(tokens[first : last + 1])
                     if run not in self.known:
@@ -181,12 +188,13 @@ class FeatureReader:
         tokens = (text or "").lower().split()
         if len(self.known) > self.remembered:
             self.known.clear()
-            self.shapes.clear()
+            self.pieces.clear()
         for token in {*tokens, *spaced_words(tokens)}:
             found = self.known.get(token)
             if found is None:
                 words = token_words(token, self.spelling)
-                if self.wanted and shape(token) in self.wanted:
+                plain = token.strip(_EDGES)
+                if self.wanted and not (plain.isalpha() and not _AGAIN.search(plain)) and shape(token) in self.wanted:
                     words.add(self.spelling.restore(token.strip(".,;:?\"'")))
                 found = self.known[token] = self._features(words)
             yield found
