@@ -138,14 +138,11 @@ def spaced_words(tokens: list[str]) -> Iterator[str]:
             start = k
 
 
-class _Pieces(dict):
-    """Whether a wanted word's shape begins with that of a short token, worked out once a token."""
+class _Shapes(dict):
+    """The shapes of short tokens, each worked out once."""
 
-    def __init__(self, beginnings: set[str]):
-        self.beginnings = beginnings
-
-    def __missing__(self, token: str) -> bool:
-        self[token] = found = shape(token) in self.beginnings
+    def __missing__(self, token: str) -> str:
+        self[token] = found = shape(token)
         return found
 
 
@@ -161,26 +158,27 @@ class FeatureReader:
         self.known: dict[str, T] = {}
         self.wanted = {shape(word) for word in wanted} - {""}
         self.beginnings = {word[:n] for word in self.wanted for n in range(1, len(word))}
-        self.pieces = _Pieces(self.beginnings)
+        self.pieces = _Shapes()
 
     def _features(self, words: set[str]) -> T:
         return self.telling(words | {f"{w[:n]}*" for w in words for n in (4, 5, 6) if len(w) > n})
 
     def _in_pieces(self, tokens: list[str]) -> Iterator[T]:
         """What runs of short tokens yield that together have the shape of a wanted word."""
-        begins = self.pieces
-        for first in [k for k, token in enumerate(tokens) if len(token) <= _PIECE and begins[token]]:
-            joined = shape(tokens[first])
+        shapes, beginnings = self.pieces, self.beginnings
+        for first in [k for k, token in enumerate(tokens) if len(token) <= _PIECE and shapes[token] in beginnings]:
+            joined = shapes[tokens[first]]
             for last in range(first + 1, len(tokens)):
                 if len(tokens[last]) > _PIECE:
                     break
-                joined = _AGAIN.sub(r"\1", joined + shape(tokens[last]))
+                piece = shapes[tokens[last]]
+                joined += piece[1:] if piece[:1] == joined[-1] else piece
                 if joined in self.wanted:
                     run = " ".join(tokens[first : last + 1])
                     if run not in self.known:
                         self.known[run] = self._features(set(self.spelling.restore(run).split()))
                     yield self.known[run]
-                if joined not in self.beginnings:
+                if joined not in beginnings:
                     break
 
     def read(self, text: str | None) -> Iterator[T]:
