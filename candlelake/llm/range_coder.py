@@ -3,11 +3,12 @@
 Ids are cut into blocks that are coded independently: each starts with an
 empty model and carries its own checksum, so a damaged block is found and
 spoils nothing else. All blocks of a call advance together, one id at a time,
-as the lanes of numpy arrays.
+as the lanes of numpy arrays. A lane's model is small, so that a thousand of them share the cost of each numpy call.
 
 The probability of the next id mixes three predictions:
 
-- order 0: how often each id came so far in the block, taken anew at growing intervals;
+- order 0: how often each page of 256 ids, and each place on a page, came so far in the block, taken anew at
+  growing intervals. The first pages hold the most frequent ids and count their places apart;
 - order 1 and order 2: the id that last followed the same one or two ids. How much
   such a guess weighs is learned per block from how often guesses of equal standing were right.
 """
@@ -19,141 +20,169 @@ import zlib
 
 import numpy as np
 
-_MAGIC = b"TIDS"
+_MAGIC = b"TID2"
 _HEADER = struct.Struct("<4sIIIQ")  # magic, distinct ids, blocks, ids per block, ids
-_LANES = 256
+_LANES = 1024
 _BLOCK_SIZES = (512, 16384)
 
-_TOTAL_BITS = 24
+_TOTAL_BITS = 28
 _TOTAL = 1 << _TOTAL_BITS
-_FLOOR = 16  # least share of any id in the order-0 prediction
-_STATE_BITS = 60
-_DIGIT_BITS = 24
-_KEPT = (1 << (_STATE_BITS - _DIGIT_BITS)) - 1
-_LEAST_RANGE = 1 << (_STATE_BITS - _DIGIT_BITS)
-_PART_BITS = 12  # the order-0 intervals are found by parts of this size
+_STATE_BITS = 62
+_DIGIT_BITS = 32
+_KEPT_BITS = _STATE_BITS - _DIGIT_BITS
+_KEPT = (1 << _KEPT_BITS) - 1
+_SHARE_BITS = 12  # pages share out 2^12, and so do the places on a page
+_ORDER_0_BITS = 2 * _SHARE_BITS
+_MOST_PAGES = 1 << (_SHARE_BITS - 1)
+_OWN_PAGES = 7  # pages with counts of their own for their places; all others share one more set
 _CONTEXT_BITS = 12
-_MAX_TRUST = 7
+_TRUST_BITS = 3
+_MAX_TRUST = (1 << _TRUST_BITS) - 1
+
+
+def _sums(seen: np.ndarray, width: int) -> np.ndarray:
+    """Running totals of the shares that the last axis' counts get, none of them zero, filled up to ``width`` + 1."""
+    n = seen.shape[-1]
+    counts = np.cumsum(seen * 16 + 1, axis=-1)
+    sums = np.full((*seen.shape[:-1], width + 1), 1 << _SHARE_BITS, dtype=np.int32)
+    sums[..., 0] = 0
+    sums[..., 1 : n + 1] = counts * ((1 << _SHARE_BITS) - n) // counts[..., -1:] + np.arange(1, n + 1)
+    return sums
+
+
+def _last_within(sums: np.ndarray, place: np.ndarray, width: int, bound: np.ndarray) -> np.ndarray:
+    """From each ``place`` on, the last of ``width`` (a power of two) ascending sums that does not exceed ``bound``."""
+    while width > 1:
+        width >>= 1
+        place = np.where(sums[place + width] <= bound, place + width, place)
+    return place
 
 
 class _Model:
     """The predictions of all lanes for their next id."""
 
     def __init__(self, lanes: int, distinct: int):
-        self.lanes, self.distinct = lanes, distinct
+        self.lanes, self.pages = lanes, (distinct + 255) >> 8
+        self.width = 1 << (self.pages - 1).bit_length()
         lane = np.arange(lanes)
-        even = np.arange(distinct + 1, dtype=np.int64) * (_TOTAL // distinct)
-        even[-1] = _TOTAL
-        self.table = np.tile(even, (lanes, 1))
-        self.jumps = np.tile(self._jumps(even), (lanes, 1))
-        self.flat = self.table.ravel()
-        self.row = lane * (distinct + 1)
-        self.slots = np.stack([lane, lane + lanes]) << _CONTEXT_BITS
-        self.guesses = np.zeros(2 * lanes << _CONTEXT_BITS, dtype=np.int32)
-        self.trust = np.zeros(2 * lanes << _CONTEXT_BITS, dtype=np.int8)
-        self.standing = np.stack([lane, lane + lanes]) * (_MAX_TRUST + 1)
-        self.right = np.full(2 * lanes * (_MAX_TRUST + 1), 1 << 12, dtype=np.int64)  # of 2^16
+        self.page_row, self.place_row = lane * (self.width + 1), lane * ((_OWN_PAGES + 1) * 257)
+        self._count(np.zeros((0, lanes), dtype=np.int32))
+        both = np.stack([lane, lane + lanes])
+        self.slots = both << _CONTEXT_BITS
+        self.memory = np.zeros(2 * lanes << _CONTEXT_BITS, dtype=np.int32)  # guessed ids, each with the trust in it
+        self.standing = both << _TRUST_BITS
+        self.right = np.full(2 * lanes << _TRUST_BITS, 1 << 12, dtype=np.int64)  # of 2^16
         self.context = np.zeros((2, lanes), dtype=np.int64)
         self.last = np.zeros(lanes, dtype=np.int64)
         self.next_count = 64
 
-    @staticmethod
-    def _jumps(sums: np.ndarray) -> np.ndarray:
-        """The id whose order-0 interval holds the begin of each part of the total."""
-        begins = np.arange(0, _TOTAL + 1, 1 << _PART_BITS)
-        return np.minimum(np.searchsorted(sums, begins, side="right") - 1, len(sums) - 2)
+    def _count(self, past: np.ndarray) -> None:
+        """Set the order-0 shares by all ids so far."""
+        page, lane = past >> 8, np.arange(self.lanes)
+        seen = np.bincount((lane * self.pages + page).ravel(), minlength=self.lanes * self.pages)
+        self.page_sums = _sums(seen.reshape(self.lanes, self.pages), self.width).ravel()
+        kind = lane * (_OWN_PAGES + 1) + np.minimum(page, _OWN_PAGES)
+        seen = np.bincount((kind << 8 | past & 255).ravel(), minlength=self.lanes * (_OWN_PAGES + 1) << 8)
+        self.place_sums = _sums(seen.reshape(-1, 256), 256).ravel()
+
+    def _order_0(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Begin and end of the ids' intervals within what is left for order 0."""
+        page = ids >> 8
+        at = self.page_row + page
+        low = self.page_sums[at]
+        size = self.page_sums[at + 1] - low
+        at = self.place_row + (np.minimum(page, _OWN_PAGES) * 257 + (ids & 255))
+        low = low << _SHARE_BITS
+        begin, end = low + size * self.place_sums[at], low + size * self.place_sums[at + 1]
+        return begin * self.rest >> _ORDER_0_BITS, end * self.rest >> _ORDER_0_BITS
 
     def predict(self) -> None:
         """Set the guessed ids, their weights and what is left for order 0."""
         self.at = self.slots + self.context
-        self.guess = self.guesses[self.at]
-        self.known = self.trust[self.at]
+        slot = self.memory[self.at]
+        self.guess, self.known = slot >> _TRUST_BITS, slot & _MAX_TRUST
         self.by = self.standing + self.known
-        # Of 2^24, each guess gets 15/32 at most, so order 0 keeps a sixteenth.
-        self.weight = self.right[self.by] * 120
+        self.rate = self.right[self.by]
+        # Of 2^28, each guess gets 15/32 at most, so order 0 keeps a sixteenth.
+        self.weight = self.rate * 1920
         self.rest = _TOTAL - self.weight[0] - self.weight[1]
 
     def share(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids' intervals begin within the total, and their sizes."""
-        place = self.row + ids
-        low = self.flat[place] * self.rest >> _TOTAL_BITS
-        high = self.flat[place + 1] * self.rest >> _TOTAL_BITS
-        below = (self.guess < ids) * self.weight
-        same = (self.guess == ids) * self.weight
+        low, high = self._order_0(ids)
+        self.hit = self.guess == ids
+        below, same = (self.guess < ids) * self.weight, self.hit * self.weight
         return low + below[0] + below[1], high - low + same[0] + same[1]
 
     def find(self, target: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold ``target``."""
-        other, place = self.guess[::-1], self.row + self.guess
-        low = self.flat[place] * self.rest >> _TOTAL_BITS
-        high = self.flat[place + 1] * self.rest >> _TOTAL_BITS
-        start = low + (other < self.guess) * self.weight[::-1]
-        end = start + high - low + self.weight + (other == self.guess) * self.weight[::-1]
+        other, weights = self.guess[::-1], self.weight[::-1]
+        low, high = self._order_0(self.guess)
+        start = low + (other < self.guess) * weights
+        end = start + high - low + self.weight + (other == self.guess) * weights
         inside = (target >= start) & (target < end)
-        found = np.where(inside[0], self.guess[0], self.guess[1]).astype(np.int64)
+        found = np.where(inside[0], self.guess[0], self.guess[1])
         missing = np.flatnonzero(~(inside[0] | inside[1]))
         if len(missing):
             # Without the weights of the guesses below, order 0 alone decides.
             goal = (target - ((target >= end) * self.weight).sum(axis=0))[missing]
-            bound = (((goal + 1) << _TOTAL_BITS) - 1) // self.rest[missing]
-            row, part = self.row[missing], bound >> _PART_BITS
-            first, last = self.jumps[missing, part], self.jumps[missing, part + 1] + 1
-            while (last - first > 1).any():
-                middle = (first + last) >> 1
-                up = self.flat[row + middle] <= bound
-                first, last = np.where(up, middle, first), np.where(up, last, middle)
-            found[missing] = first
+            bound = (((goal + 1) << _ORDER_0_BITS) - 1) // self.rest[missing]
+            row = self.page_row[missing]
+            at = _last_within(self.page_sums, row, self.width, bound >> _SHARE_BITS)
+            # A damaged code can lead behind the last page.
+            page = np.minimum(at - row, self.pages - 1)
+            low = self.page_sums[row + page]
+            within = (bound - (low << _SHARE_BITS)) // (self.page_sums[row + page + 1] - low)
+            row = self.place_row[missing] + np.minimum(page, _OWN_PAGES) * 257
+            found[missing] = page << 8 | _last_within(self.place_sums, row, 256, within) - row
         return found
 
-    def learn(self, ids: np.ndarray, past: np.ndarray, count: int) -> None:
-        """Take in the lanes' next ids; ``past[:, :count]`` holds all so far."""
-        hit = self.guess == ids
-        rate = self.right[self.by]
-        self.right[self.by] = rate + np.where(hit, (1 << 16) - rate, -rate) // 32
-        self.guesses[self.at] = np.where(hit | (self.known < 2), ids, self.guess)
-        self.trust[self.at] = np.where(hit, np.minimum(self.known + 1, _MAX_TRUST), self.known >> 1)
-        mask = (1 << _CONTEXT_BITS) - 1
-        self.context[0] = (ids * 40503 >> 4) & mask
-        self.context[1] = (ids * 40503 + self.last * 30011 >> 5) & mask
-        self.last = ids
-        if count == self.next_count:
+    def learn(self, ids: np.ndarray, past: np.ndarray) -> None:
+        """Take in the lanes' next ids, after ``share`` was asked for them; ``past`` holds all so far, one row a step."""
+        hit, known = self.hit, self.known
+        self.right[self.by] = self.rate + ((hit * (1 << 16) - self.rate) >> 5)
+        trust = np.where(hit, np.minimum(known + 1, _MAX_TRUST), known >> 1)
+        self.memory[self.at] = np.where(hit | (known < 2), ids, self.guess) << _TRUST_BITS | trust
+        mixed = ids * np.int64(40503)
+        self.context[0] = mixed >> 4
+        self.context[1] = (mixed + self.last) >> 5
+        self.context &= (1 << _CONTEXT_BITS) - 1
+        self.last = ids * np.int64(30011)
+        if len(past) == self.next_count:
             self.next_count *= 4
-            unit = (_TOTAL - _FLOOR * self.distinct) // count
-            for lane in range(self.lanes):
-                seen = np.bincount(past[lane, :count], minlength=self.distinct)
-                np.cumsum(seen * unit + _FLOOR, out=self.table[lane, 1:])
-                self.table[lane, -1] = _TOTAL
-                self.jumps[lane] = self._jumps(self.table[lane])
+            self._count(past)
 
 
 def _check_distinct(distinct: int) -> None:
-    if not 0 < distinct <= _TOTAL // (2 * _FLOOR):
-        raise ValueError(f"ids must lie below {_TOTAL // (2 * _FLOOR)}")
+    if not 0 < distinct <= _MOST_PAGES << 8:
+        raise ValueError(f"ids must lie below {_MOST_PAGES << 8}")
 
 
 def _encode_lanes(ids: np.ndarray, distinct: int) -> list[np.ndarray]:
     """The digits of every lane's code, each lane being one block."""
     lanes, steps = ids.shape
+    ids = np.ascontiguousarray(ids.T)
     model = _Model(lanes, distinct)
     low, size = np.zeros(lanes, dtype=np.int64), np.full(lanes, 1 << _STATE_BITS, dtype=np.int64)
-    digits, used = np.zeros((lanes, steps + 4), dtype=np.int64), np.zeros(lanes, dtype=np.int64)
+    digits, used = np.zeros((lanes, steps + 2), dtype=np.int64), np.zeros(lanes, dtype=np.int64)
     for step in range(steps):
-        now = ids[:, step]
         model.predict()
-        start, share = model.share(now)
+        start, share = model.share(ids[step])
         unit = size >> _TOTAL_BITS
         low += unit * start
         size = unit * share
-        full = np.flatnonzero(size < _LEAST_RANGE)
-        digits[full, used[full]] = low[full] >> (_STATE_BITS - _DIGIT_BITS)
-        low[full] = (low[full] & _KEPT) << _DIGIT_BITS
+        full = np.flatnonzero(size <= _KEPT)
+        now = low[full]
+        digits[full, used[full]] = now >> _KEPT_BITS
+        low[full] = (now & _KEPT) << _DIGIT_BITS
         size[full] <<= _DIGIT_BITS
         used[full] += 1
-        model.learn(now, ids, step + 1)
-    for _ in range(3):
-        digits[np.arange(lanes), used] = low >> (_STATE_BITS - _DIGIT_BITS)
+        model.learn(ids[step], ids[: step + 1])
+    for _ in range(2):
+        digits[np.arange(lanes), used] = low >> _KEPT_BITS
         low = (low & _KEPT) << _DIGIT_BITS
         used += 1
+    digits = digits[:, : used.max()]
     while True:  # a digit may have outgrown its bits: carry to the one before
         carry = digits >> _DIGIT_BITS
         if not carry.any():
@@ -166,29 +195,29 @@ def _encode_lanes(ids: np.ndarray, distinct: int) -> list[np.ndarray]:
 def _decode_lanes(codes: list[np.ndarray], steps: int, distinct: int) -> np.ndarray:
     """The ids behind the digits of every lane."""
     lanes = len(codes)
-    digits = np.zeros((lanes, max(map(len, codes)) + 4), dtype=np.int64)
+    digits = np.zeros((lanes, max(map(len, codes)) + 3), dtype=np.int64)
     for lane, code in enumerate(codes):
         digits[lane, : len(code)] = code
-    # The state holds two and a half digits, so later ones come in as halves of two.
-    halves = (digits[:, :-1] & 0xFFF) << 12 | digits[:, 1:] >> 12
-    value = digits[:, 0] << 36 | digits[:, 1] << 12 | digits[:, 2] >> 12
-    used, size = np.full(lanes, 2, dtype=np.int64), np.full(lanes, 1 << _STATE_BITS, dtype=np.int64)
-    ids = np.zeros((lanes, steps), dtype=np.int64)
+    # The state holds two digits but for two bits, so later ones come in that much shifted.
+    spare = 2 * _DIGIT_BITS - _STATE_BITS
+    shifted = (digits[:, :-1] & ((1 << spare) - 1)) << (_DIGIT_BITS - spare) | digits[:, 1:] >> spare
+    value = digits[:, 0] << _KEPT_BITS | digits[:, 1] >> spare
+    used, size = np.ones(lanes, dtype=np.int64), np.full(lanes, 1 << _STATE_BITS, dtype=np.int64)
+    ids = np.zeros((steps, lanes), dtype=np.int32)
     model = _Model(lanes, distinct)
     for step in range(steps):
         model.predict()
         unit = size >> _TOTAL_BITS
-        now = model.find(np.clip(value // unit, 0, _TOTAL - 1))  # a damaged code can lie outside
+        now = ids[step] = model.find(np.clip(value // unit, 0, _TOTAL - 1))  # a damaged code can lie outside
         start, share = model.share(now)
         value -= unit * start
         size = unit * share
-        full = np.flatnonzero(size < _LEAST_RANGE)
-        value[full] = value[full] << _DIGIT_BITS | halves[full, np.minimum(used[full], halves.shape[1] - 1)]
+        full = np.flatnonzero(size <= _KEPT)
+        value[full] = value[full] << _DIGIT_BITS | shifted[full, np.minimum(used[full], shifted.shape[1] - 1)]
         size[full] <<= _DIGIT_BITS
         used[full] += 1
-        ids[:, step] = now
-        model.learn(now, ids, step + 1)
-    return ids
+        model.learn(now, ids[: step + 1])
+    return ids.T
 
 
 def compress(ids: np.ndarray, distinct: int) -> bytes:
@@ -203,10 +232,10 @@ def compress(ids: np.ndarray, distinct: int) -> bytes:
     for at in range(0, blocks, _LANES):
         part = ids[at * steps : (at + _LANES) * steps]
         lanes = -(-len(part) // steps)
-        padded = np.zeros(lanes * steps, dtype=np.int64)
+        padded = np.zeros(lanes * steps, dtype=np.int32)
         padded[: len(part)] = part
         for lane, digits in enumerate(_encode_lanes(padded.reshape(lanes, steps), distinct)):
-            code = digits.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
+            code = digits.astype("<u4").tobytes()
             sums.append(zlib.crc32(part[lane * steps : (lane + 1) * steps].tobytes()))
             sizes.append(len(code))
             codes.append(code)
@@ -223,10 +252,10 @@ def decompress(frame: bytes) -> np.ndarray:
     ends = _HEADER.size + 8 * blocks + np.cumsum(sizes, dtype=np.int64)
     out = np.zeros(blocks * steps, dtype="<u4")
     for at in range(0, blocks, _LANES):
-        codes = []
-        for k in range(at, min(at + _LANES, blocks)):
-            raw = np.frombuffer(frame, dtype=np.uint8, count=int(sizes[k]), offset=int(ends[k]) - int(sizes[k])).reshape(-1, 3)
-            codes.append(raw.astype(np.int64) @ np.array([1, 1 << 8, 1 << 16]))
+        codes = [
+            np.frombuffer(frame, dtype="<u4", count=int(sizes[k]) // 4, offset=int(ends[k]) - int(sizes[k]))
+            for k in range(at, min(at + _LANES, blocks))
+        ]
         out[at * steps : (at + len(codes)) * steps] = _decode_lanes(codes, steps, distinct).ravel()
     out = out[:count]
     for k in range(blocks):
