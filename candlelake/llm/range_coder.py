@@ -220,6 +220,11 @@ def _decode_lanes(codes: list[np.ndarray], steps: int, distinct: int) -> np.ndar
     return ids.T
 
 
+def _checksum(ids: np.ndarray, code: bytes) -> int:
+    """The CRC-32 of a block's ids and their code, so that neither can change unnoticed."""
+    return zlib.crc32(code, zlib.crc32(ids.tobytes()))
+
+
 def compress(ids: np.ndarray, distinct: int) -> bytes:
     """Code ``ids``, all below ``distinct``, as one frame of independent blocks."""
     _check_distinct(distinct)
@@ -236,7 +241,7 @@ def compress(ids: np.ndarray, distinct: int) -> bytes:
         padded[: len(part)] = part
         for lane, digits in enumerate(_encode_lanes(padded.reshape(lanes, steps), distinct)):
             code = digits.astype("<u4").tobytes()
-            sums.append(zlib.crc32(part[lane * steps : (lane + 1) * steps].tobytes()))
+            sums.append(_checksum(part[lane * steps : (lane + 1) * steps], code))
             sizes.append(len(code))
             codes.append(code)
     head = _HEADER.pack(_MAGIC, distinct, blocks, steps, len(ids))
@@ -250,15 +255,13 @@ def decompress(frame: bytes) -> np.ndarray:
         raise ValueError("not a frame of token ids")
     sums, sizes = np.frombuffer(frame, dtype="<u4", count=2 * blocks, offset=_HEADER.size).reshape(2, blocks)
     ends = _HEADER.size + 8 * blocks + np.cumsum(sizes, dtype=np.int64)
+    codes = [frame[end - size : end] for size, end in zip(sizes.tolist(), ends.tolist())]
     out = np.zeros(blocks * steps, dtype="<u4")
     for at in range(0, blocks, _LANES):
-        codes = [
-            np.frombuffer(frame, dtype="<u4", count=int(sizes[k]) // 4, offset=int(ends[k]) - int(sizes[k]))
-            for k in range(at, min(at + _LANES, blocks))
-        ]
-        out[at * steps : (at + len(codes)) * steps] = _decode_lanes(codes, steps, distinct).ravel()
+        digits = [np.frombuffer(code, dtype="<u4") for code in codes[at : at + _LANES]]
+        out[at * steps : (at + len(digits)) * steps] = _decode_lanes(digits, steps, distinct).ravel()
     out = out[:count]
-    for k in range(blocks):
-        if zlib.crc32(out[k * steps : (k + 1) * steps].tobytes()) != int(sums[k]):
+    for k, code in enumerate(codes):
+        if _checksum(out[k * steps : (k + 1) * steps], code) != int(sums[k]):
             raise ValueError(f"block {k} is damaged")
     return out

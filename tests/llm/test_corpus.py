@@ -133,13 +133,21 @@ def test_range_coder_round_trip_and_damage(size):
     ids = np.random.default_rng(size).zipf(1.3, size).clip(0, 50_000).astype("<u4")
     frame = compress(ids, 50_257)
     assert np.array_equal(decompress(frame), ids)
-    if size > 1:
+    for place in (20, 1) if size else ():
         broken = bytearray(frame)
-        broken[-20] ^= 0xFF
+        broken[-place] ^= 0xFF
         with pytest.raises(ValueError):
             decompress(bytes(broken))
 
 
+@pytest.mark.parametrize("distinct", [1, 2, 256, 257, 524_288])
+def test_range_coder_takes_any_number_of_distinct_ids(distinct):
+    ids = np.random.default_rng(distinct).integers(0, distinct, 3000, dtype=np.uint32)
+    assert np.array_equal(decompress(compress(ids, distinct)), ids)
+    with pytest.raises(ValueError):
+        compress(np.array([distinct]), distinct)
+
+
 def test_encoder_matches_the_whole_text_encoding():
     encoder = TextEncoder(read_tokenizer())
     draw = random.Random(4)
