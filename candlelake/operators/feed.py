@@ -62,6 +62,12 @@ def feed_normalize(feed_rows: DataFrame) -> DataFrame:
     return t.select("delivery_id", "code", "seq", "date", *MEASURES, bad.alias("bad"))
 
 
+def in_lookback() -> F.Column:
+    """Whether a row's date lies in its delivery's lookback window or is unreadable."""
+    window_start = F.date_sub(F.col("run_date"), F.col("lookback_days"))
+    return F.col("date").isNull() | F.col("date").between(window_start, F.col("run_date"))
+
+
 def feed_lookback(normalized: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Rows inside their delivery's lookback window, or with an unreadable date.
 
@@ -69,9 +75,7 @@ def feed_lookback(normalized: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     d = deliveries.select("delivery_id", "run_date", "lookback_days")
     t = normalized.join(d, "delivery_id")
-    window_start = F.date_sub(F.col("run_date"), F.col("lookback_days"))
-    keep = F.col("date").isNull() | F.col("date").between(window_start, F.col("run_date"))
-    return t.filter(keep).select(*normalized.columns, "run_date")
+    return t.filter(in_lookback()).select(*normalized.columns, "run_date")
 
 
 def listed_rows(lookback_rows: DataFrame, watchlist: DataFrame) -> DataFrame:

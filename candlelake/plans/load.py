@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake import schemas
-from candlelake.operators import feed, instruments, merge, quality, versions
+from candlelake.operators import feed, instruments, merge, quality, recovery, versions
 from candlelake.plans.common import newest_landing, table
 from candlelake.session import new_run_dir
 from candlelake.sources.feed import read_landed_files
@@ -139,6 +139,23 @@ def withdraw_run(
     return versions.withdrawn_bars(stored, accepted, run_date)
 
 
+def quarantine_recovery(
+    spark: SparkSession, base_dir: str, load_ts: dt.datetime = dt.datetime(2025, 1, 10, 7), out_dir: str | None = None
+) -> DataFrame:
+    """Load every usable row, also those of rejected batches and of codes that lost their leading zeros.
+
+    Writes all feed rows with their verdicts (``judged_rows``), the ones that stay out with the reason
+    (``unusable_rows``) and the new price table (``price_bars``), which also says which bars were recovered.
+    """
+    target = out_dir or new_run_dir(spark, "quarantine_recovery")
+    judged = recovery.judge_rows(_normalized(spark, base_dir), table(spark, base_dir, "deliveries"), table(spark, base_dir, "watchlist"))
+    judged = spark.read.parquet(write_new(judged, f"{target}/judged_rows"))
+    write_new(judged.where("reason IS NOT NULL"), f"{target}/unusable_rows")
+    since = judged.where("reason IS NULL").agg(F.min("date")).first()[0]
+    merged = recovery.upsert_recovered(table(spark, base_dir, "price_bars"), recovery.recovered_bars(judged), load_ts, since)
+    return spark.read.parquet(write_new(merged, table_path(target, "price_bars")))
+
+
 def load_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored, failed or empty per configured instrument.
 
