@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.operators import bars as barops
-from candlelake.operators import backtest, factors, history, patterns, regimes, returns, smoothing
+from candlelake.operators import backtest, factors, forecasts, history, likeness, patterns, portfolio, regimes, returns, smoothing
 from candlelake.plans.common import newest_bar_date, table
 from candlelake.session import new_run_dir
 from candlelake.sources.tables import write_new
@@ -168,3 +168,27 @@ def return_factors(
     loadings, values = factors.return_factors(bars, _as_of(bars, as_of), days, k)
     write_new(values, f"{out_dir or new_run_dir(spark, 'return_factors')}/factor_values")
     return loadings
+
+
+def correlated_peers(
+    spark: SparkSession, base_dir: str, as_of: dt.date | None = None, days: int = 365, min_dates: int = 120, k: int = 10
+) -> DataFrame:
+    """The instruments whose daily returns move most like each one's own."""
+    bars = _bars(spark, base_dir)
+    return likeness.correlated_peers(bars, _as_of(bars, as_of), days, min_dates, k)
+
+
+def similar_patterns(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Past price stretches that looked most like each instrument's newest 20 bars, and what followed them."""
+    return likeness.similar_patterns(_bars(spark, base_dir), k)
+
+
+def volatility_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly each instrument's price will swing next month, beside what past months brought."""
+    return forecasts.volatility_forecast(_bars(spark, base_dir))
+
+
+def diversified_portfolio(spark: SparkSession, base_dir: str, as_of: dt.date | None = None, days: int = 365) -> DataFrame:
+    """The mix of stocks whose joint value swings least from day to day."""
+    bars = _bars(spark, base_dir)
+    return portfolio.diversified_portfolio(table(spark, base_dir, "instruments"), bars, _as_of(bars, as_of), days)
