@@ -10,17 +10,21 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.llm.similarity import band_keys, hash_minima, similar_groups
+from candlelake.llm.similarity import SetTest, band_keys, cut_keys, hash_minima, pack_buckets, shared_in_cells, similar_groups
 from candlelake.llm.words import mix
-from candlelake.session import new_run_dir
+from candlelake.session import stored_once
 
 #: Lines are compared by shingles of three bytes, of which one changed letter touches few. Long unrelated
 #: texts share most of these, so half of the shingles of eight bytes must agree, too: edits that leave
 #: 80% of the short ones leave at least 54% of the long ones.
 _WIDTHS, _LONG_PERCENT = (3, 8), 50
-#: Buckets come from shingles of four bytes, of which unrelated lines share fewer.
-_BANDS, _ROWS, _KEY_WIDTH = 32, 5, 4
-_LINES = "doc_id long, line_no int, id long, keys array<long>"
+#: Buckets come from shingles of six bytes, of which unrelated lines share fewer.
+_BANDS, _ROWS, _KEY_WIDTH = 28, 3, 6
+#: A signature has the low byte of this many minima. Lines at the limit share 64% of their six-byte shingles, and
+#: the signatures of one pair in a million such agree in less than the least share.
+_SIGNED, _LEAST_SHARE = 64, 0.35
+#: Lines are packed for the search in parts of this many, and about this many band keys make a cell.
+_PART, _CELL = 100_000, 1 << 19
 
 
 def _line_key(line: str) -> bytes:
@@ -46,7 +50,7 @@ def _shingle_sets(data: bytes) -> list[np.ndarray]:
 
 
 def _sign_lines(keys: list[bytes]) -> np.ndarray:
-    """The band keys of each line, one row per line."""
+    """The hash minima of each line, one row per line."""
     width = _KEY_WIDTH
     padded = [key.ljust(width, b"\0") for key in keys]
     begins = np.concatenate([[0], np.cumsum([len(x) for x in padded])])
@@ -56,57 +60,99 @@ def _sign_lines(keys: list[bytes]) -> np.ndarray:
     for k in range(1, width):
         inside[begins[1:] - k] = False
     limits = np.concatenate([[0], np.cumsum(np.diff(begins) - (width - 1))])
-    return band_keys(hash_minima(shingles[inside], limits, _BANDS * _ROWS), _ROWS)
+    return hash_minima(shingles[inside], limits, _BANDS * _ROWS)
+
+
+def _signatures(minima: np.ndarray) -> list[bytes]:
+    return [row.tobytes() for row in minima[:, :_SIGNED].astype(np.uint8)]
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple[int, int, int]], dict[int, tuple[int, bytes]]]]:
+    """``doc_id``, line number and id of the lines of a few hundred documents at a time, and where each different line comes first.
+
+    Blank lines are left out.
+    """
+    for whole in batches:
+        for at in range(0, len(whole), 500):
+            rows, new = [], {}
+            for doc_id, text in zip(*(column.to_pylist() for column in whole.slice(at, 500).columns)):
+                for number, line in enumerate((text or "").split("\n")):
+                    key = _line_key(line)
+                    if key:
+                        line_id = _line_id(key)
+                        new.setdefault(line_id, (len(rows), key))
+                        rows.append((doc_id, number, line_id))
+            if rows:
+                yield rows, new
 
 
 def _split_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``id`` and band ``keys`` of every line that is not blank.
+    """``doc_id``, ``line_no``, ``id`` and ``signature`` of every line that is not blank.
 
-    A line that comes again within a batch has no keys: the first one stands for it.
+    A line that comes again within a batch has no signature: the first one stands for it.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 500):
-                rows, new = [], {}
-                for doc_id, text in zip(*(column.to_pylist() for column in whole.slice(at, 500).columns)):
-                    for number, line in enumerate((text or "").split("\n")):
-                        key = _line_key(line)
-                        if key:
-                            line_id = _line_id(key)
-                            rows.append((doc_id, number, line_id, new.setdefault(line_id, (len(rows), key))[0]))
-                if not rows:
-                    continue
-                keys = _sign_lines([key for _, key in new.values()])
-                doc_ids, numbers, ids, firsts = zip(*rows)
-                sizes = np.zeros(len(rows), dtype=np.int64)
-                sizes[[k for k, _ in new.values()]] = _BANDS
-                limits = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-                columns = [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(ids, pa.int64())]
-                columns.append(pa.ListArray.from_arrays(limits, pa.array(keys.ravel())))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line_no", "id", "keys"])
-
-    return docs.mapInArrow(split, _LINES)
-
-
-def _texts_of(docs: DataFrame, lines: DataFrame):
-    """Reads the wanted lines' texts, each from the first document that has it."""
+        for rows, new in _read_lines(batches):
+            signatures = [None] * len(rows)
+            for (k, _), signature in zip(new.values(), _signatures(_sign_lines([key for _, key in new.values()]))):
+                signatures[k] = signature
+            doc_ids, numbers, ids = zip(*rows)
+            columns = [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(ids, pa.int64()), pa.array(signatures, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line_no", "id", "signature"])
+
+    return docs.mapInArrow(split, "doc_id long, line_no int, id long, signature binary")
+
+
+def _packed_buckets(docs: DataFrame, cells: int) -> DataFrame:
+    """The band keys of all lines, packed by cell."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part: dict[int, np.ndarray] = {}
+        whole = lambda: pack_buckets(np.stack(list(part.values())), np.array(list(part), dtype=np.int64), cells)
+        for _, new in _read_lines(batches):
+            new = {line_id: key for line_id, (_, key) in new.items() if line_id not in part}
+            if new:
+                part.update(zip(new, band_keys(_sign_lines(list(new.values())), _ROWS)))
+            if len(part) >= _PART:
+                yield whole()
+                part.clear()
+        if part:
+            yield whole()
+
+    return docs.mapInArrow(pack, "place long, data binary")
+
+
+def _texts_of(docs: DataFrame, lines: DataFrame, cells: int):
+    """Reads the wanted lines' texts, each from the first document that has it, and signs them again."""
 
     def contents(wanted: DataFrame) -> DataFrame:
-        chosen = lines.where("size(keys) > 0").join(wanted, "id", "left_semi").groupBy("id")
+        chosen = lines.where("signature IS NOT NULL").select("doc_id", "line_no", "id").join(wanted, "id", "left_semi").groupBy("id")
         chosen = chosen.agg(F.min(F.struct("doc_id", "line_no")).alias("at")).select("at.*")
         chosen = chosen.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers"))
 
         def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keys = []
-                for text, numbers in zip(batch.column("text").to_pylist(), batch.column("numbers").to_pylist()):
-                    split = (text or "").split("\n")
-                    keys += [_line_key(split[n]) for n in numbers if n < len(split)]
-                ids = pa.array([_line_id(key) for key in keys], pa.int64())
-                yield pa.RecordBatch.from_arrays([ids, pa.array(keys, pa.binary())], names=["id", "facts"])
-
-        return docs.join(chosen, "doc_id").select("text", "numbers").mapInArrow(pick, "id long, facts binary")
+                for at in range(0, len(batch), 500):
+                    rows = batch.slice(at, 500)
+                    facts = []
+                    for text, numbers in zip(rows.column("text").to_pylist(), rows.column("numbers").to_pylist()):
+                        split = (text or "").split("\n")
+                        facts += [key for key in (_line_key(split[n]) for n in numbers if n < len(split)) if key]
+                    if not facts:
+                        continue
+                    minima = _sign_lines(facts)
+                    keys = cut_keys(band_keys(minima, _ROWS), cells)
+                    limits = np.arange(0, keys.size + 1, _BANDS, dtype=np.int32)
+                    columns = [
+                        pa.array([_line_id(key) for key in facts], pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(limits), pa.array(keys.ravel())),
+                        pa.array(_signatures(minima), pa.binary()),
+                        pa.array(facts, pa.binary()),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, names=["id", "keys", "signature", "facts"])
+
+        return docs.join(chosen, "doc_id").select("text", "numbers").mapInArrow(pick, "id long, keys array<long>, signature binary, facts binary")
 
     return contents
 
@@ -122,15 +168,18 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     stays NULL and has no lines; documents without ``doc_id`` are returned
     whole. If a ``doc_id`` comes with several texts, a line number is dropped from all of them, so ids should be unique.
 
-    32 bands of 5 minima miss a pair whose four-byte shingles have a similarity of 0.8 with a probability of 3e-6, and
-    one at the limit, with its edits spread evenly, with one of 0.0003.
+    Lines are found by shingles of six bytes: 28 bands of 3 minima miss a pair at the limit of 80%, with its edits spread evenly,
+    with a probability of 0.0003, and a line of 50 letters with one changed with one in ten million. Much lower limits need more bands.
     """
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "lines")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    _split_lines(texts.where("doc_id IS NOT NULL")).write.parquet(path)
-    lines = spark.read.schema(_LINES).parquet(path)
-    groups = similar_groups(lines, _texts_of(texts, lines), _shingle_sets, [percent, _LONG_PERCENT])
+    named = texts.where("doc_id IS NOT NULL")
+    lines = stored_once(_split_lines(named), "lines")
+    signed = lines.where("signature IS NOT NULL").select("id", "signature")
+    cells = 1 << (signed.count() * _BANDS // _CELL).bit_length()
+    members = stored_once(shared_in_cells(_packed_buckets(named, cells)), "line-buckets")
+    signed = stored_once(signed.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "line-signatures")
+    test = SetTest(_shingle_sets, [percent, _LONG_PERCENT], _LEAST_SHARE, "u1")
+    groups = similar_groups(members, signed, _texts_of(texts, lines, cells), test)
     placed = lines.select("doc_id", "line_no", "id").join(groups, "id", "left")
     placed = placed.select("doc_id", "line_no", F.coalesce("component", "id").alias("component"))
     at = F.struct("doc_id", "line_no")

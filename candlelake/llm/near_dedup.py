@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.llm.rows import drop_rows
-from candlelake.llm.similarity import band_keys, hash_minima, similar_groups
+from candlelake.llm.similarity import SetTest, band_keys, hash_minima, shared_buckets, similar_groups
 from candlelake.llm.words import VISIBLE, find_words, mix, shingle_sets
-from candlelake.session import new_run_dir
+from candlelake.session import new_run_dir, stored_once
 
 _BANDS, _ROWS = 32, 5
 _SIGNED = "doc_id long, n_shingles long, id long, keys array<long>, signature binary"
@@ -59,7 +59,7 @@ def sign_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _shingles_of(docs: DataFrame, signed: DataFrame, shingle_words: int):
-    """Reads the shingle sets of wanted set ids from one document each."""
+    """Reads the shingle sets of wanted set ids from one document each, beside their band keys and signatures."""
 
     def contents(wanted: DataFrame) -> DataFrame:
         chosen = signed.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
@@ -71,7 +71,9 @@ def _shingles_of(docs: DataFrame, signed: DataFrame, shingle_words: int):
                 ids, facts = pa.array([_set_id(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())
                 yield pa.RecordBatch.from_arrays([ids, facts], names=["id", "facts"])
 
-        return texts.select("id", "text").mapInArrow(shingle, "id long, facts binary")
+        facts = texts.select("id", "text").mapInArrow(shingle, "id long, facts binary")
+        known = signed.select("id", "keys", "signature").join(wanted, "id", "left_semi").dropDuplicates(["id"])
+        return known.join(facts.dropDuplicates(["id"]), "id")
 
     return contents
 
@@ -98,7 +100,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sign_documents(docs, shingle_words).write.parquet(path)
     signed = spark.read.schema(_SIGNED).parquet(path)
     named = signed.where("id IS NOT NULL AND doc_id IS NOT NULL")
-    groups = similar_groups(named, _shingles_of(docs, named, shingle_words), _read_set, percent, signature_margin=0.15)
+    members = stored_once(shared_buckets(named), "buckets")
+    once = named.select("id", "signature").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    once = stored_once(once, "set-signatures")
+    groups = similar_groups(members, once, _shingles_of(docs, named, shingle_words), SetTest(_read_set, percent, percent / 100 - 0.15))
     grouped = signed.select("doc_id", "n_shingles", "id").join(groups, "id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "id"))
     least = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("least"))

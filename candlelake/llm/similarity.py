@@ -60,23 +60,25 @@ def band_keys(minima: np.ndarray, rows: int) -> np.ndarray:
 
 
 class SetTest:
-    """Whether two sets are similar: by their signatures first, if there are any, then exactly.
+    """Whether two sets are similar: by their signatures first, then exactly.
 
     ``to_set`` makes the sorted distinct elements of an item's stored facts. Sets
     are similar when 100 times the intersection is at least ``percent`` times the
     union. With several percentages, ``to_set`` makes a list of as many sets, and all of them must be similar.
-    Signatures may fall short of the share by ``margin``.
+    Signatures hold one number of type ``kind`` for each minimum; those of similar sets agree in a share of ``least_share`` or more.
     """
 
-    def __init__(self, to_set: Callable[[bytes], np.ndarray | list[np.ndarray]], percent: int | list[int], margin: float | None):
-        self.to_set, self.percent = to_set, percent
-        self.least_share = None if margin is None else percent / 100 - margin
+    def __init__(self, to_set: Callable[[bytes], np.ndarray | list[np.ndarray]], percent: int | list[int], least_share: float, kind: str = "<u2"):
+        self.to_set, self.percent, self.least_share, self.kind = to_set, percent, least_share, kind
 
-    def maybe(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Which of the ``others``' signatures agree with ``signature`` in enough places."""
-        if self.least_share is None:
-            return np.ones(len(others), dtype=bool)
-        return (others == signature).mean(axis=1) >= self.least_share
+    def signatures(self, column: pa.Array | list[bytes]) -> np.ndarray:
+        """A column of signatures as a matrix, one row per item."""
+        rows = column if isinstance(column, list) else column.to_pylist()
+        return np.frombuffer(b"".join(rows), dtype=self.kind).reshape(len(rows), -1)
+
+    def maybe(self, signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Which of the ``others``' signatures agree with ``signatures`` in enough places, row by row."""
+        return (others == signatures).mean(axis=1) >= self.least_share
 
     def similar(self, a: np.ndarray | list[np.ndarray], b: np.ndarray | list[np.ndarray]) -> bool:
         """The exact test."""
@@ -92,7 +94,7 @@ class SetTest:
         return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def _shared_buckets(banded: DataFrame) -> DataFrame:
+def shared_buckets(banded: DataFrame) -> DataFrame:
     """``key`` and ``id`` of the items in band buckets that hold at least two different items.
 
     Rows are sorted over all tasks, so the members of a bucket are neighbours and each row only needs
@@ -128,6 +130,69 @@ def _shared_buckets(banded: DataFrame) -> DataFrame:
     return rows.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(pick, "key long, id long")
 
 
+def pack_buckets(keys: np.ndarray, ids: np.ndarray, cells: int) -> pa.RecordBatch:
+    """Different items' band keys, one row per item, packed for the search for shared buckets (``shared_in_cells``).
+
+    The keys are cut to 32 bits and the number of their cell, one of ``cells`` (a power of two), and each cell
+    gets one row of 12 bytes for each key. Of items that share a bucket here already, only one is sent to its cell, so a
+    bucket that holds a large part of all items costs its cell one entry from each batch. The rest goes out as
+    found, in rows with a ``place`` below 0 that spread over all tasks.
+    """
+    buckets = _cut_keys(keys, cells).ravel()
+    order = np.argsort(buckets)
+    buckets, ids = buckets[order], np.repeat(ids, keys.shape[1])[order]
+    new = np.append(True, buckets[1:] != buckets[:-1])[: len(buckets)]
+    shared = ~new | ~np.append(new[1:], True)[: len(buckets)]
+    places, data = [], []
+    for found, chosen in ((False, new), (True, shared)):
+        some, its_ids = buckets[chosen], ids[chosen]
+        limits = np.flatnonzero(np.append(True, np.diff(some >> np.uint64(32)) != 0)) if len(some) else []
+        for first, last in zip(limits, np.append(limits[1:], len(some)).astype(int)):
+            cell = int(some[first] >> np.uint64(32))
+            places.append(-1 - cell if found else cell)
+            data.append(some[first:last].astype("<u4").tobytes() + its_ids[first:last].astype("<i8").tobytes())
+    return pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(data, pa.binary())], names=["place", "data"])
+
+
+def _cut_keys(keys: np.ndarray, cells: int) -> np.ndarray:
+    return keys.view(np.uint64) >> np.uint64(32 - (cells.bit_length() - 1))
+
+
+def cut_keys(keys: np.ndarray, cells: int) -> np.ndarray:
+    """Band keys as ``shared_in_cells`` returns them."""
+    return _cut_keys(keys, cells).view(np.int64)
+
+
+def shared_in_cells(packed: DataFrame) -> DataFrame:
+    """``key`` and ``id`` of the items in buckets that hold at least two different items, from rows of ``pack_buckets``."""
+
+    def members(place: int, parts: list[bytes]) -> pa.RecordBatch:
+        sizes = [len(part) // 12 for part in parts]
+        low = np.concatenate([np.frombuffer(part, dtype="<u4", count=n) for part, n in zip(parts, sizes)])
+        ids = np.concatenate([np.frombuffer(part, dtype="<i8", offset=4 * n) for part, n in zip(parts, sizes)])
+        if place >= 0:
+            order = np.lexsort((ids, low))
+            low, ids = low[order], ids[order]
+            other = np.append(True, (low[1:] != low[:-1]) | (ids[1:] != ids[:-1]))
+            low, ids = low[other], ids[other]
+            same = low[1:] == low[:-1]
+            stays = np.append(False, same) | np.append(same, False)
+            low, ids = low[stays], ids[stays]
+        keys = low.astype(np.int64) | (place if place >= 0 else -1 - place) << 32
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids)], names=["key", "id"])
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        for place, group in groupby(rows, key=lambda row: row[0]):
+            if place < 0:
+                yield from (members(place, [data]) for _, data in group)
+            else:
+                yield members(place, [data for _, data in group])
+
+    dealt = packed.repartition("place").sortWithinPartitions("place")
+    return dealt.mapInArrow(pick, "key long, id long").distinct()
+
+
 def _central_pairs(members: DataFrame) -> DataFrame:
     """Every member of a bucket with the bucket's most central item, the one that meets most others over all buckets."""
     sizes = members.groupBy("key").agg(F.count("*").alias("n"))
@@ -137,39 +202,50 @@ def _central_pairs(members: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("id", "centre").alias("u"), F.least("id", "centre").alias("v")).distinct()
 
 
-def _similar_pairs(pairs: DataFrame, items: DataFrame, test: SetTest) -> DataFrame:
-    """The pairs whose items pass the test."""
+def _with_both(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
+    """The pairs with ``column`` of both items as ``a`` and ``b``."""
+    for node, side in (("u", "a"), ("v", "b")):
+        pairs = pairs.join(items.select(F.col("id").alias(node), F.col(column).alias(side)), node)
+    return pairs.select("u", "v", "a", "b")
+
+
+def _likely_pairs(pairs: DataFrame, signed: DataFrame, test: SetTest) -> DataFrame:
+    """The pairs whose signatures agree well enough."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = []
-            columns = [batch.column(name).to_pylist() for name in ("a_signature", "b_signature", "a_facts", "b_facts")]
-            for a, b, a_facts, b_facts in zip(*columns):
-                alike = test.maybe(np.frombuffer(a, dtype="<u2"), np.frombuffer(b, dtype="<u2")[None])[0]
-                near.append(bool(alike) and test.similar(test.to_set(a_facts), test.to_set(b_facts)))
-            if near:
+            if len(batch):
+                near = test.maybe(test.signatures(batch.column("a")), test.signatures(batch.column("b")))
                 yield batch.select(["u", "v"]).filter(pa.array(near))
 
-    for node, side in (("u", "a"), ("v", "b")):
-        own = items.select(F.col("id").alias(node), F.col("signature").alias(f"{side}_signature"), F.col("facts").alias(f"{side}_facts"))
-        pairs = pairs.join(own, node)
-    return pairs.mapInArrow(check, "u long, v long")
+    return _with_both(pairs, signed, "signature").mapInArrow(check, "u long, v long")
+
+
+def _similar_pairs(pairs: DataFrame, items: DataFrame, test: SetTest) -> DataFrame:
+    """The pairs whose items pass the exact test."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            facts = zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())
+            near = [bool(test.similar(test.to_set(a), test.to_set(b))) for a, b in facts]
+            yield batch.select(["u", "v"]).filter(pa.array(near, pa.bool_()))
+
+    return _with_both(pairs, items, "facts").mapInArrow(check, "u long, v long")
 
 
-def _blocks_to_test(members: DataFrame, found: DataFrame) -> DataFrame:
+def _blocks_to_test(members: DataFrame, found: DataFrame, least: int) -> DataFrame:
     """Members of buckets that still hold several components, as blocks that have to be compared.
 
     Every member outside its bucket's largest component asks (``asks``) all others. Both
     sides are cut into blocks of about a thousand, and each row goes to every block
-    it has to meet: ``key``, ``block``, ``id``, ``component``, ``asks``, ``outside``.
+    it has to meet: ``key``, ``block``, ``id``, ``component``, ``asks``, ``outside``. Buckets of fewer than ``least`` are left out.
     """
     members = members.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     parts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("key").agg(
         F.sum("n").alias("n"), F.max("n").alias("most"), F.max(F.struct("n", "component"))["component"].alias("largest")
     )
-    # A bucket of two has had its one pair tested already.
-    mixed = largest.where("n > most AND n > 2").select(
+    mixed = largest.where((F.col("n") > F.col("most")) & (F.col("n") >= least)).select(
         "key", "largest", F.ceil(F.col("n") / _BLOCK).alias("rows"), F.ceil((F.col("n") - F.col("most")) / _BLOCK).alias("columns")
     )
     members = members.join(mixed, "key").withColumn("outside", F.col("component") != F.col("largest"))
@@ -182,6 +258,51 @@ def _blocks_to_test(members: DataFrame, found: DataFrame) -> DataFrame:
     return rows.select("key", F.struct("at.r", "at.c").alias("block"), "id", "component", "outside", "at.asks")
 
 
+def _likely_members(blocks: DataFrame, signed: DataFrame, test: SetTest) -> DataFrame:
+    """``key`` and ``id`` of the members whose signature agrees with that of one from another component in their block.
+
+    Most buckets hold unlike items that share a few shingles. This spares those the exact test, and the way of their facts to it.
+    """
+
+    def near(batch: pa.Table) -> pa.RecordBatch:
+        """Compares each row with the first, second, third ... one after it in its block, all rows at a time."""
+        keys, r, c, ids, components, asks = (batch.column(n).to_numpy() for n in ("key", "r", "c", "id", "component", "asks"))
+        signatures = test.signatures(batch.column("signature"))
+        block = np.cumsum(np.append(False, (np.diff(keys) != 0) | (np.diff(r) != 0) | (np.diff(c) != 0)))
+        stays, at, step = np.zeros(len(keys), dtype=bool), np.arange(len(keys)), 1
+        while len(at := at[at + step < len(keys)]) and len(at := at[block[at] == block[at + step]]):
+            apart = at[(components[at] != components[at + step]) & (asks[at] != asks[at + step])]
+            for k in range(0, len(apart), _CHUNK):
+                some = apart[k : k + _CHUNK]
+                some = some[test.maybe(signatures[some], signatures[some + step])]
+                stays[some] = stays[some + step] = True
+            step += 1
+        return pa.RecordBatch.from_arrays([pa.array(keys[stays]), pa.array(ids[stays])], names=["key", "id"])
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A batch's last block waits for the next batch, which may hold more of it."""
+        rest = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            last = np.ones(len(rows), dtype=bool)
+            for name in ("key", "r", "c"):
+                values = rows.column(name).to_numpy()
+                last &= values == values[-1]
+            whole = len(rows) - int(last.sum())
+            if whole:
+                yield near(rows.slice(0, whole))
+            rest = rows.slice(whole)
+        if rest is not None:
+            yield near(rest)
+
+    rows = blocks.select("key", "block.r", "block.c", "id", "component", "asks").join(signed.select("id", "signature"), "id")
+    dealt = rows.repartition("key", "r", "c").sortWithinPartitions("key", "r", "c")
+    return dealt.mapInArrow(check, "key long, id long").distinct()
+
+
 def _links_in_blocks(blocks: DataFrame, items: DataFrame, test: SetTest) -> DataFrame:
     """Links between different components within each block, no more than connect them."""
 
@@ -198,11 +319,11 @@ def _links_in_blocks(blocks: DataFrame, items: DataFrame, test: SetTest) -> Data
             return c
 
         keys = np.array([x["keys"] for x in others])
-        signatures = np.stack([np.frombuffer(x["signature"], dtype="<u2") for x in others])
+        signatures = test.signatures([x["signature"] for x in others])
         sets: dict[int, np.ndarray] = {}
         for x in asking:
             band = x["keys"].index(x["key"])
-            near = test.maybe(np.frombuffer(x["signature"], dtype="<u2"), signatures)
+            near = test.maybe(test.signatures([x["signature"]]), signatures)
             near &= ~(keys[:, :band] == np.array(x["keys"][:band])).any(axis=1)
             for k in np.flatnonzero(near).tolist():
                 y = others[k]
@@ -227,44 +348,38 @@ def _links_in_blocks(blocks: DataFrame, items: DataFrame, test: SetTest) -> Data
     return dealt.mapInArrow(check_all, "u long, v long")
 
 
-def similar_groups(
-    banded: DataFrame,
-    contents: Callable[[DataFrame], DataFrame],
-    to_set: Callable[[bytes], np.ndarray | list[np.ndarray]],
-    percent: int | list[int] = 80,
-    signature_margin: float | None = None,
-) -> DataFrame:
-    """Connected components of the items whose Jaccard similarity is ``percent`` / 100 or more.
+def similar_groups(members: DataFrame, signed: DataFrame, contents: Callable[[DataFrame], DataFrame], test: SetTest) -> DataFrame:
+    """Connected components of the items that are similar by ``test``.
 
-    ``banded`` has ``id``, its band ``keys`` and, if ``signature_margin`` is given, its
-    ``signature`` of 16-bit minima; it must be a stored table, as it is read
-    several times. Repeated items may have empty keys. ``contents`` returns ``id`` and ``facts`` (binary) of the ids asked for
-    and ``to_set`` makes the sorted set of those facts, or several for as many percentages (see ``SetTest``). Returns ``id`` and
-    ``component`` of every item that is linked to a smaller one.
+    ``members`` has ``key`` and ``id`` of the items in shared band buckets and ``signed`` the ``id`` and ``signature`` of each item, once;
+    both must be stored tables, as they are read several times. ``contents`` returns ``id``, all band ``keys``, ``signature``
+    and ``facts`` (binary) of the ids asked for. Returns ``id`` and ``component`` of every item that is linked to a smaller one.
 
     Any two items that share a bucket are either tested or connected otherwise. First, every
     item is tested against the most central item of its buckets, which settles most of a
     large group of near copies at one test per item. Where a bucket then still holds several
     components, the items outside the largest are compared with the others in blocks, and only
-    links that join components leave a task.
+    links that join components leave a task. Both times signatures are compared first, and only the facts of items that may be similar are read.
     """
-    spark = banded.sparkSession
+    spark = members.sparkSession
     base = new_run_dir(spark, "similarity")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{base}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{base}/{name}")
 
-    test = SetTest(to_set, percent, signature_margin)
-    members = stored(_shared_buckets(banded), "members")
-    wanted = stored(members.select("id").distinct(), "wanted")
-    signature = F.lit(b"") if signature_margin is None else F.col("signature")
-    known = banded.where("size(keys) > 0").join(wanted, "id", "left_semi").select("id", "keys", signature.alias("signature"))
-    items = stored(known.dropDuplicates(["id"]).join(contents(wanted).dropDuplicates(["id"]), "id"), "items")
+    def items(ids: DataFrame, name: str) -> DataFrame:
+        return stored(contents(stored(ids.distinct(), f"{name}-ids")).dropDuplicates(["id"]), f"{name}-items")
 
-    links = stored(_similar_pairs(_central_pairs(members), items, test), "central-links")
-    found = connected_components(links)
-    more = stored(_links_in_blocks(_blocks_to_test(members, found), items, test), "block-links")
+    likely = stored(_likely_pairs(_central_pairs(members), signed, test), "central-pairs")
+    both = items(likely.select(F.explode(F.array("u", "v")).alias("id")), "central")
+    found = connected_components(_similar_pairs(likely, both, test))
+    # A bucket of two has had its one pair tested already.
+    open_members = stored(_likely_members(_blocks_to_test(members, found, 3), signed, test), "open-members")
+    if open_members.isEmpty():
+        return found
+    blocks = _blocks_to_test(open_members, found, 2)
+    more = stored(_links_in_blocks(blocks, items(open_members.select("id"), "open"), test), "block-links")
     if more.isEmpty():
         return found
     return connected_components(found.select(F.col("id").alias("u"), F.col("component").alias("v")).unionByName(more))
