@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.llm.similarity import SetTest, band_keys, cut_keys, hash_minima, pack_buckets, shared_in_cells, similar_groups
+from candlelake.llm.similarity import SetTest, band_keys, cut_keys, hash_minima, pack_buckets, pack_signatures, shared_in_cells, similar_groups
 from candlelake.llm.words import mix
 from candlelake.session import stored_once
 
@@ -20,9 +20,9 @@ from candlelake.session import stored_once
 _WIDTHS, _LONG_PERCENT = (3, 8), 50
 #: Buckets come from shingles of six bytes, of which unrelated lines share fewer.
 _BANDS, _ROWS, _KEY_WIDTH = 28, 3, 6
-#: A signature has the low byte of this many minima. Lines at the limit share 64% of their six-byte shingles, and
-#: the signatures of one pair in a million such agree in less than the least share.
-_SIGNED, _LEAST_SHARE = 64, 0.35
+#: A signature has the low bits of this many minima. Lines at the limit share 64% of their six-byte shingles, and
+#: the signatures of about one pair in a million such agree in less than the least share.
+_SIGNED, _LEAST_SHARE = 64, 0.375
 #: Lines are packed for the search in parts of this many, and about this many band keys make a cell.
 _PART, _CELL = 100_000, 1 << 19
 
@@ -63,10 +63,6 @@ def _sign_lines(keys: list[bytes]) -> np.ndarray:
     return hash_minima(shingles[inside], limits, _BANDS * _ROWS)
 
 
-def _signatures(minima: np.ndarray) -> list[bytes]:
-    return [row.tobytes() for row in minima[:, :_SIGNED].astype(np.uint8)]
-
-
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple[int, int, int]], dict[int, tuple[int, bytes]]]]:
     """``doc_id``, line number and id of the lines of a few hundred documents at a time, and where each different line comes first.
 
@@ -95,7 +91,7 @@ def _split_lines(docs: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, new in _read_lines(batches):
             signatures = [None] * len(rows)
-            for (k, _), signature in zip(new.values(), _signatures(_sign_lines([key for _, key in new.values()]))):
+            for (k, _), signature in zip(new.values(), pack_signatures(_sign_lines([key for _, key in new.values()])[:, :_SIGNED])):
                 signatures[k] = signature
             doc_ids, numbers, ids = zip(*rows)
             columns = [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(ids, pa.int64()), pa.array(signatures, pa.binary())]
@@ -147,7 +143,7 @@ def _texts_of(docs: DataFrame, lines: DataFrame, cells: int):
                     columns = [
                         pa.array([_line_id(key) for key in facts], pa.int64()),
                         pa.ListArray.from_arrays(pa.array(limits), pa.array(keys.ravel())),
-                        pa.array(_signatures(minima), pa.binary()),
+                        pa.array(pack_signatures(minima[:, :_SIGNED]), pa.binary()),
                         pa.array(facts, pa.binary()),
                     ]
                     yield pa.RecordBatch.from_arrays(columns, names=["id", "keys", "signature", "facts"])
@@ -178,7 +174,7 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     cells = 1 << (signed.count() * _BANDS // _CELL).bit_length()
     members = stored_once(shared_in_cells(_packed_buckets(named, cells)), "line-buckets")
     signed = stored_once(signed.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "line-signatures")
-    test = SetTest(_shingle_sets, [percent, _LONG_PERCENT], _LEAST_SHARE, "u1")
+    test = SetTest(_shingle_sets, [percent, _LONG_PERCENT], _LEAST_SHARE, packed=True)
     groups = similar_groups(members, signed, _texts_of(texts, lines, cells), test)
     placed = lines.select("doc_id", "line_no", "id").join(groups, "id", "left")
     placed = placed.select("doc_id", "line_no", F.coalesce("component", "id").alias("component"))

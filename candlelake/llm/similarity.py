@@ -59,22 +59,30 @@ def band_keys(minima: np.ndarray, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def pack_signatures(minima: np.ndarray) -> list[bytes]:
+    """The low four bits of each of an even number of minima, two to a byte."""
+    low, half = (minima & np.uint32(15)).astype(np.uint8), minima.shape[1] // 2
+    return [row.tobytes() for row in low[:, :half] | low[:, half:] << 4]
+
+
 class SetTest:
     """Whether two sets are similar: by their signatures first, then exactly.
 
     ``to_set`` makes the sorted distinct elements of an item's stored facts. Sets
     are similar when 100 times the intersection is at least ``percent`` times the
     union. With several percentages, ``to_set`` makes a list of as many sets, and all of them must be similar.
-    Signatures hold one number of type ``kind`` for each minimum; those of similar sets agree in a share of ``least_share`` or more.
+    Signatures hold the low bits of some minima, 16 of each or, if ``packed``, four (``pack_signatures``). Those of similar sets
+    agree in a share of ``least_share`` or more.
     """
 
-    def __init__(self, to_set: Callable[[bytes], np.ndarray | list[np.ndarray]], percent: int | list[int], least_share: float, kind: str = "<u2"):
-        self.to_set, self.percent, self.least_share, self.kind = to_set, percent, least_share, kind
+    def __init__(self, to_set: Callable[[bytes], np.ndarray | list[np.ndarray]], percent: int | list[int], least_share: float, packed: bool = False):
+        self.to_set, self.percent, self.least_share, self.packed = to_set, percent, least_share, packed
 
     def signatures(self, column: pa.Array | list[bytes]) -> np.ndarray:
         """A column of signatures as a matrix, one row per item."""
         rows = column if isinstance(column, list) else column.to_pylist()
-        return np.frombuffer(b"".join(rows), dtype=self.kind).reshape(len(rows), -1)
+        numbers = np.frombuffer(b"".join(rows), dtype="u1" if self.packed else "<u2").reshape(len(rows), -1)
+        return np.hstack([numbers & 15, numbers >> 4]) if self.packed else numbers
 
     def maybe(self, signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Which of the ``others``' signatures agree with ``signatures`` in enough places, row by row."""
@@ -195,11 +203,13 @@ def shared_in_cells(packed: DataFrame) -> DataFrame:
 
 def _central_pairs(members: DataFrame) -> DataFrame:
     """Every member of a bucket with the bucket's most central item, the one that meets most others over all buckets."""
-    sizes = members.groupBy("key").agg(F.count("*").alias("n"))
-    met = members.join(sizes, "key").groupBy("id").agg(F.sum("n").alias("met"))
-    centres = members.join(met, "id").groupBy("key").agg(F.max(F.struct("met", "id"))["id"].alias("centre"))
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("u"), F.min("id").alias("v"))
+    larger = members.join(sizes.where("n > 2").select("key", "n"), "key")
+    met = larger.groupBy("id").agg(F.sum("n").alias("met"))
+    centres = larger.join(met, "id").groupBy("key").agg(F.max(F.struct("met", "id"))["id"].alias("centre"))
     pairs = members.join(centres, "key").where("id <> centre")
-    return pairs.select(F.greatest("id", "centre").alias("u"), F.least("id", "centre").alias("v")).distinct()
+    pairs = pairs.select(F.greatest("id", "centre").alias("u"), F.least("id", "centre").alias("v"))
+    return pairs.unionByName(sizes.where("n = 2 AND u <> v").select("u", "v")).distinct()
 
 
 def _with_both(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:

@@ -28,7 +28,7 @@ from candlelake.llm import (
 )
 from candlelake.llm.components import connected_components
 from candlelake.llm.range_coder import compress, decompress
-from candlelake.llm.similarity import band_keys, hash_minima
+from candlelake.llm.similarity import band_keys, cut_keys, hash_minima, pack_buckets, shared_in_cells
 from candlelake.llm.tokens import TextEncoder, read_tokenizer
 
 SCHEMA = "doc_id long, text string, id string, component long"
@@ -128,6 +128,27 @@ def test_similar_lines_share_a_bucket():
     assert (a == b).any(axis=1).all()
 
 
+def test_shared_buckets_are_found_within_and_across_batches(spark):
+    """Buckets are shared by chance, one by half of all items, and some items come in several batches."""
+    draw, cells = np.random.default_rng(3), 8
+    known = draw.integers(-(1 << 63), 1 << 63, 3_000, dtype=np.int64)
+    keys = draw.choice(known, (2_000, 4))
+    keys[::2, 0] = known[0]
+    ids = draw.permutation(np.arange(-1_000, 1_000))
+    batches = [draw.choice(2_000, 700, replace=False) for _ in range(4)]
+    packed = [row for some in batches for row in pack_buckets(keys[some], ids[some], cells).to_pylist()]
+    found = shared_in_cells(spark.createDataFrame([(x["place"], x["data"]) for x in packed], "place long, data binary"))
+    buckets = {}
+    for k in np.unique(np.concatenate(batches)):
+        for key in cut_keys(keys[k], cells):
+            buckets.setdefault(int(key), set()).add(int(ids[k]))
+    # An item with the same key twice counts as shared where it stands alone, which does no harm.
+    expected = {(key, x) for key, members in buckets.items() if len(members) > 1 for x in members}
+    rows = [(r.key, r.id) for r in found.collect()]
+    assert len(rows) == len(set(rows)) and expected <= set(rows)
+    assert all(len(set(cut_keys(keys[ids == x][0], cells))) < 4 for _, x in set(rows) - expected)
+
+
 @pytest.mark.parametrize("size", [0, 1, 700, 20_000])
 def test_range_coder_round_trip_and_damage(size):
     ids = np.random.default_rng(size).zipf(1.3, size).clip(0, 50_000).astype("<u4")
