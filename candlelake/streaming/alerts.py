@@ -71,12 +71,12 @@ def start_overdue_watch(
     base_dir: str,
     state_dir: str,
     max_age_days: int = 7,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Watch landed files and raise an alert when a listed code has not come for over ``max_age_days`` days.
 
-    Time is that of the landings (``landed_at``), so files must come in that order. An alert is raised by the first landing after
+    Time is that of the landings (``landed_at``), so files must come in that order. An alert is raised by the first batch with a landing after
     it is due, whatever that file holds. Alerts, the watch's state and the checkpoint live in ``state_dir``.
     """
     apply = overdue_handler(spark, base_dir, state_dir, max_age_days)

@@ -44,3 +44,17 @@ def test_alerts_equal_a_walk_over_all_arrivals(spark, tmp_path):
             alerts.overdue_handler(spark, base, state, fan_out=2)(batch, k)
         if k in (4, len(landings) - 1):
             assert found() == sorted(_expected(listed, landings[: k + 1], 7 * DAY), key=str)
+
+
+def test_one_batch_may_hold_many_landings(spark, tmp_path):
+    base, state = str(tmp_path / "tables"), f"{shared_dir(spark)}/watch-{uuid.uuid4().hex}"
+    start = dt.datetime(2024, 1, 1, 7)
+    landings = [(start + day * DAY, codes) for day, codes in [(0, ["A"]), (3, ["B"]), (12, ["A"]), (15, ["A", "B"]), (24, ["B"])]]
+    spark.createDataFrame([("stock", code, code, k) for k, code in enumerate("ABC")], schemas.WATCHLIST).write.parquet(table_path(base, "watchlist"))
+    files = [(k, f"{k}", at.date(), at, 730) for k, (at, _) in enumerate(landings)]
+    spark.createDataFrame(files, schemas.DELIVERIES).write.parquet(table_path(base, "deliveries"))
+    for number, part in enumerate([range(0, 3), range(3, 5)]):
+        rows = [(k, code, k, *[None] * 6) for k in part for code in landings[k][1]]
+        alerts.overdue_handler(spark, base, state)(spark.createDataFrame(rows, schemas.FEED_ROWS), number)
+    found = sorted(map(tuple, alerts.overdue_alerts(spark, state).collect()), key=str)
+    assert found == sorted(_expected("ABC", landings, 7 * DAY), key=str)
