@@ -68,3 +68,10 @@ def test_landed_files_are_read_by_column_name(spark, tmp_path):
     (tmp_path / "c.json").write_text('{"seq": 4, "code": "000004", "extra": 1, "delivery_id": 9, "Close": "7"}\n')
     found = read_landed_files(spark, str(tmp_path)).select("delivery_id", "seq", "code", "Close").collect()
     assert sorted(map(tuple, found)) == [(9, 1, "000001", " 1,5"), (9, 2, "000002", "3\n"), (9, 3, "000003", None), (9, 4, "000004", "7")]
+
+
+def test_the_feed_of_all_days_is_judged_before_the_first_load(spark, odd):
+    out = f"{shared_dir(spark)}/cycles-{uuid.uuid4().hex}"
+    next(cycles.load_days(spark, odd, out))
+    batches = spark.read.parquet(f"{out}/batches").drop("load_date")
+    assert rows_of_spark(batches.select("delivery_id", "code", "status", "row_count", "bad_rows")) == rows_of_spark(load.load_quarantine(spark, odd))
