@@ -8,7 +8,7 @@ import uuid
 import pytest
 
 from candlelake import schemas
-from candlelake.operators import backtest, versions
+from candlelake.operators import backtest, quotes, versions
 from candlelake.plans import analytics, cycles, load
 from candlelake.plans.common import table
 from candlelake.session import shared_dir
@@ -75,3 +75,11 @@ def test_the_feed_of_all_days_is_judged_before_the_first_load(spark, odd):
     next(cycles.load_days(spark, odd, out))
     batches = spark.read.parquet(f"{out}/batches").drop("load_date")
     assert rows_of_spark(batches.select("delivery_id", "code", "status", "row_count", "bad_rows")) == rows_of_spark(load.load_quarantine(spark, odd))
+
+
+def test_each_day_leaves_the_two_newest_bars_for_its_board(spark, odd):
+    days = cycles.load_days(spark, odd, f"{shared_dir(spark)}/cycles-{uuid.uuid4().hex}", full_every=2)
+    *_, newest = [bars for _, _, bars in days][-1:]
+    whole = load.load_market_data(spark, odd)
+    assert rows_of_spark(quotes.last_two_bars(newest)) == rows_of_spark(quotes.last_two_bars(whole))
+    assert newest.groupBy("stock_code").count().where("count > 2").count() == 0
