@@ -23,6 +23,7 @@ from candlelake.llm import (
     near_dedup,
     packing,
     quotations,
+    similarity,
     token_store,
     toxicity,
 )
@@ -265,6 +266,16 @@ def test_line_groups_equal_a_comparison_of_all_pairs(spark):
     assert sorted(r.doc_id for r in rows if not r.n_dropped) == kept
 
 
+def test_line_groups_do_not_depend_on_the_parts_of_the_search(spark, monkeypatch):
+    draw = random.Random(4)
+    lines = ["".join(draw.choice("abcdefgh  ") for _ in range(90)) for _ in range(12)]
+    docs = _docs(spark, [(k, "\n".join(line[: 30 + k] + "#" + line[31 + k :] for line in lines)) for k in range(5)])
+    whole = sorted(line_dedup.dedup_lines(docs).collect())
+    monkeypatch.setattr(similarity, "_PART_MEMBERS", 1)
+    assert sorted(line_dedup.dedup_lines(docs).collect()) == whole
+    assert [r.n_dropped for r in whole] == [0, 12, 12, 12, 12]
+
+
 def test_documents_stay_when_none_has_a_language_label(spark):
     docs = _docs(spark, [(1, "some words"), (2, "12 !?"), (3, None), (4, "Wörter")]).selectExpr("*", "CAST(NULL AS string) AS lang")
     kept = language.drop_undetermined(docs, language.fit_languages(docs)).collect()
