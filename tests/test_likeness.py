@@ -79,6 +79,36 @@ def test_patterns_equal_a_plain_search(spark, monkeypatch, blocks):
     assert {(r.stock_code, r.rank): (r.match_code, r.match_end, r.similarity, r.next_return) for r in found} == want and len(want) > 15
 
 
+def test_cells_hide_no_better_pair(monkeypatch):
+    monkeypatch.setattr(likeness, "CELL", 8)
+    draw = np.random.default_rng(7)
+    past, newest = (likeness._shapes(np.exp(np.cumsum(draw.normal(size=(n, 20)), axis=1) / 50))[0] for n in (3001, 90))
+    ends = np.datetime64("2024-01-01") + draw.integers(0, 100, len(past))
+    begins = np.datetime64("2024-01-01") + draw.integers(0, 130, len(newest))
+    least = draw.uniform(0.6, 0.95, len(newest))
+    similar = (past @ newest.T > least) & (ends[:, None] < begins)
+    found = set(zip(*(side.tolist() for side in likeness.better_pairs(past, ends, newest, begins, least))))
+    want = set(zip(*(side.tolist() for side in np.nonzero(similar))))
+    assert want <= found and len(want) > 1000
+    assert all(past[i] @ newest[j] > least[j] - 1e-4 for i, j in found)
+    assert len(likeness.better_pairs(past, ends, newest, begins, np.full(len(newest), 1.01))[0]) == 0
+
+
+@pytest.mark.parametrize("slack", [0.0, 0.02])
+def test_later_rounds_lose_no_more_than_the_slack(spark, monkeypatch, slack):
+    bars = _bars(spark, _closes(8, 30, 70))
+    best = {(r.stock_code, r.rank): r for r in likeness.similar_patterns(bars, k=3, length=6, ahead=2).collect()}
+    pairs = {(r.stock_code, r.match_code): r for r in likeness.similar_patterns(bars, k=99, length=6, ahead=2).collect()}
+    monkeypatch.setattr(likeness, "FIRST_HISTORIES", 5)
+    monkeypatch.setattr(likeness, "MORE_HISTORIES", 3)
+    found = likeness.similar_patterns(bars, k=3, length=6, ahead=2, slack=slack).collect()
+    assert {(r.stock_code, r.rank) for r in found} == set(best) and len(best) > 60
+    for r in found:
+        assert best[r.stock_code, r.rank].similarity - slack - 1e-9 <= r.similarity <= best[r.stock_code, r.rank].similarity + 1e-9
+        exact = pairs[r.stock_code, r.match_code]
+        assert (r.match_end, r.similarity, r.next_return) == (exact.match_end, pytest.approx(exact.similarity), pytest.approx(exact.next_return))
+
+
 def test_no_other_portfolio_has_less_risk(spark):
     closes = {code: [x or 3000.0 for x in series] if code[0] == "S" else series for code, series in _closes(3, 20, 80).items()}
     closes["S00"][40] = None
