@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from candlelake.schemas import FEED_ROWS
+from candlelake.session import few_listing_tasks
 
 FORMATS = ("parquet", "csv", "json")
 
@@ -31,10 +32,10 @@ def _csv_by_name(spark: SparkSession, path: str) -> DataFrame:
     Spark takes CSV columns by position, so files are read in groups of equal
     header lines. The driver holds one header line and path per file, as it does the list of files.
     """
-    line = F.regexp_replace("value", "^\ufeff|\r$", "")
     lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(path)
-    lines = lines.select(F.col("_metadata.file_path").alias("file"), line.alias("line"), F.monotonically_increasing_id().alias("n"))
-    headers = lines.groupBy("file").agg(F.min_by("line", "n").alias("header")).groupBy("header")
+    lines = lines.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("n"))
+    first = lines.groupBy("file").agg(F.min_by("value", "n").alias("line"))
+    headers = first.groupBy(F.regexp_replace("line", "^\ufeff|\r$", "").alias("header"))
     found = spark.createDataFrame([], FEED_ROWS)
     for header, files in headers.agg(F.collect_list("file")).collect():
         names = next(csv.reader([header]), [])
@@ -57,5 +58,6 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     Values stay the text that landed, line breaks and leading zeros included.
     Columns are found by name in any order; missing ones are NULL and others are ignored. Files without rows add nothing.
     """
-    json = spark.read.schema(FEED_ROWS).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").json(path)
-    return _csv_by_name(spark, path).unionByName(json)
+    with few_listing_tasks(spark):
+        json = spark.read.schema(FEED_ROWS).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").json(path)
+        return _csv_by_name(spark, path).unionByName(json)

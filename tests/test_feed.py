@@ -13,6 +13,7 @@ import pytest
 from candlelake import schemas
 from candlelake.operators import feed
 from candlelake.plans.common import table
+from candlelake.sources.feed import read_landed_files
 
 NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$")
@@ -232,3 +233,29 @@ def test_landed_csv_and_json_files_keep_codes_as_text(spark, tmp_path):
     for fmt in ["csv", "json"]:
         got = read_landed(spark, str(tmp_path / fmt), fmt).collect()
         assert [tuple(r) for r in got] == rows
+
+
+def test_parsing_is_compiled(spark, capsys):
+    """The JVM never compiles methods of over 8,000 bytes, which makes them some five times slower."""
+    feed.feed_normalize(_feed(spark, [("2024-01-02", *["1"] * 5)])).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_many_landed_folders_are_listed_in_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    folders = 4 * cores + 40
+    for k in range(folders):
+        (tmp_path / f"file={k}").mkdir()
+        (tmp_path / f"file={k}" / "rows.csv").write_text(f"code,seq\n{k:06d},{k}\n")
+    before, group = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", "10000"), str(tmp_path)
+    spark.sparkContext.setJobGroup(group, "reads landed files")
+    try:
+        landed = read_landed_files(spark, str(tmp_path))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(info.numTasks for stage in stages if (info := tracker.getStageInfo(stage))) <= 4 * cores
+    assert sorted(r.code for r in landed.collect()) == [f"{k:06d}" for k in range(folders)]
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", "10000") == before
